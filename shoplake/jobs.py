@@ -337,3 +337,169 @@ def pii_leak_check(spark: SparkSession, root: str) -> DataFrame:
         "dim_users": lake.dim_users,
     }
     return quality.pii_leak_check(lake.raw("users"), tables)
+
+
+# Stage jobs that write the lake under the session's work folder
+
+
+def _lake(spark: SparkSession, root: str):
+    from shoplake.plans.stages import Lake
+    from shoplake.session import lake_root, short_hash
+
+    return Lake(lake_root(spark, root), database=f"shoplake_{short_hash(root)}")
+
+
+def current_landing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Current record per entity and id with its arrival history; writes the keyed store."""
+    from shoplake.plans import stages
+    from shoplake.sources.tables import landing_history
+
+    docs = stages.read_landing(spark, root)
+    stages.land_current_records(spark, docs, _lake(spark, root))
+    return landing_history(docs)
+
+
+def landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven bronze tables for today's run date; row counts per table."""
+    from shoplake.plans import stages
+
+    return stages.landing_to_bronze(spark, stages.read_landing(spark, root), _lake(spark, root))
+
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Load bronze for today's run date, then write the three silver tables."""
+    from shoplake.plans import stages
+
+    lake = _lake(spark, root)
+    run_date = stages.today_utc()
+    stages.landing_to_bronze(spark, stages.read_landing(spark, root), lake, run_date)
+    return stages.bronze_to_silver(spark, lake, run_date)
+
+
+def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Build bronze and silver for today's run date, then publish the four gold tables."""
+    from shoplake.plans import stages
+
+    lake = _lake(spark, root)
+    run_date = stages.today_utc()
+    stages.landing_to_bronze(spark, stages.read_landing(spark, root), lake, run_date)
+    stages.bronze_to_silver(spark, lake, run_date)
+    return stages.silver_to_gold(spark, lake)
+
+
+def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Run all three stages for today's run date, resuming after the last committed one."""
+    from shoplake.plans import stages
+
+    lake = _lake(spark, root)
+    out = stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
+    stages.register_tables(spark, lake)
+    return out
+
+
+def register_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake, then register every layer table by name."""
+    from shoplake.plans import stages
+
+    lake = _lake(spark, root)
+    stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
+    return stages.register_tables(spark, lake)
+
+
+# A sample of the SQL users run against the registered tables: net revenue and buyers
+# per category and brand, with the share of lines whose product has review metrics.
+SAMPLE_ADHOC_SQL = """
+SELECT f.category, f.brand, count(*) AS lines, count(DISTINCT f.user_id) AS buyers,
+       sum(round(f.discounted_total * 100)) / 100 AS net,
+       avg(CASE WHEN p.product_id IS NULL THEN 0.0 ELSE 1.0 END) AS rated_share
+FROM fact_orders f LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY f.category, f.brand
+"""
+
+
+def adhoc_sql(spark: SparkSession, root: str, sql: str = SAMPLE_ADHOC_SQL) -> DataFrame:
+    """Run SQL text against the registered bronze, silver and gold tables by name."""
+    from shoplake.plans import stages
+    from shoplake.sources.catalog import sql_on
+
+    lake = _lake(spark, root)
+    stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
+    stages.register_tables(spark, lake)
+    return sql_on(spark, lake.database, sql)
+
+
+# SQL models
+
+
+def union_all_cte(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed cart's buyer id plus one NULL, as a bag union in a CTE."""
+    from shoplake.plans import models
+
+    view = f"cart_docs_{_short(root)}"
+    read_docs(spark, root, "carts").createOrReplaceTempView(view)
+    return models.buyer_ids(spark, view)
+
+
+def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the buyer-id model equal to the busiest account id."""
+    from shoplake.plans import models
+
+    return models.filter_equals(union_all_cte(spark, root), "id", models.DEFAULT_BUYER)
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the buyer-id model with a non-null id."""
+    from shoplake.plans import models
+
+    return models.filter_not_null(union_all_cte(spark, root), "id")
+
+
+def sql_models_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build both SQL models and report their unique and not-null test failures."""
+    from shoplake.plans import models
+
+    return models.build_models(
+        spark, read_docs(spark, root, "carts"), prefix=f"m{_short(root)}_"
+    )
+
+
+def _short(root: str) -> str:
+    from shoplake.session import short_hash
+
+    return short_hash(root)
+
+
+# API responses and landed files
+
+
+def _api_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_pages", schemas.API_PAGES_DDL)
+
+
+def ingest_api_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record element of every usable API response."""
+    from shoplake.sources import api
+
+    return api.ingest_envelopes(_api_pages(spark, root))
+
+
+def rejected_api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """API responses that yield no records, with the reason."""
+    from shoplake.sources import api
+
+    return api.rejected_responses(_api_pages(spark, root))
+
+
+def api_to_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the latest record per entity and id from the API responses; quarantine the rest."""
+    from shoplake.plans.landing import api_to_landing as land
+
+    return land(spark, _api_pages(spark, root), _lake(spark, root).root)
+
+
+def landing_files_to_records(spark: SparkSession, root: str) -> DataFrame:
+    """Valid landed files with the id read from the record."""
+    from shoplake.sources import files
+
+    landed = read_table(spark, root, "landed_files", schemas.LANDED_FILES_DDL)
+    return files.records_from_files(landed)

@@ -34,8 +34,12 @@ MASKED_USER_FIELDS = [
 MASKED_WALLET = ("crypto_wallet_hash", "crypto.wallet")
 
 
-def cart_header(carts: DataFrame) -> DataFrame:
-    """One row per cart with its ids and the four totals exactly as sent."""
+def cart_header(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cart with its ids and the four totals exactly as sent.
+
+    ``keep`` names input columns passed through unchanged at the end (every builder
+    here takes it), for example a storage bucket.
+    """
     return conform(carts, [
         ("cart_id", "id", "int"),
         ("user_id", "userId", "int"),
@@ -43,9 +47,14 @@ def cart_header(carts: DataFrame) -> DataFrame:
         ("discountedTotal", "discountedTotal", "double"),
         ("totalProducts", "totalProducts", "int"),
         ("totalQuantity", "totalQuantity", "int"),
+        *_kept(keep),
     ])
 
 
+def _kept(keep: Sequence[str]) -> list[tuple[str, str, None]]:
+    return [(k, k, None) for k in keep]
+
+
 CART_ITEM_FIELDS = [
     ("product_id", "id", "int"),
     ("title", "title", "string"),
@@ -57,29 +66,32 @@ CART_ITEM_FIELDS = [
 ]
 
 
-def cart_lines(carts: DataFrame, carry: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+def cart_lines(
+    carts: DataFrame, carry: Sequence[tuple[str, str, str]] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per line element with the cart and user ids, plus any ``carry`` columns.
 
     ``carry`` holds extra ``(name, source, type)`` header columns to repeat on each line.
     Null and empty arrays give no rows; identical elements give identical rows.
     """
     exploded = carts.select(
-        "id", "userId", *[src for _, src, _ in carry], F.explode("products").alias("_line")
+        "id", "userId", *[src for _, src, _ in carry], *keep, F.explode("products").alias("_line")
     )
     return conform(exploded, [
         ("cart_id", "id", "int"),
         ("user_id", "userId", "int"),
         *carry,
         *[(name, f"_line.{src}", t) for name, src, t in CART_ITEM_FIELDS],
+        *_kept(keep),
     ])
 
 
-def cart_items(carts: DataFrame) -> DataFrame:
+def cart_items(carts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per line element of each cart, carrying the cart and user ids."""
-    return cart_lines(carts)
+    return cart_lines(carts, keep=keep)
 
 
-def products(docs: DataFrame, strict: bool = False) -> DataFrame:
+def products(docs: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One flat row per product; ``strict`` fails on an unparseable meta timestamp."""
     return conform(docs, [
         ("product_id", "id", "int"),
@@ -108,12 +120,13 @@ def products(docs: DataFrame, strict: bool = False) -> DataFrame:
         ("qr_code", field("meta.qrCode"), None),
         ("product_image", bracket_list("images"), None),
         ("product_thumbnail", "thumbnail", None),
+        *_kept(keep),
     ])
 
 
-def reviews(docs: DataFrame) -> DataFrame:
+def reviews(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per review element; reviewer name and email kept as given."""
-    exploded = docs.select("id", F.explode("reviews").alias("_r"))
+    exploded = docs.select("id", *keep, F.explode("reviews").alias("_r"))
     return conform(exploded, [
         ("product_id", "id", "int"),
         ("product_rating", "_r.rating", "int"),
@@ -121,6 +134,7 @@ def reviews(docs: DataFrame) -> DataFrame:
         ("review_date", iso_timestamp(field("_r.date")), None),
         ("reviewer_name", "_r.reviewerName", None),
         ("reviewer_email", "_r.reviewerEmail", None),
+        *_kept(keep),
     ])
 
 
@@ -129,6 +143,7 @@ def users(
     salt: str | None = None,
     extra_masked: Sequence[tuple[str, str]] = (),
     strict: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per user with personal identifiers replaced by SHA-256 digests.
 
@@ -160,20 +175,22 @@ def users(
         (wallet_name, digest(field(wallet_src), salt), None),
         ("crypto_network", field("crypto.network"), None),
         *[(name, digest(field(src), salt), None) for name, src in extra_masked],
+        *_kept(keep),
     ])
 
 
-def user_companies(docs: DataFrame) -> DataFrame:
+def user_companies(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per user with company name, job title and company city."""
     return conform(docs, [
         ("user_id", "id", "bigint"),
         ("company_name", field("company.name"), None),
         ("job_title", field("company.title"), None),
         ("city", field("company.address.city"), None),
+        *_kept(keep),
     ])
 
 
-def user_locations(docs: DataFrame) -> DataFrame:
+def user_locations(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per user with home city, country and coordinates."""
     return conform(docs, [
         ("user_id", "id", "bigint"),
@@ -181,23 +198,52 @@ def user_locations(docs: DataFrame) -> DataFrame:
         ("country", field("address.country"), None),
         ("lat", field("address.coordinates.lat"), "double"),
         ("lng", field("address.coordinates.lng"), "double"),
+        *_kept(keep),
     ])
 
 
-def build(carts: DataFrame, products_: DataFrame, users_: DataFrame, **options) -> dict[str, DataFrame]:
-    """The seven bronze tables from the current records of the three entities."""
+# The entity each bronze table is built from.
+TABLE_ENTITY = {
+    "bronze_cart_header": "carts",
+    "bronze_cart_items": "carts",
+    "bronze_products": "products",
+    "bronze_reviews": "products",
+    "bronze_users": "users",
+    "bronze_user_companies": "users",
+    "bronze_user_locations": "users",
+}
+
+
+def build_table(name: str, current: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
+    """One bronze table from the current records of its entity."""
     strict = options.get("strict", False)
-    return {
-        "bronze_cart_header": cart_header(carts),
-        "bronze_cart_items": cart_items(carts),
-        "bronze_products": products(products_, strict=strict),
-        "bronze_reviews": reviews(products_),
-        "bronze_users": users(
-            users_,
+    if name == "bronze_cart_header":
+        return cart_header(current, keep)
+    if name == "bronze_cart_items":
+        return cart_items(current, keep)
+    if name == "bronze_products":
+        return products(current, strict=strict, keep=keep)
+    if name == "bronze_reviews":
+        return reviews(current, keep)
+    if name == "bronze_users":
+        return users(
+            current,
             salt=options.get("salt"),
             extra_masked=options.get("extra_masked", ()),
             strict=strict,
-        ),
-        "bronze_user_companies": user_companies(users_),
-        "bronze_user_locations": user_locations(users_),
+            keep=keep,
+        )
+    if name == "bronze_user_companies":
+        return user_companies(current, keep)
+    if name == "bronze_user_locations":
+        return user_locations(current, keep)
+    raise ValueError(f"unknown bronze table {name!r}")
+
+
+def build(carts: DataFrame, products_: DataFrame, users_: DataFrame, **options) -> dict[str, DataFrame]:
+    """The seven bronze tables from the current records of the three entities."""
+    current = {"carts": carts, "products": products_, "users": users_}
+    return {
+        name: build_table(name, current[entity], **options)
+        for name, entity in TABLE_ENTITY.items()
     }

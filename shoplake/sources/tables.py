@@ -54,3 +54,23 @@ def current_records(docs: DataFrame, key: str = "id", at: str = "landed_at") ->
 def current_docs(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Current records of one landed entity, ``landed_at`` kept."""
     return current_records(read_docs(spark, root, entity))
+
+
+def landing_history(docs: dict[str, DataFrame]) -> DataFrame:
+    """Per entity and id: current ``landed_at``, arrivals, distinct versions, first arrival.
+
+    One partial aggregate per entity; no row is moved except one summary per id and task.
+    """
+    frames = []
+    for entity, df in docs.items():
+        frames.append(df.groupBy("id").agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("arrivals"),
+            F.countDistinct("landed_at").alias("versions"),
+            F.min("landed_at").alias("first_landed_at"),
+        ).select(F.lit(entity).alias("entity"), "id", "landed_at", "arrivals", "versions",
+                 "first_landed_at"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
