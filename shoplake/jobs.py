@@ -503,3 +503,69 @@ def landing_files_to_records(spark: SparkSession, root: str) -> DataFrame:
 
     landed = read_table(spark, root, "landed_files", schemas.LANDED_FILES_DDL)
     return files.records_from_files(landed)
+
+
+# Streaming jobs: the landed table is replayed as a stream of its files
+
+
+def _stream_root(spark: SparkSession, root: str) -> str:
+    return _lake(spark, root).root
+
+
+def _buckets(spark: SparkSession) -> int:
+    from shoplake.sources.store import default_buckets
+
+    return default_buckets(spark)
+
+
+def _doc_stream(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.feeds import read_stream
+
+    return read_stream(spark, table_path(root, schemas.DOC_TABLES[entity]), schemas.doc_ddl(entity))
+
+
+def streaming_latest_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Current cart headers kept from the stream of landed cart documents."""
+    from shoplake.streaming import feeds
+
+    return feeds.latest_carts(spark, _doc_stream(spark, root, "carts"), _stream_root(spark, root),
+                              _buckets(spark))
+
+
+def streaming_cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze cart lines kept current from the cart document stream."""
+    from shoplake.streaming import feeds
+
+    return feeds.cart_lines(spark, _doc_stream(spark, root, "carts"), _stream_root(spark, root),
+                            _buckets(spark))
+
+
+def streaming_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category kept current from the cart stream."""
+    from shoplake.streaming import feeds
+
+    catalogue = feeds.current_catalogue(read_docs(spark, root, "products"))
+    return feeds.revenue_by_category(
+        spark, _doc_stream(spark, root, "carts"), catalogue, _stream_root(spark, root),
+        _buckets(spark),
+    )
+
+
+def streaming_daily_net(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net revenue updated as order dates and corrections stream in."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming import feeds
+
+    dates = feeds.read_stream(spark, table_path(root, "order_dates"), schemas.ORDER_DATES_DDL)
+    return feeds.daily_net(spark, dates, Layers(spark, root).fact_orders,
+                           _stream_root(spark, root), _buckets(spark))
+
+
+def streaming_api_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed landing store fed by the stream of API responses."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming import feeds
+
+    pages = feeds.read_stream(spark, table_path(root, "api_pages"), schemas.API_PAGES_DDL)
+    return feeds.api_ingest(spark, pages, _stream_root(spark, root), _buckets(spark))
