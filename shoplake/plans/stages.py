@@ -88,10 +88,19 @@ def land_current_records(
         overwrite_store(
             observed, lake.current(entity), ["id"], [F.col("landed_at").desc()], lake.buckets(spark)
         )
-        raw_rows[entity] = seen.get["rows"]
+        raw_rows[entity] = _observed_rows(seen)
     return raw_rows
 
 
+def _observed_rows(seen: Observation) -> int:
+    # When the optimizer proves the input empty it removes the scan and the metrics
+    # with it, so no metrics means no rows.
+    try:
+        return int(seen.get["rows"])
+    except Exception:
+        return 0
+
+
 def landing_to_bronze(
     spark: SparkSession,
     docs: Mapping[str, DataFrame],
@@ -110,18 +119,35 @@ def landing_to_bronze(
     """
     run_date = run_date or today_utc()
     land_current_records(spark, docs, lake)
-    current = {e: spark.read.parquet(lake.current(e)).drop("bucket") for e in ENTITIES}
+    current = {e: read_current(spark, lake, e) for e in ENTITIES}
     tables = bronze.build(current["carts"], current["products"], current["users"], **bronze_options)
     rows = []
     for name, df in tables.items():
         catalog.write_run_date(spark, df, lake.database, name, lake.bronze(name), run_date)
-        rows.append((name, catalog.read_run_date(spark, lake.bronze(name), run_date).count()))
+        counted = catalog.read_run_date_table(spark, lake.database, name, run_date)
+        rows.append((name, counted.count()))
     return _counts(spark, rows).withColumn(schemas.RUN_DATE, F.lit(int(run_date)))
 
 
+def read_current(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
+    """The landing store of one entity, read with its declared schema (so even empty)."""
+    ddl = f"{schemas.doc_ddl(entity)}, bucket int"
+    return spark.read.schema(ddl).parquet(lake.current(entity)).drop("bucket")
+
+
 def read_bronze(spark: SparkSession, lake: Lake, run_date: int) -> dict[str, DataFrame]:
-    """The seven bronze tables of one run date (a partition filter on each)."""
-    return {t: catalog.read_run_date(spark, lake.bronze(t), run_date) for t in schemas.BRONZE_TABLES}
+    """The seven bronze tables of one run date (a partition filter on each).
+
+    Tables registered in this session are read through the catalog, which keeps their
+    schema even when the date holds no rows; others are read from their paths.
+    """
+    out = {}
+    for t in schemas.BRONZE_TABLES:
+        if spark.catalog.tableExists(f"{lake.database}.{t}"):
+            out[t] = catalog.read_run_date_table(spark, lake.database, t, run_date)
+        else:
+            out[t] = catalog.read_run_date(spark, lake.bronze(t), run_date)
+    return out
 
 
 def bronze_to_silver(

@@ -48,7 +48,7 @@ def register_external_table(
     are discovered right after creation, so a new partitioned table is not empty.
     """
     ensure_database(spark, database)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         return False
     columns = f"({schema_ddl})" if schema_ddl else ""
     partitioned = (
@@ -78,6 +78,12 @@ def write_run_date(
     register_external_table(
         spark, database, table, path, f"{data_ddl}, {RUN_DATE} int", partition_keys=[RUN_DATE]
     )
+    registered = table_location(spark, database, table)
+    if registered.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+        raise ValueError(
+            f"{database}.{table} is registered at {registered}, not at {path}; "
+            "use another database for this lake"
+        )
     view = f"_shoplake_insert_{table}"
     df.createOrReplaceTempView(view)
     try:
@@ -90,6 +96,15 @@ def write_run_date(
         spark.catalog.dropTempView(view)
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The storage location of a registered table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(database, table)}").collect()
+    for row in rows:
+        if row[0] == "Location":
+            return row[1]
+    raise ValueError(f"{database}.{table} has no location")
+
+
 def append_run_date(df: DataFrame, path: str, run_date: int) -> None:
     """Append ``df`` under ``run_date`` of a path, keeping earlier loads of that date too."""
     df.withColumn(RUN_DATE, F.lit(int(run_date))).write.mode("append").partitionBy(
@@ -108,6 +123,16 @@ def read_run_date(spark: SparkSession, path: str, run_date: int | None = None) -
     return df.drop(RUN_DATE)
 
 
+def read_run_date_table(
+    spark: SparkSession, database: str, table: str, run_date: int | None = None
+) -> DataFrame:
+    """A registered bronze table without ``run_date``; its schema holds even when empty."""
+    df = spark.table(_qualified(database, table))
+    if run_date is not None:
+        df = df.where(F.col(RUN_DATE) == int(run_date))
+    return df.drop(RUN_DATE)
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append to an unpartitioned Parquet table; duplicates are kept."""
     df.write.mode("append").parquet(path)
