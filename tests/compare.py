@@ -42,6 +42,8 @@ def _norm(v):
         return f"t{v.isoformat()}"
     if isinstance(v, dt.date):
         return f"d{v.isoformat()}"
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple)):
         return "[" + ",".join(_norm(x) for x in v) + "]"
     if isinstance(v, dict):
