@@ -9,6 +9,7 @@ tables put them under the session's checkpoint directory unless told otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators import analytics, history, quality
@@ -278,15 +279,43 @@ def _tables(lake: Layers, names) -> dict[str, DataFrame]:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Key columns whose non-null values repeat."""
+    """Key columns whose non-null values repeat; failing values go to a results table."""
     lake = Layers(spark, root)
-    return quality.check_unique(_tables(lake, UNIQUE_KEYS), UNIQUE_KEYS)
+    tables = _tables(lake, UNIQUE_KEYS)
+    failing = [
+        quality.duplicate_values(tables[t], c).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "rows"
+        )
+        for t, c in UNIQUE_KEYS
+    ]
+    _write_results(spark, root, "unique_failures", failing)
+    return quality.check_unique(tables, UNIQUE_KEYS)
+
+
+# Columns identifying a row of each checked table, for the results of failed checks.
+ROW_KEYS = {
+    "bronze_cart_header": ["cart_id"],
+    "bronze_cart_items": ["cart_id", "product_id"],
+    "dim_users": ["user_id"],
+    "dim_products": ["product_id"],
+    "fact_orders": ["cart_id", "product_id"],
+}
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """Null counts of columns that should always be filled."""
+    """Null counts of columns that should always be filled; failing row keys are written."""
     lake = Layers(spark, root)
-    return quality.check_not_null(_tables(lake, REQUIRED_COLUMNS), REQUIRED_COLUMNS)
+    tables = _tables(lake, REQUIRED_COLUMNS)
+    failing = [quality.null_keys(tables[t], t, c, ROW_KEYS[t]) for t, c in REQUIRED_COLUMNS]
+    _write_results(spark, root, "not_null_failures", failing)
+    return quality.check_not_null(tables, REQUIRED_COLUMNS)
+
+
+def _write_results(spark: SparkSession, root: str, name: str, frames) -> None:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    out.write.mode("overwrite").parquet(f"{_lake(spark, root).root}/quality/{name}")
 
 
 def landing_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -301,9 +330,11 @@ def landing_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def landing_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Values in current landing records that the bronze layer cannot type."""
     lake = Layers(spark, root)
-    return quality.landing_validation_report(
-        quality.validation_flags(lake.carts, lake.products, lake.users)
+    flags = quality.validation_flags(lake.carts, lake.products, lake.users)
+    quality.validation_quarantine(flags).write.mode("overwrite").parquet(
+        f"{_lake(spark, root).root}/quarantine/validation"
     )
+    return quality.landing_validation_report(flags)
 
 
 def cart_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Data-quality checks over landing records and published tables.
 
-Each check returns a small report DataFrame; the offending rows themselves can be
-written out with ``failing_rows`` so a failure can be traced without rerunning.
+Each check returns a small report DataFrame. The offending values, row keys or record
+ids come from ``duplicate_values``, ``null_keys`` and ``validation_quarantine``, so a
+failure can be written to a results table and traced without rerunning.
 """
 
 from __future__ import annotations
@@ -50,6 +51,15 @@ def duplicate_values(table: DataFrame, column: str) -> DataFrame:
     )
 
 
+def null_keys(table: DataFrame, table_name: str, column: str, keys: Sequence[str]) -> DataFrame:
+    """Keys (as text) of the rows where ``column`` is null, for a results table."""
+    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    return table.where(F.col(column).isNull()).select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+        key.alias("row_key"),
+    )
+
+
 def check_not_null(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Per ``(table, column)``: rows where the column is null and all rows of the table.
 
@@ -78,24 +88,33 @@ def check_not_null(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str,
 
 
 def landing_row_counts(raw: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity: raw landed rows, current records and (carts, products) array elements."""
+    """Per entity: raw landed rows, current records and (carts, products) array elements.
+
+    Each count is a one-row aggregate tagged with its entity; the rows are brought
+    together by a union and a group-by on the entity.
+    """
     elements = {"carts": "products", "products": "reviews"}
-    reports = []
+    none = F.lit(None).cast("bigint")
+    parts = []
     for entity in ("carts", "products", "users"):
-        raw_rows = raw[entity].agg(F.count(F.lit(1)).alias("raw_rows"))
+        parts.append(raw[entity].agg(
+            F.lit(entity).alias("entity"), F.count(F.lit(1)).alias("raw_rows"),
+            none.alias("current_records"), none.alias("line_or_review_elements"),
+        ))
         arr = elements.get(entity)
         nested = (
             F.coalesce(F.sum(F.coalesce(F.size(arr), F.lit(0))), F.lit(0)).cast("bigint")
-            if arr else F.lit(None).cast("bigint")
+            if arr else none
         )
-        cur = current[entity].agg(
-            F.count(F.lit(1)).alias("current_records"),
-            nested.alias("line_or_review_elements"),
-        )
-        reports.append(raw_rows.crossJoin(cur).select(
-            F.lit(entity).alias("entity"), "raw_rows", "current_records", "line_or_review_elements"
+        parts.append(current[entity].agg(
+            F.lit(entity).alias("entity"), none.alias("raw_rows"),
+            F.count(F.lit(1)).alias("current_records"), nested.alias("line_or_review_elements"),
         ))
-    return _union(reports)
+    return _union(parts).groupBy("entity").agg(
+        F.max("raw_rows").alias("raw_rows"),
+        F.max("current_records").alias("current_records"),
+        F.max("line_or_review_elements").alias("line_or_review_elements"),
+    )
 
 
 def _outside_int(c) -> F.Column:
@@ -152,6 +171,13 @@ def validation_flags(carts: DataFrame, products: DataFrame, users: DataFrame) ->
     return out
 
 
+def validation_quarantine(flags: Mapping[str, DataFrame]) -> DataFrame:
+    """Offending record ids per check, for a quarantine table."""
+    return _union([
+        df.select(F.lit(name).alias("check_name"), "entity", "id") for name, df in flags.items()
+    ])
+
+
 def landing_validation_report(flags: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: its name, the entity checked and the number of offenders."""
     entity_of = {
