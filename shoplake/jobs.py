@@ -359,6 +359,14 @@ def gold_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
     return quality.gold_referential_integrity(lake.fact_orders, lake.dim_users, lake.dim_products)
 
 
+def line_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines priced differently from the current catalogue, per product."""
+    lake = Layers(spark, root)
+    return quality.line_price_drift(
+        lake.bronze["bronze_cart_items"], lake.bronze["bronze_products"]
+    )
+
+
 def pii_leak_check(spark: SparkSession, root: str) -> DataFrame:
     """Clear-text personal identifiers found in the user tables; expected empty."""
     lake = Layers(spark, root)
@@ -419,11 +427,11 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Run all three stages for today's run date, resuming after the last committed one."""
+    """Run all three stages for today's run date and register every table by name."""
     from shoplake.plans import stages
 
     lake = _lake(spark, root)
-    out = stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
+    out = stages.landing_to_gold(spark, stages.read_landing(spark, root), lake, resume=False)
     stages.register_tables(spark, lake)
     return out
 

@@ -306,3 +306,28 @@ def pii_leak_check(user_docs: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     return found.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("leaked_values")
     )
+
+
+def line_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product: cart lines priced differently from the current catalogue.
+
+    Cart lines carry the price the shop showed when the cart was made; the catalogue
+    holds today's price. Lines are first counted per (product, line price), so a
+    product on many lines reaches the catalogue join once per distinct price and task.
+    Output per product with lines: lines, drifted_lines (line price differs from the
+    catalogue price, a null on one side only counting as different), the lowest and
+    highest line price, and the catalogue price.
+    """
+    per_price = lines.where(F.col("product_id").isNotNull()).groupBy("product_id", "price").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    catalogue = products.select("product_id", F.col("price").alias("catalogue_price"))
+    joined = per_price.join(catalogue, "product_id", "inner")
+    drifted = ~F.col("price").eqNullSafe(F.col("catalogue_price"))
+    return joined.groupBy("product_id").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(drifted, F.col("n"))), F.lit(0)).cast("bigint").alias("drifted_lines"),
+        F.min("price").alias("min_line_price"),
+        F.max("price").alias("max_line_price"),
+        F.first("catalogue_price").alias("catalogue_price"),
+    )

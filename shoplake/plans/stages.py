@@ -7,6 +7,7 @@ Paths are derived from one lake root:
     <lake>/silver/<table>             replaced on every run
     <lake>/gold/<table>               replaced on every run
     <lake>/_stages/...                commit markers of finished stages
+    <lake>/_reports/landing_rows      raw landed rows per entity and run date
 
 Each stage reads what the previous one committed, so a stopped run restarts from the
 first unfinished stage, and a rerun replaces tables instead of appending to them.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -58,6 +59,11 @@ class Lake:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+    @property
+    def landing_report(self) -> str:
+        """Raw landed rows per entity, as counted at the start of each bronze run."""
+        return f"{self.root}/_reports/landing_rows"
+
     def marker(self, stage: str, run_date: int) -> str:
         return f"{self.root}/_stages/run_date={run_date}/stage={stage}"
 
@@ -83,24 +89,14 @@ def land_current_records(
     """
     raw_rows = {}
     for entity in ENTITIES:
-        seen = Observation(f"landed_{entity}")
-        observed = docs[entity].observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted, seen = catalog.observed(docs[entity])
         overwrite_store(
-            observed, lake.current(entity), ["id"], [F.col("landed_at").desc()], lake.buckets(spark)
+            counted, lake.current(entity), ["id"], [F.col("landed_at").desc()], lake.buckets(spark)
         )
-        raw_rows[entity] = _observed_rows(seen)
+        raw_rows[entity] = catalog.observed_rows(seen)
     return raw_rows
 
 
-def _observed_rows(seen: Observation) -> int:
-    # When the optimizer proves the input empty it removes the scan and the metrics
-    # with it, so no metrics means no rows.
-    try:
-        return int(seen.get["rows"])
-    except Exception:
-        return 0
-
-
 def landing_to_bronze(
     spark: SparkSession,
     docs: Mapping[str, DataFrame],
@@ -118,14 +114,18 @@ def landing_to_bronze(
     ``(table_name, row_count, run_date)`` per bronze table.
     """
     run_date = run_date or today_utc()
-    land_current_records(spark, docs, lake)
+    landed = land_current_records(spark, docs, lake)
+    report = [(e, n, int(run_date)) for e, n in landed.items()]
+    spark.createDataFrame(report, "entity string, raw_rows bigint, run_date int").coalesce(1) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(schemas.RUN_DATE).parquet(lake.landing_report)
     current = {e: read_current(spark, lake, e) for e in ENTITIES}
     tables = bronze.build(current["carts"], current["products"], current["users"], **bronze_options)
     rows = []
     for name, df in tables.items():
-        catalog.write_run_date(spark, df, lake.database, name, lake.bronze(name), run_date)
-        counted = catalog.read_run_date_table(spark, lake.database, name, run_date)
-        rows.append((name, counted.count()))
+        rows.append(
+            (name, catalog.write_run_date(spark, df, lake.database, name, lake.bronze(name), run_date))
+        )
     return _counts(spark, rows).withColumn(schemas.RUN_DATE, F.lit(int(run_date)))
 
 
@@ -161,8 +161,7 @@ def bronze_to_silver(
     tables = silver.build(read_bronze(spark, lake, run_date), how=how)
     rows = []
     for name, df in tables.items():
-        catalog.overwrite(spark, df, lake.silver(name), lake.database, name)
-        rows.append((name, spark.read.parquet(lake.silver(name)).count()))
+        rows.append((name, catalog.overwrite(spark, df, lake.silver(name), lake.database, name)))
     return _counts(spark, rows)
 
 
@@ -171,8 +170,7 @@ def silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     silver_tables = {t: spark.read.parquet(lake.silver(t)) for t in schemas.SILVER_TABLES}
     rows = []
     for name, df in gold.build(silver_tables).items():
-        catalog.overwrite(spark, df, lake.gold(name), lake.database, name)
-        rows.append((name, spark.read.parquet(lake.gold(name)).count()))
+        rows.append((name, catalog.overwrite(spark, df, lake.gold(name), lake.database, name)))
     return _counts(spark, rows)
 
 
@@ -252,7 +250,7 @@ def register_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     for name in schemas.BRONZE_TABLES + schemas.SILVER_TABLES + schemas.GOLD_TABLES:
         path = lake.location(name)
         try:
-            spark.read.parquet(path).limit(0).collect()
+            spark.read.parquet(path).schema
         except AnalysisException:
             continue
         keys = [schemas.RUN_DATE] if name in schemas.BRONZE_TABLES else []

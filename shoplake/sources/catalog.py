@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from py4j.protocol import Py4JJavaError
@@ -18,6 +20,22 @@ from py4j.protocol import Py4JJavaError
 from shoplake.schemas import RUN_DATE
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_observation_ids = itertools.count()
+
+
+def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that fills in while the write that uses it runs."""
+    seen = Observation(f"shoplake_rows_{next(_observation_ids)}")
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def observed_rows(seen: Observation) -> int:
+    """Rows counted by ``observed``. When the optimizer proves the input empty it drops
+    the scan and its metrics with it, so no metrics means no rows."""
+    try:
+        return int(seen.get["rows"])
+    except Exception:
+        return 0
 
 
 def _ident(name: str) -> str:
@@ -68,11 +86,12 @@ def register_external_table(
 
 def write_run_date(
     spark: SparkSession, df: DataFrame, database: str, table: str, path: str, run_date: int
-) -> None:
+) -> int:
     """Replace partition ``run_date`` of a bronze table with ``df``, leaving other dates.
 
     The insert names the partition statically, so Spark clears that date even when
     ``df`` is empty, and an interrupted rerun of the date can simply be repeated.
+    Returns the rows written, counted while writing.
     """
     data_ddl = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     register_external_table(
@@ -85,7 +104,8 @@ def write_run_date(
             "use another database for this lake"
         )
     view = f"_shoplake_insert_{table}"
-    df.createOrReplaceTempView(view)
+    counted, seen = observed(df)
+    counted.createOrReplaceTempView(view)
     try:
         columns = ", ".join(_ident(c) for c in df.columns)
         spark.sql(
@@ -94,6 +114,7 @@ def write_run_date(
         )
     finally:
         spark.catalog.dropTempView(view)
+    return observed_rows(seen)
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
@@ -140,12 +161,17 @@ def append(df: DataFrame, path: str) -> None:
 
 def overwrite(
     spark: SparkSession, df: DataFrame, path: str, database: str | None = None, table: str | None = None
-) -> None:
-    """Replace a Parquet table, and register it by name when ``database`` is given."""
-    df.write.mode("overwrite").parquet(path)
+) -> int:
+    """Replace a Parquet table, and register it by name when ``database`` is given.
+
+    Returns the rows written, counted while writing.
+    """
+    counted, seen = observed(df)
+    counted.write.mode("overwrite").parquet(path)
     if database and table:
         register_external_table(spark, database, table, path)
         spark.catalog.refreshTable(f"{database}.{table}")
+    return observed_rows(seen)
 
 
 def materialize_model(
@@ -187,7 +213,7 @@ def registered_tables(spark: SparkSession, database: str) -> DataFrame:
     for t in spark.catalog.listTables(database):
         if t.isTemporary:
             continue
-        cols = spark.catalog.listColumns(t.name, database)
+        cols = spark.catalog.listColumns(f"{database}.{t.name}")
         parts = [c.name for c in cols if c.isPartition]
         rows.append((t.name, len(cols), ",".join(parts)))
     return spark.createDataFrame(rows, "table_name string, columns int, partitioned_by string")

@@ -26,6 +26,24 @@ def read_docs(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return read_table(spark, root, schemas.DOC_TABLES[entity], schemas.doc_ddl(entity))
 
 
+def read_json_records(
+    spark: SparkSession, path: str, entity: str, multiline: bool = False, strict: bool = True
+) -> DataFrame:
+    """Read a folder of JSON records of ``entity`` against its declared schema.
+
+    ``multiline`` reads one pretty-printed document per file instead of one record per
+    line; using the wrong layout gives corrupt or missing records, so it is explicit.
+    ``strict`` fails on the first record that does not fit the schema; otherwise such a
+    record is read with nulls. Ids always come from the record, never from file names.
+    """
+    return (
+        spark.read.schema(schemas.record_schema(entity))
+        .option("multiLine", multiline)
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .json(path)
+    )
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep, per ``keys``, the row that sorts first by ``order`` (a list of Columns).
 
