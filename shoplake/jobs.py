@@ -350,7 +350,7 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current carts listing the very same line more than once."""
-    return quality.duplicate_cart_lines(Layers(spark, root).carts)
+    return quality.duplicate_cart_lines(Layers(spark, root).full_carts)
 
 
 def gold_referential_integrity(spark: SparkSession, root: str) -> DataFrame:

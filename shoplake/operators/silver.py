@@ -62,6 +62,60 @@ def rated_products(products: DataFrame, metrics: DataFrame, how: str = "inner")
     return out.select(*BRONZE_COLUMNS["bronze_products"], "avg_rating", "review_count")
 
 
+def user_profiles_from_users(users: DataFrame, **options) -> DataFrame:
+    """``user_profiles`` computed straight from current user records, without joins.
+
+    The three bronze user tables are projections of the same current record, keyed by
+    the same unique id, so their inner join keeps each record whose int ``user_id`` is
+    non-null once. Projecting the profile from the record gives the same rows without
+    two shuffles.
+    """
+    profile = bronze.users(
+        users,
+        salt=options.get("salt"),
+        extra_masked=options.get("extra_masked", ()),
+        strict=options.get("strict", False),
+        keep=["company", "address"],
+    ).where(F.col("user_id").isNotNull())
+    return profile.select(
+        *BRONZE_COLUMNS["bronze_users"],
+        F.col("company.address.city").alias("company_city"),
+        F.col("company.name").alias("company_name"),
+        F.col("company.title").alias("job_title"),
+        F.col("address.city").alias("home_city"),
+        F.col("address.country").alias("country"),
+        F.col("address.coordinates.lat").cast("double").alias("lat"),
+        F.col("address.coordinates.lng").cast("double").alias("lng"),
+    )
+
+
+def rated_products_from_docs(docs: DataFrame, how: str = "inner", **options) -> DataFrame:
+    """``rated_products`` computed inside each current product record, without a shuffle.
+
+    The review metrics of a product come from its own review array: the mean and count
+    of the non-null ratings. ``how="inner"`` keeps products with at least one review
+    element, ``how="left"`` keeps every product. As with the join on ``product_id``, a
+    product whose id does not fit 32 bits matches no metrics.
+    """
+    # Stars are typed as in the review table: a value outside 32 bits counts as null.
+    rated = F.filter(
+        F.coalesce(F.col("reviews"), F.array()), lambda r: r["rating"].try_cast("int").isNotNull()
+    )
+    stars = F.aggregate(rated, F.lit(0.0), lambda acc, r: acc + r["rating"].try_cast("int"))
+    count = F.size(rated).cast("bigint")
+    products = bronze.products(docs, strict=options.get("strict", False), keep=["reviews"])
+    matched = F.col("product_id").isNotNull()
+    out = products.select(
+        *BRONZE_COLUMNS["bronze_products"],
+        F.when(matched & (count > 0), stars / count).alias("avg_rating"),
+        F.when(matched, count).otherwise(F.lit(0).cast("bigint")).alias("review_count"),
+        F.size("reviews").alias("_elements"),
+    )
+    if how == "inner":
+        out = out.where(matched & (F.col("_elements") > 0))
+    return out.drop("_elements")
+
+
 def _with_catalogue(lines: DataFrame, products: DataFrame, how: str) -> DataFrame:
     lookup = products.select("product_id", "category", "brand")
     return lines.join(lookup, "product_id", how).select(*ORDER_COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators import bronze, gold, history, silver
@@ -37,6 +38,23 @@ class Layers:
 
     @cached_property
     def carts(self) -> DataFrame:
+        """Current carts with the line fields the layers use (the thumbnail is dropped).
+
+        The line array is rebuilt from its field arrays before the per-id dedup, so the
+        Parquet scan reads only those leaf columns and the dedup shuffle does not carry
+        the thumbnail URL of every line. Sizes, positions and null elements are kept.
+        """
+        fields = [
+            F.col(f"products.{name}").alias(name)
+            for name in ("id", "title", "price", "quantity", "total", "discountPercentage",
+                         "discountedTotal")
+        ]
+        lean = self.raw("carts").withColumn("products", F.arrays_zip(*fields))
+        return current_records(lean)
+
+    @cached_property
+    def full_carts(self) -> DataFrame:
+        """Current carts with every line field, for checks that compare whole lines."""
         return current_records(self.raw("carts"))
 
     @cached_property
@@ -69,14 +87,11 @@ class Layers:
 
     @cached_property
     def silver_user_profiles(self) -> DataFrame:
-        b = self.bronze
-        return silver.user_profiles(
-            b["bronze_users"], b["bronze_user_companies"], b["bronze_user_locations"]
-        )
+        return silver.user_profiles_from_users(self.users, **self.bronze_options)
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.rated_products(self.bronze["bronze_products"], self.review_metrics, self.how)
+        return silver.rated_products_from_docs(self.products, self.how, **self.bronze_options)
 
     @cached_property
     def silver_orders(self) -> DataFrame:
