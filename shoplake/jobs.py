@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators import analytics, history, quality
+from shoplake.plans import landing, models, stages
 from shoplake.plans.layers import Layers
-from shoplake.sources.tables import read_docs, read_table
+from shoplake.session import lake_root, short_hash
+from shoplake.sources import api, files
+from shoplake.sources.catalog import sql_on
+from shoplake.sources.store import default_buckets
+from shoplake.sources.tables import landing_history, read_docs, read_table, table_path
+from shoplake.streaming import feeds
 
 # Bronze, silver and gold tables
 
@@ -381,18 +387,12 @@ def pii_leak_check(spark: SparkSession, root: str) -> DataFrame:
 # Stage jobs that write the lake under the session's work folder
 
 
-def _lake(spark: SparkSession, root: str):
-    from shoplake.plans.stages import Lake
-    from shoplake.session import lake_root, short_hash
-
-    return Lake(lake_root(spark, root), database=f"shoplake_{short_hash(root)}")
+def _lake(spark: SparkSession, root: str) -> stages.Lake:
+    return stages.Lake(lake_root(spark, root), database=f"shoplake_{short_hash(root)}")
 
 
 def current_landing_records(spark: SparkSession, root: str) -> DataFrame:
     """Current record per entity and id with its arrival history; writes the keyed store."""
-    from shoplake.plans import stages
-    from shoplake.sources.tables import landing_history
-
     docs = stages.read_landing(spark, root)
     stages.land_current_records(spark, docs, _lake(spark, root))
     return landing_history(docs)
@@ -400,15 +400,11 @@ def current_landing_records(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven bronze tables for today's run date; row counts per table."""
-    from shoplake.plans import stages
-
     return stages.landing_to_bronze(spark, stages.read_landing(spark, root), _lake(spark, root))
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Load bronze for today's run date, then write the three silver tables."""
-    from shoplake.plans import stages
-
     lake = _lake(spark, root)
     run_date = stages.today_utc()
     stages.landing_to_bronze(spark, stages.read_landing(spark, root), lake, run_date)
@@ -417,8 +413,6 @@ def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Build bronze and silver for today's run date, then publish the four gold tables."""
-    from shoplake.plans import stages
-
     lake = _lake(spark, root)
     run_date = stages.today_utc()
     stages.landing_to_bronze(spark, stages.read_landing(spark, root), lake, run_date)
@@ -428,8 +422,6 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Run all three stages for today's run date and register every table by name."""
-    from shoplake.plans import stages
-
     lake = _lake(spark, root)
     out = stages.landing_to_gold(spark, stages.read_landing(spark, root), lake, resume=False)
     stages.register_tables(spark, lake)
@@ -438,8 +430,6 @@ def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def register_tables(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake, then register every layer table by name."""
-    from shoplake.plans import stages
-
     lake = _lake(spark, root)
     stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
     return stages.register_tables(spark, lake)
@@ -458,9 +448,6 @@ GROUP BY f.category, f.brand
 
 def adhoc_sql(spark: SparkSession, root: str, sql: str = SAMPLE_ADHOC_SQL) -> DataFrame:
     """Run SQL text against the registered bronze, silver and gold tables by name."""
-    from shoplake.plans import stages
-    from shoplake.sources.catalog import sql_on
-
     lake = _lake(spark, root)
     stages.landing_to_gold(spark, stages.read_landing(spark, root), lake)
     stages.register_tables(spark, lake)
@@ -472,8 +459,6 @@ def adhoc_sql(spark: SparkSession, root: str, sql: str = SAMPLE_ADHOC_SQL) -> Da
 
 def union_all_cte(spark: SparkSession, root: str) -> DataFrame:
     """Every landed cart's buyer id plus one NULL, as a bag union in a CTE."""
-    from shoplake.plans import models
-
     view = f"cart_docs_{_short(root)}"
     read_docs(spark, root, "carts").createOrReplaceTempView(view)
     return models.buyer_ids(spark, view)
@@ -481,30 +466,22 @@ def union_all_cte(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the buyer-id model equal to the busiest account id."""
-    from shoplake.plans import models
-
     return models.filter_equals(union_all_cte(spark, root), "id", models.DEFAULT_BUYER)
 
 
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the buyer-id model with a non-null id."""
-    from shoplake.plans import models
-
     return models.filter_not_null(union_all_cte(spark, root), "id")
 
 
 def sql_models_build(spark: SparkSession, root: str) -> DataFrame:
     """Build both SQL models and report their unique and not-null test failures."""
-    from shoplake.plans import models
-
     return models.build_models(
         spark, read_docs(spark, root, "carts"), prefix=f"m{_short(root)}_"
     )
 
 
 def _short(root: str) -> str:
-    from shoplake.session import short_hash
-
     return short_hash(root)
 
 
@@ -517,29 +494,21 @@ def _api_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_api_envelope(spark: SparkSession, root: str) -> DataFrame:
     """One row per record element of every usable API response."""
-    from shoplake.sources import api
-
     return api.ingest_envelopes(_api_pages(spark, root))
 
 
 def rejected_api_responses(spark: SparkSession, root: str) -> DataFrame:
     """API responses that yield no records, with the reason."""
-    from shoplake.sources import api
-
     return api.rejected_responses(_api_pages(spark, root))
 
 
 def api_to_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the latest record per entity and id from the API responses; quarantine the rest."""
-    from shoplake.plans.landing import api_to_landing as land
-
-    return land(spark, _api_pages(spark, root), _lake(spark, root).root)
+    return landing.api_to_landing(spark, _api_pages(spark, root), _lake(spark, root).root)
 
 
 def landing_files_to_records(spark: SparkSession, root: str) -> DataFrame:
     """Valid landed files with the id read from the record."""
-    from shoplake.sources import files
-
     landed = read_table(spark, root, "landed_files", schemas.LANDED_FILES_DDL)
     return files.records_from_files(landed)
 
@@ -552,38 +521,28 @@ def _stream_root(spark: SparkSession, root: str) -> str:
 
 
 def _buckets(spark: SparkSession) -> int:
-    from shoplake.sources.store import default_buckets
-
     return default_buckets(spark)
 
 
 def _doc_stream(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    from shoplake.sources.tables import table_path
-    from shoplake.streaming.feeds import read_stream
-
-    return read_stream(spark, table_path(root, schemas.DOC_TABLES[entity]), schemas.doc_ddl(entity))
+    path = table_path(root, schemas.DOC_TABLES[entity])
+    return feeds.read_stream(spark, path, schemas.doc_ddl(entity))
 
 
 def streaming_latest_carts(spark: SparkSession, root: str) -> DataFrame:
     """Current cart headers kept from the stream of landed cart documents."""
-    from shoplake.streaming import feeds
-
     return feeds.latest_carts(spark, _doc_stream(spark, root, "carts"), _stream_root(spark, root),
                               _buckets(spark))
 
 
 def streaming_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     """Bronze cart lines kept current from the cart document stream."""
-    from shoplake.streaming import feeds
-
     return feeds.cart_lines(spark, _doc_stream(spark, root, "carts"), _stream_root(spark, root),
                             _buckets(spark))
 
 
 def streaming_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category kept current from the cart stream."""
-    from shoplake.streaming import feeds
-
     catalogue = feeds.current_catalogue(read_docs(spark, root, "products"))
     return feeds.revenue_by_category(
         spark, _doc_stream(spark, root, "carts"), catalogue, _stream_root(spark, root),
@@ -593,9 +552,6 @@ def streaming_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_daily_net(spark: SparkSession, root: str) -> DataFrame:
     """Daily net revenue updated as order dates and corrections stream in."""
-    from shoplake.sources.tables import table_path
-    from shoplake.streaming import feeds
-
     dates = feeds.read_stream(spark, table_path(root, "order_dates"), schemas.ORDER_DATES_DDL)
     return feeds.daily_net(spark, dates, Layers(spark, root).fact_orders,
                            _stream_root(spark, root), _buckets(spark))
@@ -603,8 +559,5 @@ def streaming_daily_net(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_api_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keyed landing store fed by the stream of API responses."""
-    from shoplake.sources.tables import table_path
-    from shoplake.streaming import feeds
-
     pages = feeds.read_stream(spark, table_path(root, "api_pages"), schemas.API_PAGES_DDL)
     return feeds.api_ingest(spark, pages, _stream_root(spark, root), _buckets(spark))

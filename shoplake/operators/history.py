@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def current_order_dates(order_dates: DataFrame) -> DataFrame:
     """One order date per cart: the row recorded last wins, then the greatest date.
 

@@ -207,29 +207,41 @@ def landing_to_gold(
     """
     run_date = run_date or today_utc()
     running = not resume
+    written: dict[str, int] = {}
     for stage in STAGES:
         if not running and _stage_done(spark, lake, stage, run_date):
             continue
         running = True
         if stage == "landing_to_bronze":
-            landing_to_bronze(spark, docs, lake, run_date, **bronze_options)
+            counts = landing_to_bronze(spark, docs, lake, run_date, **bronze_options)
         elif stage == "bronze_to_silver":
-            bronze_to_silver(spark, lake, run_date, how=how)
+            counts = bronze_to_silver(spark, lake, run_date, how=how)
         else:
-            silver_to_gold(spark, lake)
+            counts = silver_to_gold(spark, lake)
+        # The counts were taken while writing and sit on the driver already.
+        written.update({r["table_name"]: r["row_count"] for r in counts.collect()})
         _mark_done(spark, lake, stage, run_date)
         if stage == stop_after:
             break
-    return layer_counts(spark, lake, run_date)
+    return layer_counts(spark, lake, run_date, known=written)
 
 
-def layer_counts(spark: SparkSession, lake: Lake, run_date: int) -> DataFrame:
-    """Row counts of every table of the lake that exists, bronze for one run date."""
+def layer_counts(
+    spark: SparkSession, lake: Lake, run_date: int, known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Row counts of every table of the lake that exists, bronze for one run date.
+
+    Tables in ``known`` (counted while they were written) are not read again.
+    """
+    known = known or {}
     rows = []
     layers = [("bronze", schemas.BRONZE_TABLES), ("silver", schemas.SILVER_TABLES),
               ("gold", schemas.GOLD_TABLES)]
     for layer, names in layers:
         for name in names:
+            if name in known:
+                rows.append((layer, name, known[name]))
+                continue
             try:
                 if layer == "bronze":
                     n = catalog.read_run_date(spark, lake.bronze(name), run_date).count()

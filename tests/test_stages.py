@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 
 from shoplake import schemas
+from shoplake.operators import silver
 from shoplake.plans import incremental, stages
 from shoplake.plans.layers import Layers
 from shoplake.sources import catalog
@@ -109,3 +110,19 @@ def test_upsert_equals_current_records_for_any_cutoff(spark, data_dir, scratch_d
         upsert(spark, later, path, ["id"], order, 4)
         upsert(spark, later, path, ["id"], order, 4)
         assert_same(spark.read.parquet(path).drop(BUCKET).select(*docs.columns), want)
+
+
+def test_reading_all_dates_of_appended_loads_multiplies_joins(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    layers = Layers(spark, root)
+    for run_date in (20260101, 20260102):
+        for name in schemas.BRONZE_TABLES:
+            catalog.append_run_date(layers.bronze[name], f"{scratch_dir}/b/{name}", run_date)
+    all_dates = {t: catalog.read_run_date(spark, f"{scratch_dir}/b/{t}") for t in schemas.BRONZE_TABLES}
+    one_date = {t: catalog.read_run_date(spark, f"{scratch_dir}/b/{t}", 20260102)
+                for t in schemas.BRONZE_TABLES}
+    users = layers.silver_user_profiles.count()
+    assert silver.build(all_dates)["silver_user_profiles"].count() == 8 * users
+    assert silver.build(one_date)["silver_user_profiles"].count() == users
+    orders = layers.silver_orders.count()
+    assert silver.build(one_date)["silver_orders"].count() == orders
