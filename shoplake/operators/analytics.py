@@ -155,34 +155,33 @@ def revenue_by_age_gender(facts: DataFrame, users: DataFrame) -> DataFrame:
 def customer_summary(facts: DataFrame, order_dates: DataFrame) -> DataFrame:
     """Per customer: carts, lines, units, gross, net, categories, first and last order.
 
-    Lines are first summed per cart, so the order-date join moves one row per cart; a
-    cart belongs to one user, so per-user sums of cart rows are exact. Distinct
-    categories come from a separate (user, category) reduction.
+    One pass over the fact: lines are first summed per (user, cart, category), so the
+    order-date join moves at most one row per category of a cart, and the per-user
+    distinct counts of carts and categories run over those reduced rows. Reading the
+    fact once matters: two branches needing different columns would each repeat the
+    per-id dedup of the cart documents.
     """
-    per_cart = facts.groupBy("user_id", F.col("cart_id").cast("bigint").alias("cart_id")).agg(
+    reduced = facts.groupBy(
+        "user_id", F.col("cart_id").cast("bigint").alias("cart_id"), "category"
+    ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         *_money(),
     )
-    dated = per_cart.join(order_dates.select("cart_id", "order_date"), "cart_id", "left")
-    per_user = dated.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("carts"),
+    dated = reduced.join(order_dates.select("cart_id", "order_date"), "cart_id", "left")
+    return dated.groupBy("user_id").agg(
+        F.countDistinct("cart_id").alias("carts"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.sum("gross_cents").alias("gross_cents"),
         F.sum("net_cents").alias("net_cents"),
+        F.countDistinct("category").alias("categories"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
-    )
-    categories = (
-        facts.where(F.col("category").isNotNull()).select("user_id", "category").distinct()
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("categories"))
-    )
-    return per_user.join(categories, "user_id", "left").select(
+    ).select(
         "user_id", "carts", "lines", "units",
         from_cents("gross_cents").alias("gross"), from_cents("net_cents").alias("net"),
-        F.coalesce("categories", F.lit(0).cast("bigint")).alias("categories"),
-        "first_order", "last_order",
+        "categories", "first_order", "last_order",
     )
 
 

@@ -223,25 +223,30 @@ def cart_total_reconciliation(carts: DataFrame) -> DataFrame:
 def orphan_references(carts: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Line product ids missing from the catalogue and buyer ids missing from the users.
 
-    Lines are first counted per (product, cart) and carts per user, so the anti-joins
-    against the catalogue and the user list see each key once per task, however hot.
+    One pass over the carts: every line (and every empty cart, once) yields a product
+    key and a user key, both counted by a single grouped aggregate that is partial
+    before the shuffle, so a hot product or account reaches the anti-join once. Empty
+    carts count for their buyer's carts but add no lines.
     """
-    lines = carts.select(F.col("id").alias("cart_id"), F.explode("products.id").alias("pid"))
-    per_product = lines.where(F.col("pid").isNotNull()).groupBy("pid").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("cart_id").alias("carts")
+    lines = carts.select(
+        F.col("id").alias("cart_id"), "userId", F.explode_outer("products.id").alias("pid")
     )
-    missing_products = per_product.join(
-        products.select(F.col("id").alias("pid")), "pid", "left_anti"
-    ).select(F.lit("product").alias("kind"), F.col("pid").alias("missing_id"), "lines", "carts")
-    per_user = carts.where(F.col("userId").isNotNull()).groupBy("userId").agg(
-        F.coalesce(F.sum(F.coalesce(F.size("products"), F.lit(0))), F.lit(0)).cast("bigint")
-        .alias("lines"),
-        F.count(F.lit(1)).alias("carts"),
+    keys = lines.select(
+        "cart_id", "pid",
+        F.explode(F.array(
+            F.struct(F.lit("product").alias("kind"), F.col("pid").alias("key")),
+            F.struct(F.lit("user").alias("kind"), F.col("userId").alias("key")),
+        )).alias("_k"),
+    ).select("cart_id", "pid", "_k.kind", "_k.key").where(F.col("key").isNotNull())
+    counted = keys.groupBy("kind", "key").agg(
+        F.count("pid").alias("lines"), F.countDistinct("cart_id").alias("carts")
+    )
+    known = products.select(F.lit("product").alias("kind"), F.col("id").alias("key")).unionByName(
+        users.select(F.lit("user").alias("kind"), F.col("id").alias("key"))
+    )
+    return counted.join(known, ["kind", "key"], "left_anti").select(
+        "kind", F.col("key").alias("missing_id"), "lines", "carts"
     )
-    missing_users = per_user.join(
-        users.select(F.col("id").alias("userId")), "userId", "left_anti"
-    ).select(F.lit("user").alias("kind"), F.col("userId").alias("missing_id"), "lines", "carts")
-    return missing_products.unionByName(missing_users)
 
 
 def duplicate_cart_lines(carts: DataFrame) -> DataFrame:
@@ -263,9 +268,15 @@ def duplicate_cart_lines(carts: DataFrame) -> DataFrame:
 def gold_referential_integrity(
     facts: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Fact rows, and distinct keys, with no matching dimension row; null keys count."""
+    """Fact rows, and distinct keys, with no matching dimension row; null keys count.
+
+    The fact is read once: rows are counted per (product, user) pair, and both checks
+    sum that one aggregate, whose shuffle Spark reuses for the two branches.
+    """
+    pairs = facts.groupBy("product_id", "user_id").agg(F.count(F.lit(1)).alias("rows"))
+
     def check(name: str, key: str, dim: DataFrame) -> DataFrame:
-        per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        per_key = pairs.groupBy(key).agg(F.sum("rows").alias("rows"))
         absent = per_key.join(dim.select(key), key, "left_anti")
         return absent.agg(
             F.lit(name).alias("check_name"),
