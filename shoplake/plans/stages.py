@@ -31,6 +31,13 @@ from shoplake.sources.tables import read_docs
 ENTITIES = ("carts", "products", "users")
 STAGES = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
 
+# Cart headers and lines are bucketed alike on their join keys, so bronze to silver
+# joins them bucket by bucket without shuffling either table.
+BUCKETED_BRONZE = {
+    "bronze_cart_header": ("cart_id", "user_id"),
+    "bronze_cart_items": ("cart_id", "user_id"),
+}
+
 
 def today_utc() -> int:
     return int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d"))
@@ -123,9 +130,11 @@ def landing_to_bronze(
     tables = bronze.build(current["carts"], current["products"], current["users"], **bronze_options)
     rows = []
     for name, df in tables.items():
-        rows.append(
-            (name, catalog.write_run_date(spark, df, lake.database, name, lake.bronze(name), run_date))
+        written = catalog.write_run_date(
+            spark, df, lake.database, name, lake.bronze(name), run_date,
+            bucket_by=BUCKETED_BRONZE.get(name, ()), n_buckets=lake.buckets(spark),
         )
+        rows.append((name, written))
     return _counts(spark, rows).withColumn(schemas.RUN_DATE, F.lit(int(run_date)))
 
 
@@ -265,8 +274,18 @@ def register_tables(spark: SparkSession, lake: Lake) -> DataFrame:
             spark.read.parquet(path).schema
         except AnalysisException:
             continue
-        keys = [schemas.RUN_DATE] if name in schemas.BRONZE_TABLES else []
-        catalog.register_external_table(spark, lake.database, name, path, partition_keys=keys)
+        if name in schemas.BRONZE_TABLES:
+            fields = spark.read.parquet(path).schema.fields
+            data_ddl = ", ".join(
+                f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name != schemas.RUN_DATE
+            )
+            catalog.register_external_table(
+                spark, lake.database, name, path, f"{data_ddl}, {schemas.RUN_DATE} int",
+                partition_keys=[schemas.RUN_DATE], bucket_by=BUCKETED_BRONZE.get(name, ()),
+                n_buckets=lake.buckets(spark),
+            )
+        else:
+            catalog.register_external_table(spark, lake.database, name, path)
     names = schemas.BRONZE_TABLES + schemas.SILVER_TABLES + schemas.GOLD_TABLES
     return catalog.registered_tables(spark, lake.database).where(F.col("table_name").isin(names))
 

@@ -59,11 +59,15 @@ def register_external_table(
     path: str,
     schema_ddl: str | None = None,
     partition_keys: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    n_buckets: int | None = None,
 ) -> bool:
     """Register Parquet files at ``path`` as ``database.table`` unless it already exists.
 
     Returns True when the table was created. Partitions already written under ``path``
-    are discovered right after creation, so a new partitioned table is not empty.
+    are discovered right after creation, so a new partitioned table is not empty. With
+    ``bucket_by`` the table is bucketed on those columns into ``n_buckets``, so joins of
+    tables bucketed alike on the same keys need no shuffle.
     """
     ensure_database(spark, database)
     if spark.catalog.tableExists(f"{database}.{table}"):
@@ -72,9 +76,13 @@ def register_external_table(
     partitioned = (
         f"PARTITIONED BY ({', '.join(_ident(k) for k in partition_keys)})" if partition_keys else ""
     )
+    bucketed = (
+        f"CLUSTERED BY ({', '.join(_ident(k) for k in bucket_by)}) INTO {int(n_buckets)} BUCKETS"
+        if bucket_by else ""
+    )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_qualified(database, table)} {columns} USING parquet "
-        f"{partitioned} LOCATION '{path}'"
+        f"{partitioned} {bucketed} LOCATION '{path}'"
     )
     if partition_keys:
         try:
@@ -85,18 +93,30 @@ def register_external_table(
 
 
 def write_run_date(
-    spark: SparkSession, df: DataFrame, database: str, table: str, path: str, run_date: int
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    table: str,
+    path: str,
+    run_date: int,
+    bucket_by: Sequence[str] = (),
+    n_buckets: int | None = None,
 ) -> int:
     """Replace partition ``run_date`` of a bronze table with ``df``, leaving other dates.
 
     The insert names the partition statically, so Spark clears that date even when
-    ``df`` is empty, and an interrupted rerun of the date can simply be repeated.
-    Returns the rows written, counted while writing.
+    ``df`` is empty, and an interrupted rerun of the date can simply be repeated. A
+    bucketed table is first hash-partitioned on its bucket columns, which is the hash
+    Spark buckets by, so each task writes exactly one bucket file. Returns the rows
+    written, counted while writing.
     """
     data_ddl = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     register_external_table(
-        spark, database, table, path, f"{data_ddl}, {RUN_DATE} int", partition_keys=[RUN_DATE]
+        spark, database, table, path, f"{data_ddl}, {RUN_DATE} int", partition_keys=[RUN_DATE],
+        bucket_by=bucket_by, n_buckets=n_buckets,
     )
+    if bucket_by:
+        df = df.repartition(int(n_buckets), *bucket_by)
     registered = table_location(spark, database, table)
     if registered.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
         raise ValueError(

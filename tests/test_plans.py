@@ -51,3 +51,23 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(jobs.revenue_by_category(spark, f"{data_dir}/sf0.001"))
     product_scan = [line for line in text.splitlines() if "product_docs" in line]
     assert product_scan and all("description" not in line for line in product_scan)
+
+
+def test_bronze_to_silver_joins_headers_and_lines_without_shuffle(spark, data_dir, scratch_dir):
+    from shoplake.operators import silver
+    from shoplake.plans import stages
+
+    root = f"{scratch_dir}/lake"
+    lake = stages.Lake(root, database=f"plan_{abs(hash(root)) % 10**8}", n_buckets=4)
+    stages.landing_to_bronze(spark, stages.read_landing(spark, f"{data_dir}/sf0.001"), lake, 20260101)
+    bronze = stages.read_bronze(spark, lake, 20260101)
+    joined = bronze["bronze_cart_items"].join(bronze["bronze_cart_header"], ["cart_id", "user_id"])
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text and "Exchange hashpartitioning" not in text
+    assert silver.orders(bronze["bronze_cart_header"], bronze["bronze_cart_items"],
+                         bronze["bronze_products"]).count() > 0
