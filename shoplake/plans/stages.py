@@ -31,11 +31,14 @@ from shoplake.sources.tables import read_docs
 ENTITIES = ("carts", "products", "users")
 STAGES = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
 
-# Cart headers and lines are bucketed alike on their join keys, so bronze to silver
-# joins them bucket by bucket without shuffling either table.
+# Cart headers and lines are bucketed alike on their join keys, and so are products and
+# reviews, so bronze to silver joins them (and aggregates reviews per product) bucket by
+# bucket without shuffling either table.
 BUCKETED_BRONZE = {
     "bronze_cart_header": ("cart_id", "user_id"),
     "bronze_cart_items": ("cart_id", "user_id"),
+    "bronze_products": ("product_id",),
+    "bronze_reviews": ("product_id",),
 }
 
 

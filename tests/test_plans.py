@@ -71,3 +71,23 @@ def test_bronze_to_silver_joins_headers_and_lines_without_shuffle(spark, data_di
     assert "SortMergeJoin" in text and "Exchange hashpartitioning" not in text
     assert silver.orders(bronze["bronze_cart_header"], bronze["bronze_cart_items"],
                          bronze["bronze_products"]).count() > 0
+
+
+def test_bronze_to_silver_rates_products_without_shuffle(spark, data_dir, scratch_dir):
+    from shoplake.operators import silver
+    from shoplake.plans import stages
+
+    root = f"{scratch_dir}/lake"
+    lake = stages.Lake(root, database=f"plan_{abs(hash(root)) % 10**8}", n_buckets=4)
+    stages.landing_to_bronze(spark, stages.read_landing(spark, f"{data_dir}/sf0.001"), lake, 20260101)
+    bronze = stages.read_bronze(spark, lake, 20260101)
+    rated = silver.rated_products(
+        bronze["bronze_products"], silver.review_metrics(bronze["bronze_reviews"])
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(rated)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange hashpartitioning" not in text
