@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Batch jobs need no web UI; pass spark.ui.enabled="true" to build_session to get one.
+    "spark.ui.enabled": "false",
 }
 
 
