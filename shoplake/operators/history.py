@@ -10,20 +10,20 @@ def current_order_dates(order_dates: DataFrame) -> DataFrame:
     """One order date per cart: the row recorded last wins, then the greatest date.
 
     Rows with a null order date are ignored. ``row_count`` counts the remaining rows of
-    the cart, exact repeats included. The count and the pick share one shuffle on
-    ``cart_id``: both are window functions over the same partitioning.
+    the cart, exact repeats included. Both come from one grouped aggregate that is
+    partial before the shuffle, so however many rows one cart has, each task sends one
+    row per cart.
     """
     dated = order_dates.where(F.col("order_date").isNotNull())
-    w_all = Window.partitionBy("cart_id")
-    w = w_all.orderBy(F.col("recorded_at").desc(), F.col("order_date").desc())
-    return (
-        dated.select(
-            "cart_id", "order_date", "recorded_at",
-            F.count(F.lit(1)).over(w_all).alias("row_count"),
-            F.row_number().over(w).alias("_pick"),
-        )
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
+    picked = dated.groupBy("cart_id").agg(
+        F.max(F.struct("recorded_at", "order_date")).alias("last"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    return picked.select(
+        "cart_id",
+        F.col("last.order_date").alias("order_date"),
+        F.col("last.recorded_at").alias("recorded_at"),
+        "row_count",
     )
 
 
@@ -59,13 +59,15 @@ def order_date_corrections(order_dates: DataFrame) -> DataFrame:
 def price_change_history(product_docs: DataFrame) -> DataFrame:
     """Price changes between consecutive landed versions of each product.
 
-    Exact repeats (same id and landed_at) are identical rows, so they sort next to each
-    other and are skipped by comparing each row's arrival with the previous one. A null
-    price on one side only is a change. One shuffle on the product id; the versions of
-    one product are few, so each window partition stays small.
+    Exact repeats (same id and landed_at) are identical rows, so one of them stands for
+    the version. A null price on one side only is a change. The versions of one product
+    are few, so each window partition stays small.
     """
+    # Exact repeats are dropped by a partial aggregate first, so a product landed many
+    # times over sends one row per version and task; the window then sees its versions.
+    versions = product_docs.select("id", "landed_at", "price").dropDuplicates(["id", "landed_at"])
     w = Window.partitionBy("id").orderBy("landed_at")
-    with_prev = product_docs.select(
+    with_prev = versions.select(
         F.col("id").alias("product_id"),
         "landed_at",
         F.lag("landed_at").over(w).alias("_prev_at"),

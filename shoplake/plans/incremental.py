@@ -104,7 +104,10 @@ def load(
 ) -> DataFrame:
     """Merge documents landed after the watermark (and up to ``upto``) into bronze.
 
-    Returns ``(table_name, row_count)`` of the seven bronze tables after the run.
+    ``upto`` must not pass the time up to which landing is complete, or documents that
+    land later with an earlier ``landed_at`` would be skipped; without it the run takes
+    everything landed so far. The watermark never moves backwards. Returns
+    ``(table_name, row_count)`` of the seven bronze tables after the run.
     """
     since = read_watermark(spark, lake)
     newest = since
@@ -126,6 +129,8 @@ def load(
         if touched[entity]:
             _rebuild(spark, lake, table, touched[entity], bronze_options)
     mark = upto if upto is not None else newest
+    if since is not None and mark is not None and mark < since:
+        mark = since
     if mark is not None:
         _write_watermark(spark, lake, mark)
     return table_counts(spark, lake)

@@ -49,9 +49,10 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def _latest_by_bucket(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    # Hash-partitioning on the bucket also clusters every key, so the per-key pick and
-    # the write by bucket share this one shuffle, and each bucket is written by one task.
-    return latest_per_key(df.repartition(n, BUCKET), [BUCKET, *keys], list(order))
+    # The per-key pick runs first, so each task drops its own surplus versions and
+    # copies of a key before anything is shuffled (a key may hold a large share of the
+    # rows); only then are the surviving rows gathered by bucket, one task per bucket.
+    return latest_per_key(df, [BUCKET, *keys], list(order)).repartition(n, BUCKET)
 
 
 def overwrite_store(

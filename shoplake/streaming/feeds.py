@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -51,11 +52,21 @@ def run_until_done(
     """Process everything available now through ``sink``, then stop.
 
     The same call resumes from ``checkpoint`` after a stop, and with no new input it
-    changes nothing. Use a processing-time trigger instead to run continuously.
+    changes nothing. Use a processing-time trigger instead to run continuously. Each
+    micro-batch is kept (memory, then disk) while its sink runs, because the sinks run
+    several actions on it and a stateful batch should not be computed twice.
     """
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sink(batch, epoch)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
+        .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -195,7 +206,9 @@ def revenue_by_category(
 
     ``catalogue`` is the static bronze product table. Each micro-batch merges its carts
     into the current-cart store and recomputes per-bucket category partials for the
-    touched buckets only; the result sums the partials per category.
+    touched buckets only; the result sums the partials per category. After every
+    micro-batch the updated totals are also written to ``streams/revenue_by_category/totals``
+    under ``root`` for readers that follow the stream.
     """
     paths = StreamPaths(root, "revenue_by_category")
     lookup_path = paths.catalogue
@@ -209,6 +222,11 @@ def revenue_by_category(
         current = session.read.parquet(paths.carts).where(F.col(BUCKET).isin(touched))
         lookup = session.read.parquet(lookup_path)
         _replace_buckets(session, _category_partials(current, lookup), paths.partials, touched)
+        # Publish the updated totals after every micro-batch; they sum buckets x
+        # categories partial rows, so this stays small however many carts there are.
+        _category_totals(read_derived(session, paths.partials)).write.mode("overwrite").parquet(
+            paths.totals
+        )
 
     run_until_done(carts, sink, paths.checkpoint)
     partials = read_derived(spark, paths.partials)
@@ -216,6 +234,10 @@ def revenue_by_category(
         return spark.createDataFrame(
             [], "category string, lines bigint, units bigint, gross double, net double, discount double"
         )
+    return _category_totals(partials)
+
+
+def _category_totals(partials: DataFrame) -> DataFrame:
     totals = partials.groupBy("category").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
@@ -259,7 +281,8 @@ def daily_net(
     by cart id. Each micro-batch merges its order-date rows into the current-date store
     (latest ``recorded_at`` wins, then the greatest date; no watermark, so a correction
     is applied however late it comes) and recomputes the daily partials of the touched
-    buckets only.
+    buckets only. After every micro-batch the updated daily totals are also written to
+    ``streams/daily_net/totals`` under ``root``.
     """
     paths = StreamPaths(root, "daily_net")
     per_cart = facts.groupBy(F.col("cart_id").cast("bigint").alias("cart_id")).agg(
@@ -285,11 +308,18 @@ def daily_net(
             F.count(F.lit(1)).alias("carts"), F.sum("net_cents").alias("net_cents")
         )
         _replace_buckets(session, partials, paths.partials, touched)
+        _daily_totals(read_derived(session, paths.partials)).write.mode("overwrite").parquet(
+            paths.totals
+        )
 
     run_until_done(order_dates, sink, paths.checkpoint)
     partials = read_derived(spark, paths.partials)
     if partials is None:
         return spark.createDataFrame([], "day date, carts bigint, net double")
+    return _daily_totals(partials)
+
+
+def _daily_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("day").agg(
         F.sum("carts").cast("bigint").alias("carts"),
         (F.sum("net_cents") / 100).alias("net"),
