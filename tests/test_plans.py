@@ -91,3 +91,24 @@ def test_bronze_to_silver_rates_products_without_shuffle(spark, data_dir, scratc
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "Exchange hashpartitioning" not in text
+
+
+def test_dedups_reduce_copies_of_a_key_before_the_shuffle(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import history
+    from shoplake.sources.store import BUCKET, _latest_by_bucket, bucket_of
+    from shoplake.sources.tables import current_records, read_table
+
+    root = f"{data_dir}/sf0.001"
+    docs = read_docs(spark, root, "carts")
+    for df in (
+        current_records(docs),
+        _latest_by_bucket(docs.withColumn(BUCKET, bucket_of(["id"], 4)), ["id"],
+                          [F.col("landed_at").desc()], 4),
+    ):
+        text = plan(df)
+        assert "WindowGroupLimit" in text and "Partial" in text
+    dates = read_table(spark, root, "order_dates", schemas.ORDER_DATES_DDL)
+    assert "partial_max" in plan(history.current_order_dates(dates))
+    assert "partial_first" in plan(history.price_change_history(read_docs(spark, root, "products")))
