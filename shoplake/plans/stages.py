@@ -278,6 +278,11 @@ def register_tables(spark: SparkSession, lake: Lake) -> DataFrame:
         except AnalysisException:
             continue
         if name in schemas.BRONZE_TABLES:
+            if spark.catalog.tableExists(f"{lake.database}.{name}"):
+                # Already registered: keep its definition, only discover run dates
+                # written since (for example by another session).
+                spark.catalog.recoverPartitions(f"{lake.database}.{name}")
+                continue
             fields = spark.read.parquet(path).schema.fields
             data_ddl = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name != schemas.RUN_DATE

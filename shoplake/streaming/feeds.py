@@ -48,16 +48,21 @@ def run_until_done(
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    keep_batch: bool = True,
 ) -> None:
     """Process everything available now through ``sink``, then stop.
 
     The same call resumes from ``checkpoint`` after a stop, and with no new input it
-    changes nothing. Use a processing-time trigger instead to run continuously. Each
-    micro-batch is kept (memory, then disk) while its sink runs, because the sinks run
-    several actions on it and a stateful batch should not be computed twice.
+    changes nothing. Use a processing-time trigger instead to run continuously. With
+    ``keep_batch`` each micro-batch is kept (memory, then disk) while its sink runs, as
+    the sinks run several actions on it. Output of a stateful operator is not kept this
+    way; its sink writes the batch out once instead.
     """
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
+        if not keep_batch:
+            sink(batch, epoch)
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sink(batch, epoch)
@@ -138,11 +143,14 @@ def latest_carts(
     latest = carts.groupBy("id").agg(F.max_by(record, "landed_at").alias("r"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("id", "r.*")
+        # The updated rows are written once, so the stateful batch runs a single time;
+        # the merge then reads them back as often as it needs.
+        batch.select("id", "r.*").write.mode("overwrite").parquet(paths.staged)
+        rows = batch.sparkSession.read.parquet(paths.staged)
         upsert(batch.sparkSession, rows, paths.store, ["id"], [F.col("landed_at").desc()],
                n_buckets)
 
-    run_until_done(latest, sink, paths.checkpoint, output_mode="update")
+    run_until_done(latest, sink, paths.checkpoint, output_mode="update", keep_batch=False)
     store = _read(spark, paths.store)
     if store is None:
         return spark.createDataFrame([], LATEST_CARTS_DDL)
