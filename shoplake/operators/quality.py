@@ -41,6 +41,19 @@ def check_unique(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, s
     return _union(reports).withColumn("passed", F.col("duplicated_values") == 0)
 
 
+def fail_on_failure(report: DataFrame, what: str) -> DataFrame:
+    """``report`` unchanged, except that reading a row whose ``passed`` is false fails.
+
+    Use it to stop a run on any failed check: the failure names the table and column.
+    """
+    failure = F.raise_error(F.concat(
+        F.lit(f"{what} failed for "), F.col("table_name"), F.lit("."), F.col("column_name")
+    ))
+    return report.withColumn(
+        "passed", F.when(F.col("passed"), F.lit(True)).otherwise(failure.cast("boolean"))
+    )
+
+
 def duplicate_values(table: DataFrame, column: str) -> DataFrame:
     """The duplicated non-null values of one column with their counts, for a results table."""
     return (

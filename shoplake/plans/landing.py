@@ -19,7 +19,8 @@ def api_to_landing(
     so it can be read back with the entity's declared schema. Unusable responses go to
     ``<lake>/quarantine/api_responses`` with their reason. The store is rebuilt from all
     responses on every run, so a rerun replaces it and never duplicates a record. With
-    ``strict`` a non-200 response fails the load before anything is written. Returns
+    ``strict`` a non-200 response fails the load before anything is written. Records
+    landed per entity are reported in ``<lake>/_reports/api_landed``. Returns
     ``(entity, id, fetched_at, record)`` of the landed records.
     """
     records = api.ingest_envelopes(pages, strict=strict)
@@ -34,6 +35,9 @@ def api_to_landing(
             .write.mode("overwrite")
             .text(f"{lake_root}/landing_api/{entity}")
         )
+    landed_counts(spark, lake_root).coalesce(1).write.mode("overwrite").parquet(
+        f"{lake_root}/_reports/api_landed"
+    )
     return latest
 
 

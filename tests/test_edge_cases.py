@@ -205,3 +205,13 @@ def test_landed_files_layouts_and_quarantine(spark):
     assert typed.count() == 3 and typed.first()["userId"] == 1
     with pytest.raises(Exception):
         files.records_from_files(landed, fail_fast=True).collect()
+
+
+def test_failing_check_can_stop_the_run(spark):
+    ids = spark.createDataFrame([(1,), (1,)], "id bigint")
+    report = quality.check_unique({"m": ids}, [("m", "id")])
+    assert report.first()["passed"] is False
+    with pytest.raises(Exception):
+        quality.fail_on_failure(report, "unique").collect()
+    ok = quality.check_unique({"m": ids.limit(1)}, [("m", "id")])
+    assert quality.fail_on_failure(ok, "unique").first()["passed"] is True
