@@ -236,6 +236,12 @@ def users_by_location(spark: SparkSession, root: str) -> DataFrame:
     return analytics.users_by_location(Layers(spark, root).dim_users)
 
 
+def verified_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per product and the share written by customers who bought it."""
+    lake = Layers(spark, root)
+    return analytics.verified_reviews(lake.bronze["bronze_reviews"], lake.users, lake.fact_orders)
+
+
 # History of the feeds
 
 

@@ -416,3 +416,35 @@ def users_by_location(users: DataFrame) -> DataFrame:
         F.count("company_name").alias("with_company"),
         F.avg("age").alias("mean_age"),
     )
+
+
+def _email_key(c: str) -> F.Column:
+    """Digest of an email trimmed of surrounding white space and lower-cased."""
+    normal = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.when(normal != "", F.sha2(normal, 256))
+
+
+def verified_reviews(reviews: DataFrame, user_docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per reviewed product: reviews, and those written by a customer who bought it.
+
+    Reviewers and users are matched by the digest of their normalised email, so no
+    clear-text email is joined or returned. A review counts as verified when a current
+    user with that email has at least one fact line for the product. Buyers are first
+    reduced to distinct (user, product) pairs, so a hot product or account reaches the
+    joins once per pair. Reviews without a usable email count as reviews only.
+    """
+    keyed = reviews.select("product_id", _email_key("reviewer_email").alias("key"))
+    users = user_docs.select(
+        F.col("id").try_cast("int").alias("user_id"), _email_key("email").alias("key")
+    ).where(F.col("user_id").isNotNull() & F.col("key").isNotNull())
+    buyers = facts.select("user_id", "product_id").distinct()
+    verified = buyers.join(users, "user_id").select("product_id", "key").distinct() \
+        .withColumn("_verified", F.lit(1))
+    flagged = keyed.join(verified, ["product_id", "key"], "left")
+    return flagged.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("_verified").alias("verified"),
+    ).select(
+        "product_id", "reviews", "verified",
+        (F.col("verified") / F.col("reviews")).alias("verified_share"),
+    )
