@@ -215,3 +215,29 @@ def test_failing_check_can_stop_the_run(spark):
         quality.fail_on_failure(report, "unique").collect()
     ok = quality.check_unique({"m": ids.limit(1)}, [("m", "id")])
     assert quality.fail_on_failure(ok, "unique").first()["passed"] is True
+
+
+def test_verified_reviews_match_buyers_by_normalised_email(spark):
+    def review(email):
+        return (5, "ok", "2025-06-01T10:00:00.000Z", "Ann", email)
+
+    docs = spark.createDataFrame([
+        product(10, reviews=[review(" ANN@example.com"), review("bob@example.com"), review(None)]),
+    ], schemas.doc_ddl("products"))
+    users = spark.createDataFrame([_user(1, "ann@example.com "), _user(2, "bob@example.com")],
+                                  schemas.doc_ddl("users"))
+    facts = spark.createDataFrame([(1, 1, 10), (2, 1, 10), (3, 2, 99)],
+                                  "cart_id int, user_id int, product_id int")
+    row = analytics.verified_reviews(bronze.reviews(docs), users, facts).first()
+    assert (row["product_id"], row["reviews"], row["verified"]) == (10, 3, 1)
+    assert row["verified_share"] == pytest.approx(1 / 3)
+
+
+def test_leak_check_finds_a_planted_clear_text_identifier(spark):
+    docs = spark.createDataFrame([_user(1, "abc"), _user(2, "x@example.com")], schemas.doc_ddl("users"))
+    # The first name column is overwritten with a clear-text email, made up for the test.
+    leaky = bronze.users(docs).withColumn("first_name", F.lit("x@example.com"))
+    rows = quality.pii_leak_check(docs, {"bronze_users": leaky}).collect()
+    assert [(r["table_name"], r["column_name"], r["leaked_values"]) for r in rows] == [
+        ("bronze_users", "first_name", 1)
+    ]
