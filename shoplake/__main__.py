@@ -54,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(_queries())))
+        for name, fn in sorted(_queries().items()):
+            summary = (inspect.getdoc(fn) or "").splitlines()[0] if fn.__doc__ else ""
+            print(f"{name:38s} {summary}")
         return 0
     spark = build_session(args.master)
     if args.command == "stages":

@@ -7,7 +7,7 @@ from shoplake.__main__ import _queries, main
 
 def test_list_names_every_query(capsys):
     assert main(["list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "revenue_by_category" in names and "landing_to_gold" in names
     assert set(names) == set(_queries())
 
