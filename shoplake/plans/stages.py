@@ -8,6 +8,7 @@ Paths are derived from one lake root:
     <lake>/gold/<table>               replaced on every run
     <lake>/_stages/...                commit markers of finished stages
     <lake>/_reports/landing_rows      raw landed rows per entity and run date
+    <lake>/_meta/buckets              bucket count the tables were written with
 
 Each stage reads what the previous one committed, so a stopped run restarts from the
 first unfinished stage, and a rerun replaces tables instead of appending to them.
@@ -54,8 +55,27 @@ class Lake:
         self.database = database
         self.n_buckets = n_buckets
 
+    @property
+    def meta(self) -> str:
+        """Settings the tables were written with (the bucket count)."""
+        return f"{self.root}/_meta/buckets"
+
     def buckets(self, spark: SparkSession) -> int:
-        return self.n_buckets or default_buckets(spark)
+        """The lake's bucket count: as given, as pinned by an earlier run, or the default."""
+        if self.n_buckets:
+            return self.n_buckets
+        try:
+            return int(spark.read.parquet(self.meta).first()["n_buckets"])
+        except AnalysisException:
+            return default_buckets(spark)
+
+    def pin_buckets(self, spark: SparkSession) -> int:
+        """Record the bucket count, so later sessions read and register tables alike."""
+        n = self.buckets(spark)
+        spark.createDataFrame([(n,)], "n_buckets int").coalesce(1).write.mode("overwrite") \
+            .parquet(self.meta)
+        self.n_buckets = n
+        return n
 
     def current(self, entity: str) -> str:
         return f"{self.root}/landing_current/{entity}"
@@ -124,6 +144,7 @@ def landing_to_bronze(
     ``(table_name, row_count, run_date)`` per bronze table.
     """
     run_date = run_date or today_utc()
+    lake.pin_buckets(spark)
     landed = land_current_records(spark, docs, lake)
     report = [(e, n, int(run_date)) for e, n in landed.items()]
     spark.createDataFrame(report, "entity string, raw_rows bigint, run_date int").coalesce(1) \
@@ -273,17 +294,17 @@ def register_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     for name in schemas.BRONZE_TABLES + schemas.SILVER_TABLES + schemas.GOLD_TABLES:
         path = lake.location(name)
-        try:
-            spark.read.parquet(path).schema
-        except AnalysisException:
-            continue
-        if name in schemas.BRONZE_TABLES:
-            if spark.catalog.tableExists(f"{lake.database}.{name}"):
+        if spark.catalog.tableExists(f"{lake.database}.{name}"):
+            if name in schemas.BRONZE_TABLES:
                 # Already registered: keep its definition, only discover run dates
                 # written since (for example by another session).
                 spark.catalog.recoverPartitions(f"{lake.database}.{name}")
-                continue
+            continue
+        try:
             fields = spark.read.parquet(path).schema.fields
+        except AnalysisException:
+            continue
+        if name in schemas.BRONZE_TABLES:
             data_ddl = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name != schemas.RUN_DATE
             )

@@ -126,3 +126,22 @@ def test_reading_all_dates_of_appended_loads_multiplies_joins(spark, data_dir, s
     assert silver.build(one_date)["silver_user_profiles"].count() == users
     orders = layers.silver_orders.count()
     assert silver.build(one_date)["silver_orders"].count() == orders
+
+
+def test_another_session_registers_tables_with_the_written_bucket_count(spark, data_dir, scratch_dir):
+    root = f"{scratch_dir}/lake"
+    writer = stages.Lake(root, database=f"w_{abs(hash(root)) % 10**8}", n_buckets=3)
+    stages.landing_to_gold(spark, stages.read_landing(spark, f"{data_dir}/sf0.001"), writer, 20260101)
+    reader = stages.Lake(root, database=f"r_{abs(hash(root)) % 10**8}")
+    assert reader.buckets(spark) == 3
+    stages.register_tables(spark, reader)
+    items = catalog.read_run_date_table(spark, reader.database, "bronze_cart_items", 20260101)
+    header = catalog.read_run_date_table(spark, reader.database, "bronze_cart_header", 20260101)
+    want = silver.orders(
+        catalog.read_run_date_table(spark, writer.database, "bronze_cart_header", 20260101),
+        catalog.read_run_date_table(spark, writer.database, "bronze_cart_items", 20260101),
+        catalog.read_run_date_table(spark, writer.database, "bronze_products", 20260101),
+    )
+    got = silver.orders(header, items, catalog.read_run_date_table(
+        spark, reader.database, "bronze_products", 20260101))
+    assert_same(got, spark_rows(want))
