@@ -118,7 +118,7 @@ def write_run_date(
     if bucket_by:
         df = df.repartition(int(n_buckets), *bucket_by)
     registered = table_location(spark, database, table)
-    if registered.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+    if not same_location(registered, path):
         raise ValueError(
             f"{database}.{table} is registered at {registered}, not at {path}; "
             "use another database for this lake"
@@ -137,6 +137,30 @@ def write_run_date(
     return observed_rows(seen)
 
 
+_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
+
+
+def _bare_path(location: str) -> str:
+    return _SCHEME.sub("", location).rstrip("/") or "/"
+
+
+def same_location(a: str, b: str) -> bool:
+    """Whether two locations name the same folder.
+
+    The catalog stores qualified paths (``hdfs://namenode:8020/lake/x``, ``file:/lake/x``)
+    for what callers may write as ``/lake/x``: when either side has no scheme only the
+    paths are compared, otherwise scheme and authority must agree too.
+    """
+    def norm(x: str) -> str:
+        return x.replace("file:///", "file:/").rstrip("/")
+
+    if _SCHEME.match(a) and _SCHEME.match(b):
+        if norm(a).startswith("file:") and norm(b).startswith("file:"):
+            return _bare_path(a) == _bare_path(b)
+        return norm(a) == norm(b)
+    return _bare_path(a) == _bare_path(b)
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     """The storage location of a registered table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(database, table)}").collect()

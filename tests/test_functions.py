@@ -69,3 +69,14 @@ def test_work_folder_is_the_configured_checkpoint_folder(spark):
     assert work_dir(spark) == configured.rstrip("/")
     assert lake_root(spark, "/a") == lake_root(spark, "/a") != lake_root(spark, "/b")
     assert lake_root(spark, "/a").startswith(configured.rstrip("/"))
+
+
+def test_locations_compare_with_and_without_scheme():
+    from shoplake.sources.catalog import same_location
+
+    assert same_location("hdfs://namenode:8020/lake/x", "/lake/x")
+    assert same_location("file:/tmp/a/", "/tmp/a")
+    assert same_location("file:///tmp/a", "file:/tmp/a")
+    assert same_location("s3a://b1/lake/x", "s3a://b1/lake/x/")
+    assert not same_location("s3a://b1/lake/x", "s3a://b2/lake/x")
+    assert not same_location("/tmp/a", "/tmp/b")
