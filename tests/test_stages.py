@@ -145,3 +145,16 @@ def test_another_session_registers_tables_with_the_written_bucket_count(spark, d
     got = silver.orders(header, items, catalog.read_run_date_table(
         spark, reader.database, "bronze_products", 20260101))
     assert_same(got, spark_rows(want))
+
+
+def test_left_option_keeps_unmatched_lines_and_unreviewed_products(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    lake = _lake(scratch_dir, "left")
+    stages.landing_to_bronze(spark, stages.read_landing(spark, root), lake, 20260101)
+    counts = {r["table_name"]: r["row_count"]
+              for r in stages.bronze_to_silver(spark, lake, 20260101, how="left").collect()}
+    layers = Layers(spark, root, how="left")
+    for name in ("silver_products", "silver_orders"):
+        assert_same(spark.read.parquet(lake.silver(name)), spark_rows(layers.table(name)))
+        assert counts[name] == layers.table(name).count()
+    assert counts["silver_orders"] >= Layers(spark, root).silver_orders.count()
