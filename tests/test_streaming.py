@@ -80,3 +80,28 @@ def test_api_stream_equals_batch_landing(spark, root):
     out = jobs.streaming_api_ingest(spark, root).select("entity", "id", "fetched_at")
     want = jobs.api_to_landing(spark, root).select("entity", "id", "fetched_at")
     assert_same(out, spark_rows(want))
+
+
+def test_streams_resume_from_checkpoint_when_more_files_arrive(spark, root, scratch_dir):
+    docs = read_docs(spark, root, "carts").withColumn(
+        "_part", F.pmod(F.xxhash64("id", "landed_at"), F.lit(4))
+    )
+    folder = f"{scratch_dir}/carts.parquet"
+
+    def land(parts):
+        for p in parts:
+            docs.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+
+    def stream():
+        return feeds.read_stream(spark, folder, schemas.doc_ddl("carts"), max_files_per_trigger=1)
+
+    land([3, 1])
+    first = feeds.revenue_by_category(spark, stream(), feeds.current_catalogue(
+        read_docs(spark, root, "products")), scratch_dir, 8)
+    assert first.count() > 0
+    land([0, 2])
+    catalogue = feeds.current_catalogue(read_docs(spark, root, "products"))
+    out = feeds.revenue_by_category(spark, stream(), catalogue, scratch_dir, 8)
+    assert_same(out, spark_rows(jobs.revenue_by_category(spark, root)))
+    lines = feeds.cart_lines(spark, stream(), scratch_dir, 8)
+    assert_same(lines, spark_rows(jobs.bronze_cart_items(spark, root)))
