@@ -158,3 +158,16 @@ def test_left_option_keeps_unmatched_lines_and_unreviewed_products(spark, data_d
         assert_same(spark.read.parquet(lake.silver(name)), spark_rows(layers.table(name)))
         assert counts[name] == layers.table(name).count()
     assert counts["silver_orders"] >= Layers(spark, root).silver_orders.count()
+
+
+def test_incremental_load_stopped_half_way_recovers_on_rerun(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    docs = stages.read_landing(spark, root)
+    lake = incremental.IncrementalLake(f"{scratch_dir}/incr", f"half_{abs(hash(scratch_dir)) % 10**8}", 4)
+    # A stop after the carts were merged but before bronze and the watermark were written.
+    upsert(spark, docs["carts"], lake.current("carts"), ["id"], [F.col("landed_at").desc()], 4)
+    assert incremental.read_watermark(spark, lake) is None
+    incremental.load(spark, docs, lake)
+    layers = Layers(spark, root)
+    for name in ("bronze_cart_header", "bronze_cart_items", "bronze_reviews", "bronze_users"):
+        assert_same(incremental.read_bronze(spark, lake, name), spark_rows(layers.bronze[name]))
