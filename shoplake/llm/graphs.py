@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     before = None
-    while (state := _state(links)) != before:
+    while (state := _state(links)) != before and state[0]:
         before = state
         links = checkpointed(_to_least(_to_least(links, larger=True), larger=False))
     return nodes.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select(
