@@ -37,6 +37,7 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    bounds: np.ndarray  # where each text begins in the bytes, and their end
 
     def row_starts(self) -> np.ndarray:
         """Index of each text's first word, and the total as a last entry."""
@@ -96,7 +97,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         bounds = bounds - bounds[0]
         if not len(data):
             none = np.zeros(0, np.int64)
-            yield Words(first, last - first, data, none, none, none, none.astype(np.uint64))
+            yield Words(first, last - first, data, none, none, none, none.astype(np.uint64), bounds)
             continue
         inside = ~SPACE[data]
         begins, ends = inside.copy(), inside.copy()
@@ -110,7 +111,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
         hashes = mix((sums[end] - sums[start]) * down[start])
-        yield Words(first, last - first, data, np.searchsorted(bounds, start, "right") - 1, start, end, hashes)
+        yield Words(first, last - first, data, np.searchsorted(bounds, start, "right") - 1, start, end, hashes, bounds)
 
 
 def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
