@@ -13,7 +13,7 @@ share does not pile up in one bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bitmaps import bitmap, may_match
 from shoplake.llm.graphs import checkpointed
-from shoplake.llm.words import Words, shingles, split_words
+from shoplake.llm.words import Words, mix, shingles, split_words
 
 WINDOW = 20
 BUCKET_BYTES = 24_000_000  # text behind one bucket of the exchange
@@ -74,42 +74,51 @@ def _packed_rows(
     bounds = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
     for b in np.flatnonzero(np.diff(bounds)):
         chosen = sent[order[bounds[b] : bounds[b + 1]]]
-        rows.append(_pack(int(b), False, docs[chosen], places[chosen], codes[chosen]))
+        rows.append(_pack(int(b), False, docs[chosen], places[chosen], codes[chosen] if len(codes) else codes))
     return pa.RecordBatch.from_pylist(rows, PACKED_SCHEMA)
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """``doc_id`` and its packed places, a row per run of equal ``docs``."""
-    new = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-    offsets = np.append(new, len(docs)).astype(np.int32) * 4
-    data = np.ascontiguousarray(places, np.uint32)
-    packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.RecordBatch.from_arrays([pa.array(docs[new], pa.int64()), packed], ["doc_id", "places"])
+def _unpacked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of every entry of packed rows."""
+    docs = [np.repeat(_from_planes(r["docs"], np.int64), _from_planes(r["counts"], np.uint32)) for r in rows]
+    return np.concatenate(docs), np.concatenate([_from_planes(r["places"], np.uint32) for r in rows])
 
 
 def _flagged_places(
-    packed: DataFrame, flag: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    packed: DataFrame, n_buckets: int, flag: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Per document, the settled places and those that ``flag(codes, docs, places)`` picks in each bucket."""
+    """``doc_id`` and, packed, the settled places and those that ``flag(codes, docs, places)`` picks in each bucket."""
 
     def decide(table: pa.Table) -> pa.Table:
-        out = []
+        found = []
         for settled in (True, False):
-            part = table.filter(pc.equal(table["settled"], settled)).to_pylist()
-            if part:
-                docs = np.concatenate(
-                    [np.repeat(_from_planes(r["docs"], np.int64), _from_planes(r["counts"], np.uint32)) for r in part]
-                )
-                places = np.concatenate([_from_planes(r["places"], np.uint32) for r in part])
+            rows = table.filter(pc.equal(table["settled"], settled)).to_pylist()
+            if rows:
+                docs, places = _unpacked(rows)
                 if not settled:
-                    kind = np.uint32 if len(part[0]["hashes"]) == len(part[0]["places"]) else np.uint64
-                    chosen = flag(np.concatenate([_from_planes(r["hashes"], kind) for r in part]), docs, places)
+                    kind = np.uint32 if len(rows[0]["hashes"]) == len(rows[0]["places"]) else np.uint64
+                    chosen = flag(np.concatenate([_from_planes(r["hashes"], kind) for r in rows]), docs, places)
                     docs, places = docs[chosen], places[chosen]
-                out.append(_by_document(docs, places))
-        return pa.Table.from_batches(out)
-
-    found = packed.groupBy("bucket").applyInArrow(decide, "doc_id bigint, places binary")
-    return checkpointed(found.groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+                found.append((docs, places))
+        docs, places = (np.concatenate(part) for part in zip(*found))
+        # Back to the documents, many of them in one row.
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        none = np.zeros(len(docs), bool)
+        batch = _packed_rows(n_buckets, docs, places, mix(docs.view(np.uint64)), places[:0], none, ~none)
+        return pa.Table.from_batches([batch])
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, places = _unpacked(table.select(["docs", "counts", "places"]).to_pylist())
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        offsets = pa.py_buffer((np.append(first, len(docs)) * 4).astype(np.int32))
+        per_doc = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(places)])
+        return pa.table({"doc_id": docs[first], "places": per_doc})
+
+    chosen = packed.groupBy("bucket").applyInArrow(decide, PACKED)
+    return checkpointed(chosen.groupBy("bucket").applyInArrow(gather, "doc_id bigint, places binary"))
 
 
 def _same_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +163,7 @@ def anchor_hits(docs: DataFrame, window: int, n_buckets: int) -> DataFrame:
         hit = (size > 1) & np.logical_or.reduceat((codes[order] & np.uint32(1)) == 1, first)
         return np.sort(order[np.repeat(hit, size)])
 
-    return _flagged_places(docs.select("doc_id", "text").mapInArrow(probe, PACKED), indexed)
+    return _flagged_places(docs.select("doc_id", "text").mapInArrow(probe, PACKED), n_buckets, indexed)
 
 
 def _later(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +185,8 @@ def repeated_windows(hit_docs: DataFrame, window: int, n_buckets: int) -> DataFr
                 starts = words.row_starts()
                 near = np.zeros(len(words.hash) + 1, np.int64)
                 for row in range(words.n_rows):
-                    for found in batch["places"][words.first_row + row].as_py():
-                        near[starts[row] + np.frombuffer(found, np.uint32) + 1] = 1
+                    hits = np.frombuffer(batch["places"][words.first_row + row].as_buffer(), np.uint32)
+                    near[starts[row] + hits + 1] = 1
                 near = np.cumsum(near)
                 close = near[at + window - window // 2 + 1] > near[at]
                 if not close.any():
@@ -186,10 +195,11 @@ def repeated_windows(hit_docs: DataFrame, window: int, n_buckets: int) -> DataFr
                 settled, sent = np.zeros((2, len(hashes)), bool)
                 later, first = _later(hashes, ids, places)
                 settled[later], sent[first] = True, True
-                yield _packed_rows(n_buckets, ids, places, hashes, hashes, settled, sent)
+                # 48 bits beside the bucket's share: more buckets, more bits.
+                yield _packed_rows(n_buckets, ids, places, hashes, hashes >> np.uint64(16), settled, sent)
 
     packed = hit_docs.select("doc_id", "text", "places").mapInArrow(compare, PACKED)
-    return _flagged_places(packed, lambda *windows: _later(*windows)[0])
+    return _flagged_places(packed, n_buckets, lambda *windows: _later(*windows)[0])
 
 
 def _without(words: Words, row: int, gone: np.ndarray) -> str:
@@ -202,7 +212,7 @@ def _without(words: Words, row: int, gone: np.ndarray) -> str:
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, text, n_removed``: texts without the words under the windows that start at ``places``."""
+    """Texts without the words under the windows that start at ``places``, and ``n_removed``; other columns as they are."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,19 +220,22 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                 texts, removed = [], []
                 for row, n_words in enumerate(np.diff(words.row_starts())):
                     edges = np.zeros(n_words + 1, np.int64)
-                    for found in batch["places"][words.first_row + row].as_py():
-                        places = np.frombuffer(found, np.uint32)  # each place of a document is flagged once
-                        edges[places] += 1
-                        edges[places + window] -= 1
+                    places = batch["places"][words.first_row + row]
+                    if places.is_valid:
+                        places = np.frombuffer(places.as_buffer(), np.uint32)
+                        np.add.at(edges, places, 1)
+                        np.add.at(edges, places + window, -1)
                     gone = np.cumsum(edges)[:-1] > 0
                     texts.append(_without(words, row, gone))
                     removed.append(int(gone.sum()))
-                ids = batch["doc_id"].slice(words.first_row, words.n_rows)
+                others = batch.slice(words.first_row, words.n_rows).drop_columns(["text", "places"])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"]
+                    [*others.columns, pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+                    [*others.schema.names, "text", "n_removed"],
                 )
 
-    return docs.select("doc_id", "text", "places").mapInArrow(cut, "doc_id bigint, text string, n_removed bigint")
+    kept = docs.drop("text", "places").schema.add("text", "string").add("n_removed", "bigint")
+    return docs.mapInArrow(cut, kept)
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -240,19 +253,19 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return repeated_windows(around, window, n_buckets)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, text, n_removed`` of every row, each repeated passage kept at its first place only.
 
-    Texts keep their white space elsewhere; a null text stays null. Other columns are ignored.
+    Texts keep their white space elsewhere; a null text stays null. Columns named in ``carried`` come
+    along in a struct of that name; others are ignored.
     """
     repeats = repeated_passages(docs, window)
+    rows = docs.select("doc_id", "text", *([F.struct(*carried).alias("carried")] if carried else []))
     # Only texts that may change are moved.
-    rows = docs.select("doc_id", "text").withColumn("touched", may_match(bitmap(repeats.select("doc_id")), F.col("doc_id")))
-    rows = rows.withColumn("touched", F.col("touched") & F.col("text").isNotNull())
-    untouched = rows.where("NOT touched").select("doc_id", "text", F.lit(0).cast("long").alias("n_removed"))
-    touched = rows.where("touched").join(repeats, "doc_id", "left")
-    touched = touched.withColumn("places", F.coalesce("places", F.array().cast("array<binary>")))
-    return untouched.unionByName(_cut(touched, window))
+    touched = may_match(bitmap(repeats.select("doc_id")), F.col("doc_id")) & F.col("text").isNotNull()
+    rows = rows.withColumn("touched", touched)
+    changed = _cut(rows.where("touched").drop("touched").join(repeats, "doc_id", "left"), window)
+    return rows.where("NOT touched").drop("touched").withColumn("n_removed", F.lit(0).cast("long")).unionByName(changed)
 
 
 def corpus_without_repeats(spark: SparkSession, root: str) -> DataFrame:
