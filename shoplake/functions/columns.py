@@ -55,11 +55,18 @@ def bracket_list(array_col: str | Column) -> Column:
 def iso_timestamp(c: str | Column, strict: bool = False) -> Column:
     """ISO-8601 text to a timestamp; unparseable text gives null, or fails when ``strict``.
 
-    Text with a ``Z`` or an offset is an exact instant. Text without a zone is read in the
-    session time zone, so run in a UTC session.
+    Text with a ``Z`` or an offset is an exact instant; text without a zone is UTC, whatever
+    the session's zone. A time of day without a date is not a timestamp.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("timestamp") if strict else c.try_cast("timestamp")
+    c = F.trim(F.col(c) if isinstance(c, str) else c)
+    # A zone can only follow a time of day, which the text must have after its date.
+    zoned = c.rlike(r"[T ][0-9:.]+\s*(Z|[A-Za-z+-].*)$")
+    full = F.when(zoned, c).when(c.rlike(r"[T ][0-9]"), F.concat(c, F.lit("Z"))).otherwise(F.concat(c, F.lit("T00:00:00Z")))
+    dated = F.when(c.rlike(r"^[+-]?[0-9]{4,6}(-|$)"), full)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("not an ISO-8601 timestamp: "), c)).cast("string")
+        return F.when(c.isNotNull(), F.coalesce(dated, failure)).cast("timestamp")
+    return dated.try_cast("timestamp")
 
 
 def unpadded_date(c: str | Column, strict: bool = False) -> Column:

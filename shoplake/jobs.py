@@ -514,8 +514,11 @@ def api_to_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_files_to_records(spark: SparkSession, root: str) -> DataFrame:
-    """Valid landed files with the id read from the record."""
+    """Valid landed files with the id read from the record; the others go to quarantine."""
     landed = read_table(spark, root, "landed_files", schemas.LANDED_FILES_DDL)
+    files.quarantined_files(landed).write.mode("overwrite").parquet(
+        f"{_lake(spark, root).root}/quarantine/landed_files"
+    )
     return files.records_from_files(landed)
 
 

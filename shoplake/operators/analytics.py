@@ -25,12 +25,20 @@ def _money(prefix: str = "") -> list:
 
 
 def sales_by_product(facts: DataFrame) -> DataFrame:
-    """Per product id and title: distinct carts, lines, units, gross and net."""
-    return facts.groupBy("product_id", "title").agg(
-        F.countDistinct("cart_id").alias("carts"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        *_money(),
+    """Per product id and title: distinct carts, lines, units, gross and net.
+
+    Lines are summed per cart first, so a product that sits on very many lines is spread
+    over many tasks until only partial sums are left.
+    """
+    per_cart = facts.groupBy("product_id", "title", "cart_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), *_money()
+    )
+    return per_cart.groupBy("product_id", "title").agg(
+        F.count("cart_id").alias("carts"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("net_cents").alias("net_cents"),
     ).select(
         "product_id", "title", "carts", "lines", "units",
         from_cents("gross_cents").alias("gross"), from_cents("net_cents").alias("net"),
@@ -55,15 +63,16 @@ def top_customers(facts: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the highest net spend; ties go to the lower ``user_id``.
 
     The ranking runs as a distributed top-k (each task keeps its best ``k``), so only
-    ``k`` rows reach the name lookup, which is then broadcast: its size is bounded by k.
+    ``k`` ids reach the user table: they pick its rows there (a broadcast of ``k`` ids), and
+    no other user is moved.
     """
     per_user = facts.groupBy("user_id").agg(
         F.sum(cents("discounted_total")).alias("net_cents"),
         F.countDistinct("cart_id").alias("carts"),
     )
     top = per_user.orderBy(F.col("net_cents").desc_nulls_last(), F.col("user_id").asc()).limit(k)
-    names = users.select("user_id", "full_name")
-    ranked = F.broadcast(top).join(names, "user_id", "left")
+    names = users.select("user_id", "full_name").join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
+    ranked = top.join(F.broadcast(names), "user_id", "left")
     w = Window.orderBy(F.col("net_cents").desc_nulls_last(), F.col("user_id").asc())
     return ranked.select(
         F.row_number().over(w).alias("rank"),
@@ -188,12 +197,16 @@ def customer_summary(facts: DataFrame, order_dates: DataFrame) -> DataFrame:
 def category_brand_rollup(facts: DataFrame) -> DataFrame:
     """Lines and net per (category, brand), per category and in total.
 
-    ``grouping_id`` tells a subtotal's null brand apart from a real null brand.
+    ``grouping_id`` tells a subtotal's null brand apart from a real null brand. Subtotals are
+    made from the sums per category and brand, not from the lines.
     """
-    agg = facts.rollup("category", "brand").agg(
+    detail = facts.groupBy("category", "brand").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(cents("discounted_total")).alias("net_cents")
+    )
+    agg = detail.rollup("category", "brand").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(cents("discounted_total")).alias("net_cents"),
+        F.sum("lines").alias("lines"),
+        F.sum("net_cents").alias("net_cents"),
     )
     level = (
         F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "category").otherwise("total")

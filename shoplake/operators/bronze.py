@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
@@ -124,14 +124,14 @@ def products(docs: DataFrame, strict: bool = False, keep: Sequence[str] = ()) ->
     ])
 
 
-def reviews(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per review element; reviewer name and email kept as given."""
+def reviews(docs: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """One row per review element, name and email as given; ``strict`` fails on an unparseable date."""
     exploded = docs.select("id", *keep, F.explode("reviews").alias("_r"))
     return conform(exploded, [
         ("product_id", "id", "int"),
         ("product_rating", "_r.rating", "int"),
         ("comment", "_r.comment", None),
-        ("review_date", iso_timestamp(field("_r.date")), None),
+        ("review_date", iso_timestamp(field("_r.date"), strict), None),
         ("reviewer_name", "_r.reviewerName", None),
         ("reviewer_email", "_r.reviewerEmail", None),
         *_kept(keep),
@@ -214,9 +214,29 @@ TABLE_ENTITY = {
 }
 
 
+def _with_checked_ids(current: DataFrame) -> DataFrame:
+    """Fails on rows whose own, buyer's or lines' product ids do not fit 32 bits."""
+
+    def wide(c: Column) -> Column:
+        return F.coalesce(~c.between(-(2**31), 2**31 - 1), F.lit(False))
+
+    bad = wide(F.col("id"))
+    if "userId" in current.columns:
+        bad = bad | wide(F.col("userId"))
+        bad = bad | F.coalesce(F.exists("products.id", wide), F.lit(False))
+    failure = F.raise_error(F.concat(F.lit("id beyond 32 bits in record "), F.col("id").cast("string")))
+    return current.withColumn("id", F.when(bad, failure.cast("bigint")).otherwise(F.col("id")))
+
+
 def build_table(name: str, current: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
-    """One bronze table from the current records of its entity."""
+    """One bronze table from the current records of its entity.
+
+    With ``strict`` a value that does not fit its column fails the query: dates, and ids that
+    need more than 32 bits.
+    """
     strict = options.get("strict", False)
+    if strict:
+        current = _with_checked_ids(current)
     if name == "bronze_cart_header":
         return cart_header(current, keep)
     if name == "bronze_cart_items":
@@ -224,7 +244,7 @@ def build_table(name: str, current: DataFrame, keep: Sequence[str] = (), **optio
     if name == "bronze_products":
         return products(current, strict=strict, keep=keep)
     if name == "bronze_reviews":
-        return reviews(current, keep)
+        return reviews(current, keep, strict)
     if name == "bronze_users":
         return users(
             current,

@@ -242,17 +242,17 @@ def orphan_references(carts: DataFrame, products: DataFrame, users: DataFrame) -
     carts count for their buyer's carts but add no lines.
     """
     lines = carts.select(
-        F.col("id").alias("cart_id"), "userId", F.explode_outer("products.id").alias("pid")
+        F.col("id").alias("cart_id"), "userId", F.posexplode_outer("products.id").alias("line", "pid")
     )
     keys = lines.select(
-        "cart_id", "pid",
+        "cart_id", "line",
         F.explode(F.array(
             F.struct(F.lit("product").alias("kind"), F.col("pid").alias("key")),
             F.struct(F.lit("user").alias("kind"), F.col("userId").alias("key")),
         )).alias("_k"),
-    ).select("cart_id", "pid", "_k.kind", "_k.key").where(F.col("key").isNotNull())
+    ).select("cart_id", "line", "_k.kind", "_k.key").where(F.col("key").isNotNull())
     counted = keys.groupBy("kind", "key").agg(
-        F.count("pid").alias("lines"), F.countDistinct("cart_id").alias("carts")
+        F.count("line").alias("lines"), F.countDistinct("cart_id").alias("carts")
     )
     known = products.select(F.lit("product").alias("kind"), F.col("id").alias("key")).unionByName(
         users.select(F.lit("user").alias("kind"), F.col("id").alias("key"))

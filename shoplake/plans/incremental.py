@@ -4,9 +4,9 @@ State lives beside the tables under ``<lake>/incremental``:
 
     current/<entity>   keyed store of the current record per id, partitioned by bucket
     bronze/<table>     the seven bronze tables, partitioned by the bucket of their id
-    _watermark         the latest ``landed_at`` already merged, written last
+    _watermark         per entity the latest ``landed_at`` already merged, written last
 
-A run reads rows newer than the watermark (and not newer than ``upto``), upserts them
+A run reads the rows of each entity newer than its watermark (and not newer than ``upto``), upserts them
 into the current-record stores, and rebuilds only the touched buckets of the bronze
 tables from those stores. A re-landed id therefore replaces every bronze row of its
 earlier version (lines, reviews, company and location), and repeats change nothing.
@@ -50,18 +50,20 @@ class IncrementalLake:
         return f"{self.root}/_watermark"
 
 
-def read_watermark(spark: SparkSession, lake: IncrementalLake) -> dt.datetime | None:
-    """The latest ``landed_at`` merged so far, or None before the first run."""
+def read_watermarks(spark: SparkSession, lake: IncrementalLake) -> dict[str, dt.datetime]:
+    """The latest ``landed_at`` merged so far per entity; entities never loaded are missing."""
     try:
-        return spark.read.parquet(lake.watermark_path).first()["landed_at"]
+        return {r["entity"]: r["landed_at"] for r in spark.read.parquet(lake.watermark_path).collect()}
     except AnalysisException:
-        return None
+        return {}
 
 
-def _write_watermark(spark: SparkSession, lake: IncrementalLake, value: dt.datetime) -> None:
-    spark.createDataFrame([(value,)], "landed_at timestamp").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(lake.watermark_path)
+def _write_watermarks(
+    spark: SparkSession, lake: IncrementalLake, marks: Mapping[str, dt.datetime]
+) -> None:
+    spark.createDataFrame(list(marks.items()), "entity string, landed_at timestamp").coalesce(
+        1
+    ).write.mode("overwrite").parquet(lake.watermark_path)
 
 
 def _clear_buckets(spark, lake: IncrementalLake, table: str, df: DataFrame, buckets) -> None:
@@ -106,14 +108,15 @@ def load(
 
     ``upto`` must not pass the time up to which landing is complete, or documents that
     land later with an earlier ``landed_at`` would be skipped; without it the run takes
-    everything landed so far. The watermark never moves backwards. Returns
+    everything landed so far. Each entity has its own watermark, as one feed may lag behind
+    the others; it never moves backwards. Returns
     ``(table_name, row_count)`` of the seven bronze tables after the run.
     """
-    since = read_watermark(spark, lake)
-    newest = since
+    marks = read_watermarks(spark, lake)
     touched: dict[str, list[int]] = {}
     for entity in ENTITIES:
         batch = docs[entity]
+        since = marks.get(entity)
         if since is not None:
             batch = batch.where(F.col("landed_at") > F.lit(since))
         if upto is not None:
@@ -123,16 +126,13 @@ def load(
             lake.n_buckets,
         )
         if touched[entity]:
-            latest = batch.agg(F.max("landed_at")).first()[0]
-            newest = latest if newest is None or latest > newest else newest
+            latest = upto or batch.agg(F.max("landed_at")).first()[0]
+            marks[entity] = max(latest, since or latest)
     for table, entity in bronze.TABLE_ENTITY.items():
         if touched[entity]:
             _rebuild(spark, lake, table, touched[entity], bronze_options)
-    mark = upto if upto is not None else newest
-    if since is not None and mark is not None and mark < since:
-        mark = since
-    if mark is not None:
-        _write_watermark(spark, lake, mark)
+    if marks:
+        _write_watermarks(spark, lake, marks)
     return table_counts(spark, lake)
 
 

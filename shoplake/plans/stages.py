@@ -6,7 +6,7 @@ Paths are derived from one lake root:
     <lake>/bronze/<table>             partitioned by run_date
     <lake>/silver/<table>             replaced on every run
     <lake>/gold/<table>               replaced on every run
-    <lake>/_stages/...                commit markers of finished stages
+    <lake>/_stages                    the latest run's input and its finished stages
     <lake>/_reports/landing_rows      raw landed rows per entity and run date
     <lake>/_meta/buckets              bucket count the tables were written with
 
@@ -31,15 +31,15 @@ from shoplake.sources.tables import read_docs
 
 ENTITIES = ("carts", "products", "users")
 STAGES = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
+PROGRESS_DDL = "run string, finished int"
 
-# Cart headers and lines are bucketed alike on their join keys, and so are products and
-# reviews, so bronze to silver joins them (and aggregates reviews per product) bucket by
-# bucket without shuffling either table.
+# Cart headers and lines are bucketed alike on their join keys, so bronze to silver joins
+# them bucket by bucket without shuffling either table. Products are not bucketed: one
+# product sits on very many lines, and Spark can split such a key only where both sides of
+# a join are shuffled.
 BUCKETED_BRONZE = {
     "bronze_cart_header": ("cart_id", "user_id"),
     "bronze_cart_items": ("cart_id", "user_id"),
-    "bronze_products": ("product_id",),
-    "bronze_reviews": ("product_id",),
 }
 
 
@@ -94,8 +94,10 @@ class Lake:
         """Raw landed rows per entity, as counted at the start of each bronze run."""
         return f"{self.root}/_reports/landing_rows"
 
-    def marker(self, stage: str, run_date: int) -> str:
-        return f"{self.root}/_stages/run_date={run_date}/stage={stage}"
+    @property
+    def progress(self) -> str:
+        """The latest run: a fingerprint of its input and options, and the stages it finished."""
+        return f"{self.root}/_stages"
 
     def location(self, table: str) -> str:
         if table in schemas.BRONZE_TABLES:
@@ -207,17 +209,30 @@ def silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return _counts(spark, rows)
 
 
-def _stage_done(spark: SparkSession, lake: Lake, stage: str, run_date: int) -> bool:
+def run_fingerprint(docs: Mapping[str, DataFrame], run_date: int, options: Mapping) -> str:
+    """What a run depends on: its landed documents (count and hash of ids and arrivals), date and options."""
+    parts = [str(run_date), repr(sorted(options.items()))]
+    for entity in ENTITIES:
+        landed = docs[entity].agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("id", "landed_at").cast("decimal(38,0)"))
+        )
+        parts.append(f"{entity}: {tuple(landed.first())}")
+    return "; ".join(parts)
+
+
+def _finished_stages(spark: SparkSession, lake: Lake, run: str) -> int:
+    """How many leading stages the latest run finished, if it was this one and stopped half-way."""
     try:
-        return spark.read.json(lake.marker(stage, run_date)).count() > 0
+        latest = spark.read.schema(PROGRESS_DDL).json(lake.progress).first()
     except AnalysisException:
-        return False
+        return 0
+    unfinished = latest is not None and latest["run"] == run and latest["finished"] < len(STAGES)
+    return latest["finished"] if unfinished else 0
 
 
-def _mark_done(spark: SparkSession, lake: Lake, stage: str, run_date: int) -> None:
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    spark.createDataFrame([(stage, run_date, stamp)], "stage string, run_date int, at string") \
-        .coalesce(1).write.mode("overwrite").json(lake.marker(stage, run_date))
+def _record_progress(spark: SparkSession, lake: Lake, run: str, finished: int) -> None:
+    spark.createDataFrame([(run, finished)], PROGRESS_DDL).coalesce(1).write.mode("overwrite") \
+        .json(lake.progress)
 
 
 def landing_to_gold(
@@ -232,19 +247,19 @@ def landing_to_gold(
 ) -> DataFrame:
     """Run the three stages in order for one run date.
 
-    Each stage starts only after the previous one committed its marker. With ``resume``
-    a restarted run skips the leading stages already committed for this run date; once a
-    stage runs, every later stage runs too. ``stop_after`` ends the run after the named
+    Each stage starts only after the previous one is recorded as finished. With ``resume``
+    a run that stopped half-way goes on after its last finished stage, but only if the latest
+    run had the same landed documents, run date and options; any other run starts over, and
+    so does one after a finished run. ``stop_after`` ends the run after the named
     stage, as an interrupted run would. Returns ``(layer, table_name, row_count)`` for
     every table written for this run date, and registers all of them by name.
     """
     run_date = run_date or today_utc()
-    running = not resume
+    run = run_fingerprint(docs, run_date, {"how": how, **bronze_options})
+    done = _finished_stages(spark, lake, run) if resume else 0
+    _record_progress(spark, lake, run, done)
     written: dict[str, int] = {}
-    for stage in STAGES:
-        if not running and _stage_done(spark, lake, stage, run_date):
-            continue
-        running = True
+    for place, stage in enumerate(STAGES[done:], done + 1):
         if stage == "landing_to_bronze":
             counts = landing_to_bronze(spark, docs, lake, run_date, **bronze_options)
         elif stage == "bronze_to_silver":
@@ -253,7 +268,7 @@ def landing_to_gold(
             counts = silver_to_gold(spark, lake)
         # The counts were taken while writing and sit on the driver already.
         written.update({r["table_name"]: r["row_count"] for r in counts.collect()})
-        _mark_done(spark, lake, stage, run_date)
+        _record_progress(spark, lake, run, place)
         if stage == stop_after:
             break
     return layer_counts(spark, lake, run_date, known=written)

@@ -38,8 +38,9 @@ def build_session(master: str | None = None, app: str = "shoplake", **conf: str)
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a local run)
-    is a fresh temporary folder created and set as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. When that is unset, a local session gets a
+    fresh temporary folder, set as the checkpoint folder; on a cluster, whose machines do not
+    share such a folder, this is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="shoplake-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

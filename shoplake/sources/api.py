@@ -1,9 +1,9 @@
 """Shop API responses: split envelopes into records, quarantine what cannot be used.
 
 A usable response has status 200 and a body that is a JSON object holding an array
-under the key named like its entity (``{"carts": [...], "total": .., ...}``). Parsing is
-done by Spark's JSON reader inside ``from_json``; an array element read as a string
-comes back as that element's JSON text, so every record keeps all of its fields.
+under the key named like its entity (``{"carts": [...], "total": .., ...}``). Bodies are
+parsed as variants, which accept one JSON value and nothing after it; each element is
+written back as JSON text, so every record keeps all of its fields.
 """
 
 from __future__ import annotations
@@ -12,22 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTITY_KEYS = ("carts", "products", "users")
-_CORRUPT = "_corrupt_record"
 
-# The envelope as far as it is read: one array of raw element texts per entity key.
-ENVELOPE_DDL = ", ".join(f"{k} array<string>" for k in ENTITY_KEYS) + f", {_CORRUPT} string"
 
-
-def _envelope(body: Column) -> Column:
-    return F.from_json(
-        body, ENVELOPE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space around it."""
+    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n]")))
+    return F.coalesce((wrapped == 1) & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
-def _entity_array(env: Column) -> Column:
+def _entity_array(body: Column) -> Column:
+    """Elements of the array under the entity's key as JSON text, null without such an array."""
     out = F.lit(None).cast("array<string>")
-    for key in reversed(ENTITY_KEYS):
-        out = F.when(F.col("entity") == key, env[key]).otherwise(out)
+    parsed = F.try_parse_json(body)
+    for key in ENTITY_KEYS:
+        elements = F.try_variant_get(parsed, f"$.{key}", "array<variant>")
+        texts = F.transform(elements, lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+        out = F.when(F.col("entity") == key, texts).otherwise(out)
     return out
 
 
@@ -37,18 +37,14 @@ def classify(pages: DataFrame) -> DataFrame:
     Reasons, first match wins: 'status' (not 200), 'unparseable' (body not valid JSON),
     'no_array' (valid JSON, but no array under the entity's key).
     """
-    env = _envelope(F.col("body"))
-    valid_json = F.get_json_object(F.col("body"), "$").isNotNull()
-    with_env = pages.withColumn("_env", env)
-    arr = _entity_array(F.col("_env"))
+    valid_json = is_one_json_value(F.col("body"))
+    arr = _entity_array(F.col("body"))
     reason = (
         F.when(F.col("status") != 200, "status")
         .when(~valid_json, "unparseable")
         .when(arr.isNull(), "no_array")
     )
-    return with_env.select(
-        *pages.columns, arr.alias("records"), reason.alias("reason")
-    )
+    return pages.select(*pages.columns, arr.alias("records"), reason.alias("reason"))
 
 
 def ingest_envelopes(pages: DataFrame, strict: bool = False) -> DataFrame:

@@ -32,10 +32,7 @@ def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 def observed_rows(seen: Observation) -> int:
     """Rows counted by ``observed``. When the optimizer proves the input empty it drops
     the scan and its metrics with it, so no metrics means no rows."""
-    try:
-        return int(seen.get["rows"])
-    except Exception:
-        return 0
+    return int(seen.get.get("rows", 0))
 
 
 def _ident(name: str) -> str:

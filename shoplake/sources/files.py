@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.sources.api import is_one_json_value
 
 _CORRUPT = "_corrupt_record"
 
@@ -31,12 +32,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     read as null in the typed record; they do not make the file invalid.
     """
     content = F.col("content")
-    raw = F.get_json_object(content, "$")
-    is_object = F.trim(content).startswith("{")
+    blank = F.lit(" \t\r\n")
+    is_object = F.btrim(content, blank).startswith("{")
     id_only = F.from_json(content, "id bigint")["id"]
     reason = (
-        F.when(F.trim(content) == "", "empty")
-        .when(raw.isNull(), "unparseable")
+        F.when(F.btrim(content, blank) == "", "empty")
+        .when(~is_one_json_value(content), "unparseable")
         .when(~is_object, "not_object")
         .when(id_only.isNull(), "bad_id")
     )

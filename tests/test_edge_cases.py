@@ -241,3 +241,52 @@ def test_leak_check_finds_a_planted_clear_text_identifier(spark):
     assert [(r["table_name"], r["column_name"], r["leaked_values"]) for r in rows] == [
         ("bronze_users", "first_name", 1)
     ]
+
+
+def test_json_text_must_be_one_value(spark):
+    bodies = ['{"carts": ["a", null, {"id": 1}]}', '{"carts": []} xx', '{"carts": []}{"carts": []}', '\n{"carts": [2]}\n']
+    pages = spark.createDataFrame(
+        [(i, "carts", "u", 200, T0, body) for i, body in enumerate(bodies)], schemas.API_PAGES_DDL
+    )
+    records = [(r.response_id, r.position, r.record) for r in api.ingest_envelopes(pages).collect()]
+    assert sorted(records) == [(0, 0, '"a"'), (0, 1, "null"), (0, 2, '{"id":1}'), (3, 0, "2")]
+    assert {(r.response_id, r.reason) for r in api.rejected_responses(pages).collect()} == {
+        (1, "unparseable"), (2, "unparseable")}
+    contents = {"a": '\n\t{"id": 1}\n', "b": '{"id": 2}{"id": 3}', "c": '{"id": 3} xx', "d": "[1]", "e": " \n"}
+    landed = spark.createDataFrame([(p, "carts", T0, c) for p, c in contents.items()], schemas.LANDED_FILES_DDL)
+    assert {(r.path, r.id, r.reason) for r in files.parse_files(landed).collect() if r.reason is None} == {("a", 1, None)}
+    reasons = {r.path: r.reason for r in files.quarantined_files(landed).collect()}
+    assert reasons == {"b": "unparseable", "c": "unparseable", "d": "not_object", "e": "empty"}
+
+
+def test_times_without_a_date_are_null_and_without_a_zone_utc(spark):
+    from shoplake.functions import iso_timestamp
+
+    texts = ["10:15:00", "2025-03-01T10:00:00", "2025-03-01", "2025-03-01T10:00:00.000Z", "2025-03-01T10:00:00+02:00", "x", None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        rows = table.select("i", F.unix_seconds(iso_timestamp("t")).alias("s")).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    ten = 1740823200
+    assert [r.s for r in rows] == [None, ten, ten - 36000, ten, ten - 7200, None, None]
+
+
+def test_strict_mode_fails_on_review_dates_and_wide_ids(spark):
+    bad_review = product(1, reviews=[(5, "c", "someday", "n", "e@x")])
+    with pytest.raises(Exception, match="someday"):
+        bronze.build_table(
+            "bronze_reviews", spark.createDataFrame([bad_review], schemas.doc_ddl("products")), strict=True
+        ).collect()
+    wide = carts_df(spark, [(1, [line(3_000_000_000)], 1.0, 1.0, 7, 1, 1, T0)])
+    with pytest.raises(Exception, match="32 bits"):
+        bronze.build_table("bronze_cart_items", wide, strict=True).collect()
+
+
+def test_orphan_users_count_lines_without_a_product_id(spark):
+    carts = carts_df(spark, [(1, [line(10), line(None)], 1.0, 1.0, 7, 2, 2, T0)])
+    none = spark.createDataFrame([], "id bigint")
+    rows = {(r.kind, r.missing_id, r.lines, r.carts) for r in quality.orphan_references(carts, none, none).collect()}
+    assert rows == {("product", 10, 1, 1), ("user", 7, 2, 1)}

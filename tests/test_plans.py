@@ -73,7 +73,8 @@ def test_bronze_to_silver_joins_headers_and_lines_without_shuffle(spark, data_di
                          bronze["bronze_products"]).count() > 0
 
 
-def test_bronze_to_silver_rates_products_without_shuffle(spark, data_dir, scratch_dir):
+def test_stage_join_can_split_a_hot_product(spark, data_dir, scratch_dir):
+    """Spark splits a skewed key only if both sides of the join are shuffled for it."""
     from shoplake.operators import silver
     from shoplake.plans import stages
 
@@ -81,16 +82,14 @@ def test_bronze_to_silver_rates_products_without_shuffle(spark, data_dir, scratc
     lake = stages.Lake(root, database=f"plan_{abs(hash(root)) % 10**8}", n_buckets=4)
     stages.landing_to_bronze(spark, stages.read_landing(spark, f"{data_dir}/sf0.001"), lake, 20260101)
     bronze = stages.read_bronze(spark, lake, 20260101)
-    rated = silver.rated_products(
-        bronze["bronze_products"], silver.review_metrics(bronze["bronze_reviews"])
-    )
+    orders = silver.orders(bronze["bronze_cart_header"], bronze["bronze_cart_items"], bronze["bronze_products"])
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(rated)
+        text = plan(orders)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "Exchange hashpartitioning" not in text
+    assert text.count("Exchange hashpartitioning(product_id") == 2
 
 
 def test_dedups_reduce_copies_of_a_key_before_the_shuffle(spark, data_dir):

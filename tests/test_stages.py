@@ -166,8 +166,37 @@ def test_incremental_load_stopped_half_way_recovers_on_rerun(spark, data_dir, sc
     lake = incremental.IncrementalLake(f"{scratch_dir}/incr", f"half_{abs(hash(scratch_dir)) % 10**8}", 4)
     # A stop after the carts were merged but before bronze and the watermark were written.
     upsert(spark, docs["carts"], lake.current("carts"), ["id"], [F.col("landed_at").desc()], 4)
-    assert incremental.read_watermark(spark, lake) is None
+    assert incremental.read_watermarks(spark, lake) == {}
     incremental.load(spark, docs, lake)
     layers = Layers(spark, root)
     for name in ("bronze_cart_header", "bronze_cart_items", "bronze_reviews", "bronze_users"):
         assert_same(incremental.read_bronze(spark, lake, name), spark_rows(layers.bronze[name]))
+
+
+def test_a_rerun_sees_new_documents_another_date_and_other_options(spark, data_dir, scratch_dir):
+    docs = stages.read_landing(spark, f"{data_dir}/odd")
+    early = {**docs, "carts": docs["carts"].where("pmod(id, 4) = 0")}
+    lake = _lake(scratch_dir, "rerun")
+
+    def run(landed, run_date, **options):
+        stages.landing_to_gold(spark, landed, lake, run_date=run_date, **options)
+        return spark.read.parquet(lake.gold("fact_orders")).count()
+
+    want = Layers(spark, f"{data_dir}/odd").fact_orders.count()
+    assert run(early, 20260101) < want
+    assert run(docs, 20260101) == want
+    assert run(early, 20260102) < want
+    assert run(docs, 20260101) == want
+    assert run(docs, 20260101, how="left") == Layers(spark, f"{data_dir}/odd", how="left").fact_orders.count()
+
+
+def test_a_lagging_feed_loses_nothing(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    docs = stages.read_landing(spark, root)
+    lake = incremental.IncrementalLake(f"{scratch_dir}/lag", f"lag_{abs(hash(scratch_dir)) % 10**8}", 4)
+    first = {**docs, "carts": docs["carts"].where(F.lit(False))}
+    incremental.load(spark, first, lake)  # users and products are there before any cart
+    incremental.load(spark, docs, lake)
+    layers = Layers(spark, root)
+    for name in ("bronze_cart_header", "bronze_users"):
+        assert_same(incremental.read_bronze(spark, lake, name), spark_rows(layers.bronze[name]))
