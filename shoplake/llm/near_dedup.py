@@ -8,8 +8,9 @@ least one, first by the sketches' estimate of the Jaccard similarity, corrected
 of the short registers, then on the full sets.
 
 Documents of buckets that are not connected by then (many texts sharing one long passage, say) get
-new buckets from keys of twelve registers, where only very similar texts meet, and all pairs there
-that could still join two groups are compared. Pairs within a group are never listed.
+new buckets from keys of twelve registers, where only very similar texts meet. Shingles that no other
+such document has bound the similarity from above: a document that they keep from every link leaves
+its bucket, and the document with the fewest of them leads it. Pairs within a group are never listed.
 """
 
 from __future__ import annotations
@@ -247,27 +248,53 @@ def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFra
     sets = checkpointed(full_sets(docs.join(met, "doc_id", "left_semi"), k))
 
     def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
-        pairs = members.join(leaders, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+        met_pairs = members.join(leaders, "bucket").where("a <> doc_id")
+        pairs = met_pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
         return checkpointed(confirmed_pairs(likely_pairs(pairs, classes, percent), sets, percent))
 
     links = compare(members, members.groupBy("bucket").agg(F.min("doc_id").alias("a")))
     members = _open_buckets(members, _components(links, alone))
-    if not members.isEmpty():
-        apart = classes.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        members = _open_buckets(bucket_keys(apart, LONG_KEYS), _components(links, alone))
+    if members.isEmpty():
+        return links
+    apart = checkpointed(_with_shared(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
+    long_keys = bucket_keys(classes.join(apart, "doc_id", "left_semi"), LONG_KEYS).join(apart, "doc_id")
+    members = _open_buckets(_linkable(long_keys, percent), _components(links, alone))
     n_leaders = 1
     while not members.isEmpty():
-        # The first documents of each bucket meet all later ones and leave it.
-        order = Window.partitionBy("bucket").orderBy("doc_id")
+        # The documents most like the rest of their bucket meet all others there and leave it.
+        order = Window.partitionBy("bucket").orderBy(F.col("n") - F.col("n_shared"), "doc_id")
         leaders = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_leaders)
         leaders = checkpointed(leaders.select("bucket", F.col("doc_id").alias("a")))
         links = links.union(compare(members, leaders))
         rest = members.join(leaders.withColumnRenamed("a", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        members = _open_buckets(rest, _components(links, alone))
-        n_leaders *= 4
+        members = _open_buckets(_linkable(rest, percent), _components(links, alone))
+        n_leaders *= 2
     return links
 
 
+def _with_shared(sets: DataFrame) -> DataFrame:
+    """``doc_id``, the size ``n`` of its set and how many of its shingles another of these sets has."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, packed in zip(batch["doc_id"].to_numpy(), batch["shingles"]):
+                shingles_of = np.frombuffer(packed.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(shingles_of), doc_id), "shingle": shingles_of})
+
+    rows = sets.select("doc_id", "shingles").mapInArrow(unpack, "doc_id bigint, shingle bigint")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    shared = rows.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+    sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n"))
+    return sizes.join(shared, "doc_id", "left").fillna(0, ["n_shared"])
+
+
+def _linkable(members: DataFrame, percent: int) -> DataFrame:
+    """Members whose shared shingles suffice for a link with the smallest set of their bucket, hence with any."""
+    least = members.groupBy("bucket").agg(F.min("n").alias("least"))
+    enough = (100 + percent) * F.col("n_shared") >= percent * (F.col("n") + F.col("least"))
+    return members.join(least, "bucket").where(enough).select(*members.columns)
+
+
 def _components(links: DataFrame, alone: DataFrame) -> DataFrame:
     """``(doc_id, component)`` of all documents as far as ``links`` connect them."""
     groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("found"))

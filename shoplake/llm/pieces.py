@@ -65,6 +65,8 @@ class Encoder(dict):
         self.model = model
         self.longest = max(map(len, model.scores))
         self.fits: dict[tuple[str, str], bool] = {}
+        # Characters that some piece holds side by side; elsewhere every path has a boundary.
+        self.joined = {piece[at : at + 2] for piece in model.scores for at in range(len(piece) - 1)}
         written = [b""] * model.size
         for piece, (_, i) in model.scores.items():
             written[i] = piece.replace(SPACE, " ").encode()
@@ -93,37 +95,48 @@ class Encoder(dict):
         if pair not in self.fits:
             if len(self.fits) > REMEMBERED_WORDS:
                 self.fits.clear()
-            self.fits[pair] = self.merged(left + right) == [left, right]
+            self.fits[pair] = self.merged(left + right) == [part for part in pair if part]
         return self.fits[pair]
 
     def path(self, word: str) -> list[str]:
-        """The one path of finite price, found position by position."""
-        scores, longest = self.model.scores, self.longest
-        last = [""]  # the arc by which each position is reached
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
+        """The one path of finite price: longer arcs are tried first, dead ends are not entered twice."""
+        scores, longest, size = self.model.scores, self.longest, len(word)
+        dead: set[tuple[int, str]] = set()
+        path, ends, tried = [""], [0], [min(size, longest)]
+        while ends[-1] < size:
+            start, left = ends[-1], path[-1]
+            for end in range(tried[-1], start, -1):
                 piece = word[start:end]
-                if (piece in scores or end - start == 1) and (not start or self.fit(last[start], piece)):
-                    last.append(piece)
+                if (
+                    (end - start == 1 or piece in scores)
+                    and self.fit(left, piece)
+                    and (end, piece) not in dead
+                ):
+                    tried[-1] = end - 1
+                    path.append(piece)
+                    ends.append(end)
+                    tried.append(min(size, end + longest))
                     break
             else:
-                raise AssertionError(f"no path reaches {end} in {word!r}")
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+                dead.add((start, left))
+                path.pop(), ends.pop(), tried.pop()
+        return path[1:]
 
     def __missing__(self, word: str) -> bytes:
-        scores, ids = self.model.scores, []
-        for piece in self.path(word):
-            if piece in scores:
-                ids.append(scores[piece][1])
-            else:
-                ids += [self.model.byte_ids[b] for b in piece.encode()]
+        cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self.joined]
+        if cuts:
+            packed = b"".join(self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
+        else:
+            scores, ids = self.model.scores, []
+            for piece in self.path(word):
+                if piece in scores:
+                    ids.append(scores[piece][1])
+                else:
+                    ids += [self.model.byte_ids[b] for b in piece.encode()]
+            packed = np.array(ids, np.int32).tobytes()
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        packed = self[word] = np.array(ids, np.int32).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -234,7 +234,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                     [*others.schema.names, "text", "n_removed"],
                 )
 
-    kept = docs.drop("text", "places").schema.add("text", "string").add("n_removed", "bigint")
+    kept = docs.drop("text", "places").schema.add("text", "string").add("n_removed", "long")
     return docs.mapInArrow(cut, kept)
 
 

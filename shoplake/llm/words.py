@@ -83,13 +83,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
+    """Hashes of the byte ranges; ``lower`` ignores the case of A to Z."""
+    up, down = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Iterator[Words]:
     """Words of all texts, a run of rows at a time. A null text has no words.
 
-    ``lower`` makes the hash ignore the case of A to Z.
+    ``lower`` makes the hash ignore the case of A to Z; ``breaks`` marks the bytes between words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    codes = _LOWER_CODES if lower else _BYTE_CODES
     for first, last in slices(texts):
         run = texts.slice(first, last - first)
         bounds = np.frombuffer(run.buffers()[1], np.int64)[run.offset : run.offset + len(run) + 1]
@@ -99,7 +106,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
             none = np.zeros(0, np.int64)
             yield Words(first, last - first, data, none, none, none, none.astype(np.uint64), bounds)
             continue
-        inside = ~SPACE[data]
+        inside = ~breaks[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -107,10 +114,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         begins[bounds[:-1][filled]] = inside[bounds[:-1][filled]]
         ends[bounds[1:][filled] - 1] = inside[bounds[1:][filled] - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        up, down = _power_tables(len(data))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
-        hashes = mix((sums[end] - sums[start]) * down[start])
+        hashes = span_hashes(data, start, end, lower)
         yield Words(first, last - first, data, np.searchsorted(bounds, start, "right") - 1, start, end, hashes, bounds)
 
 
