@@ -242,33 +242,39 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
 
 def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect every near-duplicate group."""
-    alone = classes.select("doc_id", F.col("doc_id").alias("component"))
-    members = _open_buckets(bucket_keys(classes, SHORT_KEYS))
+    alone = classes.select("doc_id", F.col("doc_id").alias("component"), F.lit(1).alias("size"))
+    members = _open_buckets(bucket_keys(classes, SHORT_KEYS).withColumn("component", F.col("doc_id")))
     met = members.select("doc_id").distinct()
     sets = checkpointed(full_sets(docs.join(met, "doc_id", "left_semi"), k))
 
     def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
-        met_pairs = members.join(leaders, "bucket").where("a <> doc_id")
-        pairs = met_pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        """Links between the leaders and those members of their buckets that no link connects to them yet."""
+        named = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+        apart = members.join(named, "bucket").where("component <> of_a")
+        pairs = apart.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
         return checkpointed(confirmed_pairs(likely_pairs(pairs, classes, percent), sets, percent))
 
-    links = compare(members, members.groupBy("bucket").agg(F.min("doc_id").alias("a")))
-    members = _open_buckets(members, _components(links, alone))
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"))
+    links = compare(members, first.withColumn("component", F.col("doc_id")))
+    components = _components(links, alone)
+    members = _open_buckets(members.drop("component").join(components, "doc_id"))
     if members.isEmpty():
         return links
     apart = checkpointed(_with_shared(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
-    long_keys = bucket_keys(classes.join(apart, "doc_id", "left_semi"), LONG_KEYS).join(apart, "doc_id")
-    members = _open_buckets(_linkable(long_keys, percent), _components(links, alone))
-    n_leaders = 1
+    members = bucket_keys(classes.join(apart, "doc_id", "left_semi"), LONG_KEYS).join(apart, "doc_id")
+    members = _open_buckets(_linkable(members, percent).join(components, "doc_id"))
+    # First the documents most like the rest of their bucket meet all others there and leave it,
+    # which connects most; then those of the smallest groups, until one group is left.
+    order, n_leaders = [F.col("n") - F.col("n_shared"), F.col("doc_id")], 1
     while not members.isEmpty():
-        # The documents most like the rest of their bucket meet all others there and leave it.
-        order = Window.partitionBy("bucket").orderBy(F.col("n") - F.col("n_shared"), "doc_id")
-        leaders = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_leaders)
-        leaders = checkpointed(leaders.select("bucket", F.col("doc_id").alias("a")))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
+        leaders = checkpointed(members.withColumn("place", place).where(F.col("place") <= n_leaders).drop("place"))
         links = links.union(compare(members, leaders))
-        rest = members.join(leaders.withColumnRenamed("a", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        members = _open_buckets(_linkable(rest, percent), _components(links, alone))
-        n_leaders *= 2
+        rest = members.join(leaders.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+        components = _components(links, alone)
+        rest = _linkable(rest.drop("component", "size"), percent).join(components, "doc_id")
+        members = _open_buckets(rest)
+        order, n_leaders = [F.col("size"), F.col("doc_id")], 4 * n_leaders
     return links
 
 
@@ -296,23 +302,21 @@ def _linkable(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(links: DataFrame, alone: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` of all documents as far as ``links`` connect them."""
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
-    return alone.join(groups, "doc_id", "left").select("doc_id", F.coalesce("found", "component").alias("component"))
-
-
-def _open_buckets(members: DataFrame, components: DataFrame | None = None) -> DataFrame:
-    """The members of buckets that hold documents of two components or more (at first: two documents)."""
-    if components is None:
-        placed = members.withColumn("component", F.col("doc_id"))
-    else:
-        placed = members.join(components, "doc_id")
-    several = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
+    """``doc_id, component, size`` of all documents as far as ``links`` connect them."""
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("found_size"))
+    groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("found"), "found_size")
+    return checkpointed(
+        alone.join(groups, "doc_id", "left").select(
+            "doc_id", F.coalesce("found", "component").alias("component"), F.coalesce("found_size", "size").alias("size")
+        )
     )
-    return checkpointed(members.join(several, "bucket", "left_semi"))
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold documents of two components or more."""
+    several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return checkpointed(members.join(several.where("low < high"), "bucket", "left_semi"))
 
 
 def corpus_groups(spark: SparkSession, root: str) -> DataFrame:
