@@ -8,18 +8,20 @@ tables put them under the session's checkpoint directory unless told otherwise.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.operators import analytics, history, quality
+from shoplake.operators import analytics, history, quality, silver
 from shoplake.plans import landing, models, stages
 from shoplake.plans.layers import Layers
 from shoplake.session import lake_root, short_hash
 from shoplake.sources import api, files
-from shoplake.sources.catalog import sql_on
+from shoplake.sources.catalog import append, sql_on
 from shoplake.sources.store import default_buckets
-from shoplake.sources.tables import landing_history, read_docs, read_table, table_path
+from shoplake.sources.tables import current_records, landing_history, read_docs, read_table, table_path
 from shoplake.streaming import feeds
 
 # Bronze, silver and gold tables
@@ -242,6 +244,12 @@ def verified_reviews(spark: SparkSession, root: str) -> DataFrame:
     return analytics.verified_reviews(lake.bronze["bronze_reviews"], lake.users, lake.fact_orders)
 
 
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales figures by month, country and category, with every subtotal."""
+    lake = Layers(spark, root)
+    return analytics.dashboard_cube(lake.fact_orders, lake.dim_users, lake.order_dates)
+
+
 # History of the feeds
 
 
@@ -330,6 +338,21 @@ def _write_results(spark: SparkSession, root: str, name: str, frames) -> None:
     out.write.mode("overwrite").parquet(f"{_lake(spark, root).root}/quality/{name}")
 
 
+def _carts_by_source(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    partner = read_table(spark, root, "partner_carts", schemas.doc_ddl("carts"))
+    return {"shop": current_records(read_docs(spark, root, "carts")), "partner": current_records(partner)}
+
+
+def cart_discount_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Shop and partner carts with lines whose discount percentage does not fit their totals."""
+    return quality.cart_discount_anomalies(_carts_by_source(spark, root))
+
+
+def stale_catalogue_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines that carry another title than the current catalogue, per product."""
+    return quality.stale_catalogue_titles(_carts_by_source(spark, root), Layers(spark, root).products)
+
+
 def landing_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows, current records and nested elements per landed entity."""
     lake = Layers(spark, root)
@@ -522,6 +545,46 @@ def landing_files_to_records(spark: SparkSession, root: str) -> DataFrame:
     return files.records_from_files(landed)
 
 
+def landed_files_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed JSON files of both layouts into the seven bronze tables; rows per table."""
+    landed = read_table(spark, root, "landed_files", schemas.LANDED_FILES_DDL)
+    lake = _side_lake(spark, root, "files")
+    files.quarantined_files(landed).write.mode("overwrite").parquet(f"{lake.root}/quarantine/landed_files")
+    latest = files.latest_files(landed)
+    docs = {entity: files.typed_records(latest, entity) for entity in stages.ENTITIES}
+    return stages.landing_to_bronze(spark, docs, lake).select("table_name", "row_count")
+
+
+def api_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Take the API responses through landed JSON, bronze and silver to the star schema; rows per table."""
+    lake = _side_lake(spark, root, "api")
+    landing.api_to_landing(spark, _api_pages(spark, root), lake.root)
+    docs = landing.read_landed(spark, lake.root)
+    layers = stages.landing_to_gold(spark, docs, lake, resume=False)
+    landed = landing.landed_counts(spark, lake.root)
+    return landed.select(
+        F.lit("landing").alias("layer"), F.col("entity").alias("table_name"), F.col("records").alias("row_count")
+    ).unionByName(layers)
+
+
+def append_silver_orders(
+    spark: SparkSession, root: str, cutoff: str = "2026-04-01T00:00:00Z"
+) -> DataFrame:
+    """Order lines of two loads of carts, landed up to ``cutoff`` and after it, appended to one table."""
+    landed = read_docs(spark, root, "carts")
+    catalogue = Layers(spark, root).bronze["bronze_products"]
+    early = F.col("landed_at") <= F.lit(cutoff).cast("timestamp")
+    path = f"{_lake(spark, root).root}/appended/{uuid4().hex}"
+    for load in (landed.where(early), landed.where(~early)):
+        append(silver.orders_from_carts(current_records(load), catalogue), path)
+    return spark.read.parquet(path)
+
+
+def _side_lake(spark: SparkSession, root: str, source: str) -> stages.Lake:
+    """A lake of its own for tables built from another source than the landed documents."""
+    return stages.Lake(f"{_lake(spark, root).root}_{source}", database=f"shoplake_{short_hash(root)}_{source}")
+
+
 # Streaming jobs: the landed table is replayed as a stream of its files
 
 

@@ -461,3 +461,27 @@ def verified_reviews(reviews: DataFrame, user_docs: DataFrame, facts: DataFrame)
         "product_id", "reviews", "verified",
         (F.col("verified") / F.col("reviews")).alias("verified_share"),
     )
+
+
+def dashboard_cube(facts: DataFrame, users: DataFrame, order_dates: DataFrame) -> DataFrame:
+    """Carts, customers, units, gross and net by month, country and category, with every subtotal.
+
+    Lines are summed per cart and category before the dates, countries and subtotals come in.
+    The flags ``all_*`` tell a subtotal apart from a group whose own value is null.
+    """
+    reduced = facts.groupBy("user_id", F.col("cart_id").cast("bigint").alias("cart_id"), "category").agg(
+        F.sum("quantity").alias("units"), *_money()
+    )
+    placed = (
+        reduced.join(order_dates.select("cart_id", utc_month("order_date").alias("month")), "cart_id", "left")
+        .join(users.select("user_id", "country"), "user_id", "left")
+    )
+    return placed.cube("month", "country", "category").agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in (
+            ("month", "all_months"), ("country", "all_countries"), ("category", "all_categories"))],
+        F.countDistinct("cart_id").alias("carts"),
+        F.countDistinct("user_id").alias("customers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        from_cents(F.coalesce(F.sum("gross_cents"), F.lit(0))).alias("gross"),
+        from_cents(F.coalesce(F.sum("net_cents"), F.lit(0))).alias("net"),
+    ).where(F.col("carts") > 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -355,3 +355,65 @@ def line_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.max("price").alias("max_line_price"),
         F.first("catalogue_price").alias("catalogue_price"),
     )
+
+
+def cart_discount_anomalies(carts_by_source: Mapping[str, DataFrame]) -> DataFrame:
+    """Carts with lines whose discount percentage does not explain their discounted total.
+
+    Amounts are whole cents, percentages whole hundredths. A line is anomalous if its total less
+    the percentage misses the discounted total by more than a cent; lines lacking one of the
+    three are not. Everything is computed inside the cart's own row, so nothing is shuffled.
+    """
+    frames = []
+    for source, carts in carts_by_source.items():
+        gap = F.transform(  # in ten-thousandths of a cent, exact
+            "products",
+            lambda line: F.abs(
+                cents(line["total"]) * (10_000 - cents(line["discountPercentage"]))
+                - cents(line["discountedTotal"]) * 10_000
+            ),
+        )
+        frames.append(carts.select(
+            F.lit(source).alias("source"), F.col("id").alias("cart_id"), F.col("userId").alias("user_id"),
+            F.size("products").cast("bigint").alias("lines"),
+            F.filter(gap, lambda g: g > 10_000).alias("_gaps"),
+        ).where(F.size("_gaps") > 0))
+    return _union(frames).select(
+        "source", "cart_id", "user_id", "lines",
+        F.size("_gaps").cast("bigint").alias("anomalous_lines"),
+        (F.array_max("_gaps") / 10_000).alias("largest_gap"),
+    )
+
+
+def stale_catalogue_titles(carts_by_source: Mapping[str, DataFrame], products: DataFrame) -> DataFrame:
+    """Per product, the cart lines whose title is not exactly the catalogue's.
+
+    Lines are counted per product and title, and carts per product and range of titles, before
+    they meet the catalogue, so a product on very many lines reaches the join as a few rows.
+    """
+    lines = _union([
+        carts.select(F.lit(source).alias("source"), F.col("id").alias("cart_id"), F.inline("products"))
+        .select("source", "cart_id", F.col("id").alias("product_id"), "title")
+        for source, carts in carts_by_source.items()
+    ]).where(F.col("product_id").isNotNull())
+    catalogue = products.select(F.col("id").alias("product_id"), F.col("title").alias("catalogue_title"))
+
+    def stale(title: str) -> Column:
+        return F.coalesce(F.col(title) != F.col("catalogue_title"), F.lit(False))
+
+    per_title = lines.groupBy("product_id", "title").agg(F.count(F.lit(1)).alias("n"))
+    titles = per_title.join(catalogue, "product_id").groupBy("product_id", "catalogue_title").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(stale("title"), F.col("n"))).alias("stale_lines"),
+        F.count_if(stale("title")).alias("stale_titles"),
+    ).where(F.col("stale_lines") > 0)
+    # A cart has a stale line exactly if its least or greatest title differs from the catalogue's.
+    per_cart = lines.groupBy("product_id", "source", "cart_id").agg(
+        F.min("title").alias("low"), F.max("title").alias("high")
+    )
+    per_range = per_cart.groupBy("product_id", "low", "high").agg(F.count(F.lit(1)).alias("n"))
+    carts = per_range.join(catalogue, "product_id").where(stale("low") | stale("high")) \
+        .groupBy("product_id").agg(F.sum("n").alias("carts"))
+    return titles.join(carts, "product_id").select(
+        "product_id", "catalogue_title", "lines", "stale_lines", "stale_titles", "carts"
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources import api
+from shoplake.sources.tables import read_json_records
 
 ENTITIES = ("carts", "products", "users")
 
@@ -41,6 +42,18 @@ def api_to_landing(
     return latest
 
 
+def read_landed(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
+    """The landed JSON records per entity, as input of the stage jobs.
+
+    There is one record per id already, so their arrival time decides nothing and stays empty.
+    """
+    return {
+        entity: read_json_records(spark, f"{lake_root}/landing_api/{entity}", entity, strict=False)
+        .withColumn("landed_at", F.lit(None).cast("timestamp"))
+        for entity in ENTITIES
+    }
+
+
 def landed_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """Records landed per entity in the API landing store."""
     frames = [

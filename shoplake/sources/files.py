@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.sources.api import is_one_json_value
+from shoplake.sources.tables import latest_per_key
 
 _CORRUPT = "_corrupt_record"
 
@@ -73,6 +74,16 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     )
 
 
+def latest_files(files: DataFrame) -> DataFrame:
+    """The valid file that holds the current record of each entity and id.
+
+    The latest ``modified_at`` wins, then the greatest path, then the greatest content.
+    """
+    valid = parse_files(files).where(F.col("reason").isNull())
+    order = [F.col(c).desc() for c in ("modified_at", "path", "content")]
+    return latest_per_key(valid, ["entity", "id"], order).select(*files.columns)
+
+
 def typed_records(files: DataFrame, entity: str) -> DataFrame:
     """The valid records of one entity, typed by its declared schema."""
     parsed = parse_files(files.where(F.col("entity") == entity)).withColumn(
