@@ -195,8 +195,8 @@ def repeated_windows(hit_docs: DataFrame, window: int, n_buckets: int) -> DataFr
                 settled, sent = np.zeros((2, len(hashes)), bool)
                 later, first = _later(hashes, ids, places)
                 settled[later], sent[first] = True, True
-                # 48 bits beside the bucket's share: more buckets, more bits.
-                yield _packed_rows(n_buckets, ids, places, hashes, hashes >> np.uint64(16), settled, sent)
+                # All 64 bits: nothing compares the words themselves later.
+                yield _packed_rows(n_buckets, ids, places, hashes, hashes, settled, sent)
 
     packed = hit_docs.select("doc_id", "text", "places").mapInArrow(compare, PACKED)
     return _flagged_places(packed, n_buckets, lambda *windows: _later(*windows)[0])

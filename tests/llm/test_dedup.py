@@ -102,6 +102,13 @@ def test_repeated_rows_are_one_document(docs_of, rng):
     assert [(r.text, r.n_removed) for r in rows] == [(text, 0)] * 3
 
 
+def test_windows_with_nearly_equal_hashes_are_kept(docs_of):
+    head = " ".join(f"w{i}" for i in range(18))
+    # Made-up endings for which the hashes of the 20 words differ in their last 16 bits only.
+    texts = {1: f"{head} n4644 n1959", 2: f"{head} n5019 n1488"}
+    assert {r.doc_id: r.text for r in without_repeats(docs_of(texts)).collect()} == texts
+
+
 def test_untouched_text_keeps_its_white_space(docs_of, rng):
     passage = sentence(rng, 25)
     texts = {1: passage, 2: f"  head\t{passage}\n\n tail  end "}
