@@ -8,7 +8,7 @@ least one, first by the sketches' estimate of the Jaccard similarity, corrected
 of the short registers, then on the full sets.
 
 Documents of buckets that are not connected by then (many texts sharing one long passage, say) get
-new buckets from keys of twelve registers, where only very similar texts meet. Shingles that no other
+new buckets from keys of eight registers, where few but very similar texts meet. Shingles that no other
 such document has bound the similarity from above: a document that they keep from every link leaves
 its bucket, and the document with the fewest of them leads it. Pairs within a group are never listed.
 """
@@ -33,10 +33,10 @@ _random = np.random.default_rng(20260102)
 # Where an empty register looks for a value: for each try, one register per register.
 BORROW = np.array([_random.permutation(REGISTERS) for _ in range(REGISTERS)]).T
 # Registers behind each bucket key. A pair at 80 % similarity misses all short keys with a chance of
-# 5 in 100 million, and all long keys with one in a million.
+# 5 in 100 million, and all long keys, which share registers, with one in a million.
 SHORT_KEYS = np.arange(REGISTERS).reshape(-1, 4)
-LONG_KEYS = np.array([_random.choice(REGISTERS, 12, replace=False) for _ in range(200)])
-KEY_WEIGHTS = _random.integers(1, 2**63, 12, dtype=np.uint64) | np.uint64(1)
+LONG_KEYS = np.array([_random.choice(REGISTERS, 8, replace=False) for _ in range(200)])
+KEY_WEIGHTS = _random.integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
 
 # Chance that the registers of two unrelated sets agree: equal leading-zero counts, equal mantissa.
 CHANCE = 1 / 3 / 2**MANTISSA_BITS
@@ -216,8 +216,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     of their sets of ``k``-word shingles is at least ``percent`` / 100; a group is everything reachable
     by links and named by its least ``doc_id``, the one to keep. Texts without words are linked with
     nothing. Equal sets are one node of the graph from the start. Null ids keep their row and form no
-    group; other columns are ignored. A pair exactly at the threshold shares no band with a chance of
-    about 5 in 100 million; more similar pairs less.
+    group; other columns are ignored. A pair at 80 % similarity shares no band with a chance of about 5
+    in 100 million, and no key of a crowded bucket with one in a million; more similar pairs less.
     """
     sketched = checkpointed(sketch(docs, k))
     filled = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.decontamination import contaminated, tile
 from shoplake.llm.graphs import connected_components
-from shoplake.llm.near_dedup import near_duplicate_groups
+from shoplake.llm.near_dedup import LONG_KEYS, REGISTERS, SHORT_KEYS, near_duplicate_groups
 from shoplake.llm.substring_dedup import without_repeats
 from tests.llm.conftest import sentence
 
@@ -69,6 +69,15 @@ def test_near_duplicates_of_an_empty_table(docs_of):
     assert near_duplicate_groups(docs_of({})).collect() == []
 
 
+def test_bucket_keys_miss_no_pair_at_the_threshold():
+    agrees = np.random.default_rng(5).random((20_000, REGISTERS)) < 0.8  # one row per pair of documents
+    for keys in (SHORT_KEYS, LONG_KEYS):
+        met = np.zeros(len(agrees), bool)
+        for key in keys:
+            met |= agrees[:, key].all(1)
+        assert met.all()
+
+
 def without_later_windows(texts, k):
     seen, kept = set(), {}
     for i in sorted(texts):
