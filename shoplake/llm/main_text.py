@@ -3,9 +3,10 @@
 Text is summed per tag path (the chain of open elements from the root). A path whose nodes hold
 much text and much punctuation is prose; menus and link lists have neither. The ratios of each
 path are smoothed over its neighbours in page order, fused into one score and compared with the
-page's mean; the innermost section that holds nearly all of the score above it is the article, and
-every text block inside that section is kept, short ones too. Elements that name themselves
-furniture (navigation, adverts, forms, comments...) never take part.
+page's mean. The way down from the root through sections that hold most of the score leads to the
+article. If it meets an <article> or <main>, that is the article; else the innermost section is, with
+all sections beside the way that hold prose too. Every text block inside is kept, short ones too.
+Elements that name themselves furniture (navigation, adverts, forms, comments...) never take part.
 """
 
 from __future__ import annotations
@@ -55,9 +56,13 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
+HEADING = re.compile("h[1-6]")
 
 SECTION_SHARE = 0.7
 
+Path = tuple[str, ...]
+Block = tuple[Path, str]
+
 
 def _is_furniture(tag: str, attributes: str, inside: tuple[str, ...]) -> bool:
     if tag in FURNITURE or (tag == "header" and "article" not in inside and "main" not in inside):
@@ -69,13 +74,13 @@ def _is_furniture(tag: str, attributes: str, inside: tuple[str, ...]) -> bool:
     )
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+def text_blocks(page: str) -> list[Block]:
     """``(path, text)`` of every text block in page order, without furniture and markup.
 
     A path names each open element with its number among its siblings, so that two sections of one
     kind stay apart; inline elements are part of the block around them.
     """
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[Block] = []
     open_tags: list[str] = []
     path: list[str] = []
     born = 0
@@ -146,8 +151,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
-    """Fused, smoothed text and punctuation ratio of every tag path, as a share of the page's."""
+def path_scores(blocks: list[Block]) -> tuple[dict[Path, float], set[Path]]:
+    """Fused, smoothed text and punctuation ratio of every tag path, as a share of the page's, and which are prose.
+
+    Smoothing lifts menus beside an article too, so prose also has a punctuation mark a node.
+    """
     length: dict[tuple[str, ...], int] = defaultdict(int)
     stops: dict[tuple[str, ...], int] = defaultdict(int)
     nodes: dict[tuple[str, ...], int] = defaultdict(int)
@@ -163,7 +171,27 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
     smooth = np.convolve(np.pad(text_ratio * np.sqrt(stop_ratio), 1, "edge"), kernel, "valid")
     fused = smooth * np.array([length[p] for p in paths])
     fused[smooth < smooth.mean() / 2] = 0
-    return dict(zip(paths, fused / (fused.sum() or 1)))
+    prose = {p for p, score in zip(paths, fused) if score > 0 and stops[p] >= nodes[p]}
+    return dict(zip(paths, fused / (fused.sum() or 1))), prose
+
+
+def _beside(blocks: list[Block], section: Path, prose: set[Path]) -> list[str]:
+    """Texts of ``section``, of what holds prose beside the way down to it, and headings of either."""
+
+    def branch(path: Path) -> Path:
+        """The section in which ``path`` leaves the way, or ``path`` itself if it does so outside of any."""
+        depth = next((i for i, (a, b) in enumerate(zip(path, section)) if a != b), min(len(path), len(section)))
+        return path[: depth + 1] if depth < len(path) and "#" in path[depth] else path
+
+    held = {branch(path) for path in prose}
+    kept: list[str] = []
+    below: Path | None = None  # path of the block after this one, if that is kept
+    for path, text in reversed(blocks):
+        heads = below is not None and path[-1:] and HEADING.fullmatch(path[-1]) and below[: len(path) - 1] == path[:-1]
+        below = path if path[: len(section)] == section or branch(path) in held or heads else None
+        if below is not None:
+            kept.append(text)
+    return kept[::-1]
 
 
 def main_text(page: str | None) -> str:
@@ -171,10 +199,11 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    section: tuple[str, ...] = ()
+    scores, prose = path_scores(blocks)
+    section: Path = ()
+    main: Path | None = None
     while True:
-        inner: dict[tuple[str, ...], float] = defaultdict(float)
+        inner: dict[Path, float] = defaultdict(float)
         for path, score in scores.items():
             deeper = path[: len(section) + 1]
             if len(deeper) > len(section) and path[: len(section)] == section and "#" in deeper[-1]:
@@ -184,8 +213,13 @@ def main_text(page: str | None) -> str:
             break
         section = best
         if section[-1].startswith("article#"):
+            main = section
             break
-    return "\n".join(text for path, text in blocks if path[: len(section)] == section)
+        if section[-1].startswith("main#"):
+            main = section
+    if main is None:
+        return "\n".join(_beside(blocks, section, prose))
+    return "\n".join(text for path, text in blocks if path[: len(main)] == main)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -125,6 +125,24 @@ def test_main_text_leaves_furniture_out():
     ]
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    def part(name, n):
+        return [f"{name} {i} goes on for a while, with a comma, and ends here." for i in range(n)]
+
+    def section(tag, texts):
+        return f"<{tag}>" + "".join(f"<p>{text}</p>" for text in texts) + f"</{tag}>"
+
+    long, short = part("Opening", 10), part("Closing", 3)
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    for tag in ("section", "div"):
+        both = f"{section(tag, long)}<h2>More</h2>{section(tag, short)}"
+        for page in (f"<main>{both}</main>", f"<div>{both}</div>", both):
+            assert main_text(f"<html><body>{menu}{page}{menu}</body></html>").split("\n") == [*long, "More", *short]
+    # An article stands for itself, also inside the main element.
+    page = f"<main>{section('article', long)}{section('section', short)}</main>"
+    assert main_text(page).split("\n") == long
+
+
 def test_main_text_of_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<p>cut <b", 4: "plain < text", 5: "<script>x", 6: "<p>" + "long, " * 50_000}
     table = spark.createDataFrame([(i, None, h, 0) for i, h in pages.items()], "page_id int, url string, html string, text int")
