@@ -6,9 +6,9 @@ is the turn's span. If an output does not start with the one before it, the temp
 history, and that turn is marked. The text inside a span is found the same way, by rendering the
 turn with two different one-letter texts: the outputs part exactly where the text begins.
 
-Rendering every prefix of a long conversation would take quadratic time. After ``SEGMENT`` turns the
-rendering starts afresh with the last turn as context; that turn is rendered both ways, and a template
-whose output depends on more than the turn before is marked as one that rewrites history.
+Rendering every prefix of a long conversation takes quadratic time. A template declared to write
+``each_turn_alone`` is spared that: after ``SEGMENT`` turns its rendering starts afresh with the last
+turn as context. That turn is rendered both ways, and marked if the two differ after all.
 """
 
 from __future__ import annotations
@@ -40,6 +40,13 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", lambda found: {"h": "#", "l": "<", "c": ":"}.get(found[1], found[1]), text)
 
 
+def each_turn_alone(template: Template) -> Template:
+    """Declares that what ``template`` writes for a turn depends on no other turn."""
+    template.each_turn_alone = True
+    return template
+
+
+@each_turn_alone
 def turn_template(messages: list[Message]) -> str:
     """``### role: text </turn>`` and a newline for each turn; control strings in texts are escaped."""
     return "".join(
@@ -64,10 +71,14 @@ def _common_prefix(a: str, b: str) -> int:
 
 
 class Renderer:
-    """Renders one conversation turn by turn and keeps no more than a segment of it."""
+    """Renders one conversation turn by turn, each after all turns before it.
+
+    Of a conversation whose template writes each turn alone, no more than a segment is kept.
+    """
 
     def __init__(self, template: Template):
         self.template = template
+        self.alone = getattr(template, "each_turn_alone", False)
         self.context: list[Message] = []
         self.output = template([])
         self.last_piece = ""
@@ -75,7 +86,7 @@ class Renderer:
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """The turn's piece of the output, where its text lies in the piece, and whether earlier output changed."""
         rewritten = False
-        if len(self.context) == SEGMENT:
+        if self.alone and len(self.context) == SEGMENT:
             *before, last = self.context[-2:]
             short = self.template(before), self.template([*before, last])
             rewritten = short[1][_common_prefix(*short) :] != self.last_piece
@@ -98,8 +109,9 @@ def format_turns(turns: DataFrame, template: Template = turn_template) -> DataFr
     (from 0), join to its formatted text; ``text_start`` and ``text_end`` bound the turn's own text in
     its piece. Turns go by ``turn`` (null first); rows with equal ``turn`` by role and text; repeated
     rows are repeated turns. A null role or text is empty; a null ``conv_id`` is a conversation of its
-    own; other columns are ignored. The rows of a conversation stream through one task in order, a
-    segment at a time, so a very long conversation takes time there but no memory.
+    own; other columns are ignored. The rows of a conversation stream through one task in order. With a
+    template that writes ``each_turn_alone``, a very long conversation takes time there but no memory;
+    any other template is given the whole conversation so far at every turn.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplake.llm.chat_format import SEGMENT, Renderer, format_turns, read_back, turn_template, unescape
+from shoplake.llm.chat_format import SEGMENT, Renderer, each_turn_alone, format_turns, read_back, turn_template, unescape
 from shoplake.llm.pieces import Encoder, default_model, encode_texts, load_model
 from shoplake.llm.shards import shard_by_bytes
 from tests.llm.conftest import sentence
@@ -64,13 +64,30 @@ def test_templates_that_rewrite_history_are_marked():
 
     renderer = Renderer(last_only)
     assert [renderer.add("user", text)[3] for text in ("one", "two", "three")] == [False, True, True]
-    renderer = Renderer(numbered)
+    renderer = Renderer(each_turn_alone(numbered))  # which is not true
     assert any(renderer.add("user", "same")[3] for _ in range(SEGMENT + 1))
     renderer = Renderer(turn_template)
     piece, start, end, _ = renderer.add("user", "x ### y")
     assert unescape(piece[start:end]) == "x ### y"
 
 
+def test_long_conversations_are_rendered_with_their_whole_history():
+    talk = [("user", f"text {i}") for i in range(2 * SEGMENT + 5)]
+
+    def numbered(messages):
+        return "".join(f"{m}:{text};" for m, (_, text) in enumerate(messages))
+
+    def trimmed(messages):  # forgets what is too long ago
+        return numbered(messages[-SEGMENT - 8 :])
+
+    renderer = Renderer(numbered)
+    rows = [renderer.add(*turn) for turn in talk]
+    assert "".join(piece for piece, *_ in rows) == numbered(talk) and not any(row[3] for row in rows)
+    assert all(piece[start:end] == text for (piece, start, end, _), (_, text) in zip(rows, talk))
+    renderer = Renderer(trimmed)
+    assert [renderer.add(*turn)[3] for turn in talk] == [i >= SEGMENT + 8 for i in range(len(talk))]
+
+
 def test_ids_equal_the_library_and_decode(docs_of, rng):
     from sentencepiece import SentencePieceProcessor
 
