@@ -47,14 +47,34 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("//"), host_of(url), path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def without_dots(path: Column) -> Column:
+    """``path``, which starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.substr(path, F.lit(2)), "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda folders, step: F.when(step == "..", F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0))))
+        .when(step == ".", folders)
+        .otherwise(F.concat(folders, F.array(step))),
+    )
+    # A path that ends in such a step names a folder.
+    closing = F.when(path.rlike(r"/\.\.?\z") & (F.size(taken) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat(F.lit("/"), F.array_join(taken, "/"), closing)).otherwise(path)
+
+
 def absolute(href: Column, base: Column) -> Column:
-    """``href`` as found in the page at ``base``; paths relative to the page count from the site's root."""
+    """``href`` as found in the page at ``base``; relative paths count from the page's own folder."""
     root = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.regexp_extract(path_of(base), r"(?s)^(/.*)?/", 1), F.lit("/"))
+    path = F.regexp_extract(href, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(href, r"(?s)^[^?#]*(.*)", 1)
     return (
         F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), href)
         .when(href.startswith("//"), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), href))
-        .when(href.startswith("/"), F.concat(root, href))
-        .otherwise(F.concat(root, F.lit("/"), href))
+        .when(href.startswith("/"), F.concat(root, without_dots(path), rest))
+        .when(href.startswith("#"), F.concat(F.regexp_extract(base, "(?s)^([^#]*)", 1), href))
+        .when(href.startswith("?"), F.concat(root, path_of(base), href))
+        .otherwise(F.concat(root, without_dots(F.concat(folder, path)), rest))
     )
 
 

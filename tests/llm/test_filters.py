@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from shoplake.llm.main_text import extract_main_text, main_text
 from shoplake.llm.quality_rules import Risk, choose_cutoffs, judge_quality, log_binomial_tail, with_measures
 from shoplake.llm.toxicity import fit_chain, score_texts
-from shoplake.llm.url_filters import judge_pages, judge_urls
+from shoplake.llm.url_filters import absolute, judge_pages, judge_urls
 from tests.llm.conftest import sentence
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -107,6 +108,15 @@ def test_links_are_read_from_pages(spark):
     ]
 
 
+def test_relative_targets_count_from_the_page(spark):
+    bases = ["http://h.example/a/x.html", "http://h.example/a/b/?q=/c/d#e/f", "https://h.example", "http://h.example/a/../b/c"]
+    hrefs = """b.html ./b.html ../b.html ../../../b . ./ .. ../ ../.. b/./c/../d/ b/.. /c/./d/../e /c?x=../y b?x=a/../b
+        b#a/../b ?page=2 #part .hidden ..b b.. //other.example/a http://other.example/a/b""".split()
+    pairs = spark.createDataFrame([(base, href) for base in bases for href in hrefs], "base string, href string")
+    rows = pairs.select("base", "href", absolute(F.col("href"), F.col("base")).alias("target")).collect()
+    assert {(r.base, r.href): r.target for r in rows} == {(b, h): urljoin(b, h) for b in bases for h in hrefs}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>if (a<b) "</p>"</script></head><body class="has-sidebar">
 <header><h1>Site name</h1></header><nav><ul><li><a href=/>Home, start.</a></ul></nav>
 <div id="main"><div class="post"><h1>A headline</h1><p>First, a long  paragraph &amp; more of it, with <b>bold</b> words.
