@@ -125,7 +125,7 @@ def land_current_records(
         overwrite_store(
             counted, lake.current(entity), ["id"], [F.col("landed_at").desc()], lake.buckets(spark)
         )
-        raw_rows[entity] = catalog.observed_rows(seen)
+        raw_rows[entity] = catalog.observed_rows(seen, lambda entity=entity: docs[entity])
     return raw_rows
 
 

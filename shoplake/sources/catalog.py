@@ -8,7 +8,7 @@ session catalog so that users can query them with SQL by name.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import itertools
 
@@ -29,10 +29,16 @@ def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
 
 
-def observed_rows(seen: Observation) -> int:
-    """Rows counted by ``observed``. When the optimizer proves the input empty it drops
-    the scan and its metrics with it, so no metrics means no rows."""
-    return int(seen.get.get("rows", 0))
+def observed_rows(seen: Observation, written: Callable[[], DataFrame]) -> int:
+    """Rows counted by ``observed``, or those of ``written()`` if the counter never ran.
+
+    Where Spark finds an input empty it drops the counter together with the scan, and asking for its
+    metrics fails.
+    """
+    try:
+        return int(seen.get["rows"])
+    except (Py4JJavaError, KeyError):
+        return written().count()
 
 
 def _ident(name: str) -> str:
@@ -131,7 +137,7 @@ def write_run_date(
         )
     finally:
         spark.catalog.dropTempView(view)
-    return observed_rows(seen)
+    return observed_rows(seen, lambda: read_run_date_table(spark, database, table, run_date))
 
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
@@ -212,7 +218,7 @@ def overwrite(
     if database and table:
         register_external_table(spark, database, table, path)
         spark.catalog.refreshTable(f"{database}.{table}")
-    return observed_rows(seen)
+    return observed_rows(seen, lambda: spark.read.parquet(path))
 
 
 def materialize_model(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pyspark.sql.functions as F
+import pytest
 
 from shoplake import schemas
 from shoplake.operators import silver
+from shoplake.operators.bronze import TABLE_ENTITY
 from shoplake.plans import incremental, stages
 from shoplake.plans.layers import Layers
 from shoplake.sources import catalog
@@ -69,6 +71,17 @@ def test_empty_load_clears_its_run_date(spark, data_dir, scratch_dir):
     assert all(n == 0 for _, n, _ in out)
 
 
+@pytest.mark.parametrize("missing", stages.ENTITIES)
+def test_each_entity_can_be_empty(spark, data_dir, scratch_dir, missing):
+    docs = stages.read_landing(spark, f"{data_dir}/sf0.001")
+    docs[missing] = docs[missing].limit(0)
+    out = stages.landing_to_gold(spark, docs, _lake(scratch_dir), run_date=20260101)
+    rows = {t: n for _, t, n in spark_rows(out)}
+    assert set(rows) == set(schemas.BRONZE_TABLES + schemas.SILVER_TABLES + schemas.GOLD_TABLES)
+    from_missing = {t for t, entity in TABLE_ENTITY.items() if entity == missing}
+    assert {t for t in schemas.BRONZE_TABLES if rows[t] == 0} == from_missing
+
+
 def test_register_tables_is_idempotent(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
     lake = _lake(scratch_dir)
