@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.operators import analytics, history, quality, silver
+from shoplake.operators import activity, analytics, history, profile, quality, silver, versions
 from shoplake.plans import landing, models, stages
 from shoplake.plans.layers import Layers
 from shoplake.session import lake_root, short_hash
@@ -269,8 +269,37 @@ def price_change_history(spark: SparkSession, root: str) -> DataFrame:
     return history.price_change_history(read_docs(spark, root, "products"))
 
 
+def dim_products_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past title, category, brand and price of a product and when it held."""
+    return versions.product_history(read_docs(spark, root, "products"))
+
+
+def order_lines_as_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines next to the catalogue entry of their product at the moment of the order."""
+    lean = F.arrays_zip(F.col("products.id").alias("id"), F.col("products.price").alias("price"))
+    carts = current_records(read_docs(spark, root, "carts").select("id", "landed_at", lean.alias("products")))
+    return versions.lines_as_ordered(carts, Layers(spark, root).order_dates, read_docs(spark, root, "products"))
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active per day, week and month, for every day; who was active when is stored."""
+    lake = Layers(spark, root)
+    path = f"{_lake(spark, root).root}/activity/daily"
+    activity.daily_activity(lake.bronze["bronze_cart_header"], lake.order_dates).write.mode("overwrite").parquet(path)
+    return activity.rolling_customers(spark.read.parquet(path))
+
+
 # Data quality
 
+
+def gold_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and different values of every gold column; the mergeable profiles are stored."""
+    path = f"{_lake(spark, root).root}/quality/profiles/{uuid4().hex}"
+    for name, table in Layers(spark, root).gold.items():
+        profile.column_profiles(table, name).write.mode("append").parquet(path)
+    return profile.merged_profiles(spark.read.parquet(path))
+
+
 UNIQUE_KEYS = [
     ("bronze_cart_header", "cart_id"),
     ("bronze_products", "product_id"),
