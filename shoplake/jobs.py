@@ -8,6 +8,7 @@ tables put them under the session's checkpoint directory unless told otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.operators import activity, analytics, history, profile, quality, silver, versions
-from shoplake.plans import landing, models, stages
+from shoplake.plans import backfill, erasure, landing, models, stages
 from shoplake.plans.layers import Layers
 from shoplake.session import lake_root, short_hash
 from shoplake.sources import api, files
@@ -461,6 +462,11 @@ def landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     return stages.landing_to_bronze(spark, stages.read_landing(spark, root), _lake(spark, root))
 
 
+def backfill_bronze_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the bronze tables as they stood at the end of each month; rows per month and table."""
+    return backfill.backfill_bronze(spark, stages.read_landing(spark, root), _side_lake(spark, root, "history"))
+
+
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Load bronze for today's run date, then write the three silver tables."""
     lake = _lake(spark, root)
@@ -493,6 +499,16 @@ def register_tables(spark: SparkSession, root: str) -> DataFrame:
     return stages.register_tables(spark, lake)
 
 
+def erase_users(spark: SparkSession, root: str, user_ids: Collection[int] = (4000001, 4000005)) -> DataFrame:
+    """Erase customers from the landing tables and a freshly built lake; rows removed and remaining per table."""
+    lake = _side_lake(spark, root, f"erased_{uuid4().hex[:12]}")
+    stages.landing_to_gold(spark, stages.read_landing(spark, root), lake, resume=False)
+    landed = {t: read_docs(spark, root, e) for e, t in schemas.DOC_TABLES.items()}
+    landed["partner_carts"] = read_table(spark, root, "partner_carts", schemas.doc_ddl("carts"))
+    landed["site_reviews"] = read_table(spark, root, "site_reviews", schemas.SITE_REVIEWS_DDL)
+    return erasure.erase_users(spark, landed, lake, user_ids, f"{lake.root}/landing")
+
+
 # A sample of the SQL users run against the registered tables: net revenue and buyers
 # per category and brand, with the share of lines whose product has review metrics.
 SAMPLE_ADHOC_SQL = """

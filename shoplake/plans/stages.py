@@ -80,6 +80,10 @@ class Lake:
     def current(self, entity: str) -> str:
         return f"{self.root}/landing_current/{entity}"
 
+    def month_ends(self, entity: str) -> str:
+        """Landed versions with the month ends they were current at, as the last backfill saw them."""
+        return f"{self.root}/landing_month_ends/{entity}"
+
     def bronze(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
 

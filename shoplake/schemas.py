@@ -77,6 +77,9 @@ API_PAGES_DDL = (
     "fetched_at timestamp, body string"
 )
 LANDED_FILES_DDL = "path string, entity string, modified_at timestamp, content string"
+SITE_REVIEWS_DDL = (
+    "review_id bigint, product_id bigint, rating bigint, comment string, email string, reviewed_at timestamp"
+)
 ORDER_DATES_DDL = "cart_id bigint, order_date timestamp, recorded_at timestamp"
 
 

@@ -113,31 +113,83 @@ def write_run_date(
     Spark buckets by, so each task writes exactly one bucket file. Returns the rows
     written, counted while writing.
     """
-    data_ddl = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+    _register_bronze(spark, df, database, table, path, bucket_by, n_buckets)
+    if bucket_by:
+        df = df.repartition(int(n_buckets), *bucket_by)
+    counted, seen = observed(df)
+    _insert(spark, counted, database, table, f"{RUN_DATE} = {int(run_date)}", df.columns)
+    return observed_rows(seen, lambda: read_run_date_table(spark, database, table, run_date))
+
+
+def write_run_dates(
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    table: str,
+    path: str,
+    run_dates: Sequence[int],
+    bucket_by: Sequence[str] = (),
+    n_buckets: int | None = None,
+) -> dict[int, int]:
+    """Replace several run dates of a bronze table in one write, leaving all others.
+
+    ``df`` carries its ``run_date`` as a column and holds no other dates than ``run_dates``. It may read the
+    very partitions that it replaces. A date without rows ends up empty. Returns the rows written per date.
+    """
+    data = df.drop(RUN_DATE)
+    _register_bronze(spark, data, database, table, path, bucket_by, n_buckets)
+    if bucket_by:
+        df = df.repartition(int(n_buckets), *bucket_by)
+    seen = Observation(f"shoplake_rows_{next(_observation_ids)}")
+    counted = df.observe(seen, *[F.count_if(F.col(RUN_DATE) == d).alias(str(d)) for d in run_dates])
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        _insert(spark, counted, database, table, RUN_DATE, [*data.columns, RUN_DATE])
+    finally:
+        spark.conf.set(mode, before)
+    try:
+        rows = {d: int(seen.get[str(d)]) for d in run_dates}
+    except (Py4JJavaError, KeyError):  # see observed_rows
+        rows = dict.fromkeys(run_dates, 0) | {r[0]: r[1] for r in df.groupBy(RUN_DATE).count().collect()}
+    stored = stored_run_dates(spark, database, table)
+    for d in run_dates:
+        if not rows[d] and d in stored:  # a write leaves alone what it has no rows for
+            write_run_date(spark, data.limit(0), database, table, path, d, bucket_by, n_buckets)
+    return rows
+
+
+def stored_run_dates(spark: SparkSession, database: str, table: str) -> list[int]:
+    """The run dates that a registered bronze table holds, in order."""
+    partitions = spark.sql(f"SHOW PARTITIONS {_qualified(database, table)}").collect()
+    return sorted(int(r[0].removeprefix(f"{RUN_DATE}=")) for r in partitions)
+
+
+def _register_bronze(spark, data: DataFrame, database: str, table: str, path: str, bucket_by, n_buckets) -> None:
+    data_ddl = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in data.schema.fields)
     register_external_table(
         spark, database, table, path, f"{data_ddl}, {RUN_DATE} int", partition_keys=[RUN_DATE],
         bucket_by=bucket_by, n_buckets=n_buckets,
     )
-    if bucket_by:
-        df = df.repartition(int(n_buckets), *bucket_by)
     registered = table_location(spark, database, table)
     if not same_location(registered, path):
         raise ValueError(
             f"{database}.{table} is registered at {registered}, not at {path}; "
             "use another database for this lake"
         )
+
+
+def _insert(spark, rows: DataFrame, database: str, table: str, partition: str, columns: Sequence[str]) -> None:
     view = f"_shoplake_insert_{table}"
-    counted, seen = observed(df)
-    counted.createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(view)
     try:
-        columns = ", ".join(_ident(c) for c in df.columns)
         spark.sql(
-            f"INSERT OVERWRITE TABLE {_qualified(database, table)} "
-            f"PARTITION ({RUN_DATE} = {int(run_date)}) SELECT {columns} FROM {_ident(view)}"
+            f"INSERT OVERWRITE TABLE {_qualified(database, table)} PARTITION ({partition}) "
+            f"SELECT {', '.join(_ident(c) for c in columns)} FROM {_ident(view)}"
         )
     finally:
         spark.catalog.dropTempView(view)
-    return observed_rows(seen, lambda: read_run_date_table(spark, database, table, run_date))
 
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
