@@ -12,6 +12,7 @@ from shoplake.functions.columns import (
     full_name,
     iso_timestamp,
     rename,
+    same_email,
     unpadded_date,
     utc_day,
     utc_month,
@@ -29,6 +30,7 @@ __all__ = [
     "full_name",
     "iso_timestamp",
     "rename",
+    "same_email",
     "unpadded_date",
     "utc_day",
     "utc_month",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.operators import activity, analytics, history, profile, quality, silver, versions
+from shoplake.operators import activity, analytics, history, matching, profile, quality, silver, versions
 from shoplake.plans import backfill, erasure, landing, models, stages
 from shoplake.plans.layers import Layers
 from shoplake.session import lake_root, short_hash
@@ -245,6 +245,14 @@ def verified_reviews(spark: SparkSession, root: str) -> DataFrame:
     return analytics.verified_reviews(lake.bronze["bronze_reviews"], lake.users, lake.fact_orders)
 
 
+def guest_reviewer_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose name nearly equals the name in a guest reviewer's email."""
+    lake = Layers(spark, root)
+    site = read_table(spark, root, "site_reviews", schemas.SITE_REVIEWS_DDL).select("email")
+    nested = lake.bronze["bronze_reviews"].select(F.col("reviewer_email").alias("email"))
+    return matching.guest_matches(site.unionByName(nested), lake.raw("users"), lake.users)
+
+
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
     """Sales figures by month, country and category, with every subtotal."""
     lake = Layers(spark, root)
@@ -678,3 +686,14 @@ def streaming_api_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keyed landing store fed by the stream of API responses."""
     pages = feeds.read_stream(spark, table_path(root, "api_pages"), schemas.API_PAGES_DDL)
     return feeds.api_ingest(spark, pages, _stream_root(spark, root), _buckets(spark))
+
+
+def streaming_api_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Responses and failures of the shop API per hour and entity, from the stream of responses."""
+    pages = feeds.read_stream(spark, table_path(root, "api_pages"), schemas.API_PAGES_DDL)
+    return feeds.api_failures(spark, pages, _stream_root(spark, root))
+
+
+def streaming_quiet_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Carts left unchanged for a week, from the stream of landed carts."""
+    return feeds.quiet_carts(spark, _doc_stream(spark, root, "carts"), _stream_root(spark, root))

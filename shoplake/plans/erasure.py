@@ -14,18 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.functions import same_email
 from shoplake.plans import stages
 from shoplake.sources import catalog
 
 REPORT = "layer string, table_name string, removed bigint, remaining bigint"
 
 
-def same_email(email: str | Column) -> Column:
-    """An email in lower case without surrounding white space; null where nothing is left."""
-    email = F.col(email) if isinstance(email, str) else email
-    return F.nullif(F.regexp_replace(F.lower(email), r"(?U)^\s+|\s+$", ""), F.lit(""))
-
-
 class Erasure:
     """What identifies the erased customers in each table.
 

@@ -120,6 +120,17 @@ class StreamPaths:
     def __getattr__(self, part: str) -> str:
         return f"{self.base}/{part}"
 
+    def pinned(self, spark: SparkSession, n_buckets: int) -> int:
+        """The bucket count the stream's stores were first written with; ``n_buckets`` on the first run.
+
+        A row's bucket depends on it, so a session with other settings must go on with the same count.
+        """
+        stored = _read(spark, self.buckets)
+        if stored is None:
+            stored = spark.createDataFrame([(n_buckets,)], "n_buckets int")
+            stored.coalesce(1).write.parquet(self.buckets)
+        return stored.first()[0]
+
 
 # Latest cart headers: per-cart state in a streaming aggregation.
 
@@ -136,6 +147,7 @@ def latest_carts(
     upserted into a keyed store by cart id. Returns the store as a DataFrame.
     """
     paths = StreamPaths(root, "latest_carts")
+    n_buckets = paths.pinned(spark, n_buckets)
     record = F.struct(
         "landed_at", *HEADER_FIELDS,
         F.coalesce(F.size("products"), F.lit(0)).cast("int").alias("line_count"),
@@ -181,6 +193,7 @@ def cart_lines(spark: SparkSession, carts: DataFrame, root: str, n_buckets: int)
     earlier lines, and an older version arriving late changes nothing.
     """
     paths = StreamPaths(root, "cart_lines")
+    n_buckets = paths.pinned(spark, n_buckets)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
@@ -219,6 +232,7 @@ def revenue_by_category(
     under ``root`` for readers that follow the stream.
     """
     paths = StreamPaths(root, "revenue_by_category")
+    n_buckets = paths.pinned(spark, n_buckets)
     lookup_path = paths.catalogue
     catalogue.select("product_id", "category", "brand").write.mode("overwrite").parquet(lookup_path)
 
@@ -293,6 +307,7 @@ def daily_net(
     ``streams/daily_net/totals`` under ``root``.
     """
     paths = StreamPaths(root, "daily_net")
+    n_buckets = paths.pinned(spark, n_buckets)
     per_cart = facts.groupBy(F.col("cart_id").cast("bigint").alias("cart_id")).agg(
         F.sum(cents("discounted_total")).alias("net_cents")
     ).withColumn(BUCKET, bucket_of(["cart_id"], n_buckets))
@@ -342,6 +357,7 @@ def api_ingest(spark: SparkSession, pages: DataFrame, root: str, n_buckets: int)
     responses are written to a quarantine folder per micro-batch, never failing it.
     """
     paths = StreamPaths(root, "api_ingest")
+    n_buckets = paths.pinned(spark, n_buckets)
     order = [F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("position").desc()]
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -361,6 +377,72 @@ def api_ingest(spark: SparkSession, pages: DataFrame, root: str, n_buckets: int)
     return store.select("entity", "id", "fetched_at", "record")
 
 
+def api_failures(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """Responses and failures of the API per UTC hour and entity, from the stream of its responses.
+
+    A response may come up to a day after later ones. Until then its hour is open: its counts stay in the
+    stream's state and every change replaces the published row. After that the hour is closed and its state
+    dropped. Counts only grow, so when a micro-batch is replayed the highest ones are the latest.
+    """
+    paths = StreamPaths(root, "api_failures")
+    keys = ["hour", "entity"]
+    counts = (
+        pages.select("fetched_at", "entity", (F.col("status") != 200).alias("bad"))
+        .withWatermark("fetched_at", "1 day")
+        .groupBy(F.window("fetched_at", "1 hour").alias("span"), "entity")
+        .agg(F.count(F.lit(1)).alias("responses"), F.count_if("bad").alias("failed"))
+    )
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        batch.select(F.col("span.start").alias("hour"), "entity", "responses", "failed").write.mode("overwrite").parquet(
+            paths.staged
+        )
+        session = batch.sparkSession
+        # One bucket: a few rows an hour, however many responses there are.
+        upsert(session, session.read.parquet(paths.staged), paths.hours, keys, [F.col("responses").desc()], 1)
+
+    run_until_done(counts, sink, paths.checkpoint, output_mode="update", keep_batch=False)
+    hours = _read(spark, paths.hours)
+    if hours is None:
+        hours = spark.createDataFrame([], "hour timestamp, entity string, responses bigint, failed bigint")
+    return hours.select(*keys, "responses", "failed", (F.col("failed") / F.col("responses")).alias("failure_rate"))
+
+
+QUIET_CARTS_DDL = "cart_id bigint, landed_at timestamp, user_id bigint, discountedTotal double, line_count int"
+
+
+def quiet_carts(spark: SparkSession, carts: DataFrame, root: str, hours: int = 7 * 24) -> DataFrame:
+    """Landings after which a cart was left unchanged for more than ``hours``, from the stream of carts.
+
+    Landings of a cart at most ``hours`` apart form one session. It ends, and its last landing is reported
+    once, as soon as any cart lands later than that; until then only that last landing is kept as state.
+    Carts arrive in the order of ``landed_at``. The end of the wait is judged to the millisecond.
+    """
+    paths = StreamPaths(root, "quiet_carts")
+    landing = F.struct(
+        "landed_at", F.col("userId").alias("user_id"), "discountedTotal",
+        F.greatest(F.coalesce(F.size("products"), F.lit(0)), F.lit(0)).alias("line_count"),
+    )
+    # A landing exactly ``hours`` later is in time, so a session lasts a microsecond more.
+    session = F.session_window("landed_at", f"{hours} hours 1 microsecond")
+    quiet = (
+        carts.withColumn("landing", landing)
+        .withWatermark("landed_at", "0 seconds")
+        .groupBy(F.col("id").alias("cart_id"), session)
+        .agg(F.max_by("landing", "landing.landed_at").alias("landing"))
+        .select("cart_id", "landing.*")
+    )
+    query = (
+        quiet.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(availableNow=True)
+        .start(paths.reports)
+    )
+    query.awaitTermination()
+    return spark.read.schema(QUIET_CARTS_DDL).parquet(paths.reports)
+
+
 def current_catalogue(product_docs: DataFrame) -> DataFrame:
     """The static bronze product table from landed product documents."""
     return bronze.products(current_records(product_docs))

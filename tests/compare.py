@@ -11,7 +11,7 @@ import duckdb
 
 LANDED_TABLES = [
     "cart_docs", "product_docs", "user_docs", "order_dates", "api_pages", "landed_files",
-    "partner_carts",
+    "partner_carts", "site_reviews",
 ]
 
 
