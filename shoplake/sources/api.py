@@ -1,9 +1,8 @@
 """Shop API responses: split envelopes into records, quarantine what cannot be used.
 
 A usable response has status 200 and a body that is a JSON object holding an array
-under the key named like its entity (``{"carts": [...], "total": .., ...}``). Bodies are
-parsed as variants, which accept one JSON value and nothing after it; each element is
-written back as JSON text, so every record keeps all of its fields.
+under the key named like its entity (``{"carts": [...], "total": .., ...}``). Each element
+stays JSON text, so every record keeps all of its fields and numbers as they were sent.
 """
 
 from __future__ import annotations
@@ -14,23 +13,50 @@ from pyspark.sql import functions as F
 ENTITY_KEYS = ("carts", "products", "users")
 
 
+# Spark's reader also takes single quotes and NaN, which are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_one_json_value(text: Column) -> Column:
-    """Whether ``text`` is one JSON value with nothing but white space around it."""
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n]")))
-    return F.coalesce((wrapped == 1) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    """Whether ``text`` is one JSON value with nothing but white space around it.
+
+    The text is read as the first element of an array that has one more; anything left over after the value
+    changes that array. An object may repeat a name.
+    """
+    array = F.from_json(F.concat(F.lit("["), text, F.lit('\n, "end"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(array) == 2) & (F.get(array, F.lit(1)) == "end"), F.lit(False))
 
 
 def _entity_array(body: Column) -> Column:
-    """Elements of the array under the entity's key as JSON text, null without such an array."""
+    """Elements of the array under the entity's key as JSON text, null without such an array.
+
+    Objects keep all names, repeated ones too, and all digits of their numbers.
+    """
     out = F.lit(None).cast("array<string>")
     parsed = F.try_parse_json(body)
     for key in ENTITY_KEYS:
-        elements = F.try_variant_get(parsed, f"$.{key}", "array<variant>")
-        texts = F.transform(elements, lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+        exact = F.from_json(body, f"{key} array<string>", STRICT_JSON)[key]
+        variants = F.try_variant_get(parsed, f"$.{key}", "array<variant>")
+        typed = F.transform(variants, lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+        texts = F.when(exact.isNotNull(), F.zip_with(exact, F.coalesce(typed, F.array()), _element_text))
         out = F.when(F.col("entity") == key, texts).otherwise(out)
     return out
 
 
+def _element_text(exact: Column, typed: Column) -> Column:
+    """JSON text of an element, given its exact text, which lacks the quotes of a string, and its typed one.
+
+    Bodies in which an object repeats a name have no typed texts. Their plain strings get their quotes back
+    unless they read as JSON themselves.
+    """
+    is_object = exact.startswith("{") & F.coalesce(typed.startswith("{"), F.lit(True))
+    quoted = F.to_json(F.array(exact))
+    untyped = F.when(exact.isNull(), "null").when(is_one_json_value(exact), exact)
+    return F.when(is_object, exact).otherwise(
+        F.coalesce(typed, untyped, F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+    )
+
+
 def classify(pages: DataFrame) -> DataFrame:
     """Each response with its entity array (or null) and reject reason (or null).
 

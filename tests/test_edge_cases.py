@@ -259,6 +259,28 @@ def test_json_text_must_be_one_value(spark):
     assert reasons == {"b": "unparseable", "c": "unparseable", "d": "not_object", "e": "empty"}
 
 
+def test_records_keep_numbers_and_repeated_names_as_sent(spark):
+    digits = "123456789012345678901234567890123456789012345"
+    bodies = {
+        1: '{"carts": [{"id": 5.0}, {"id": 6, "n": %s, "x": 0.10}]}' % digits,
+        2: '{"carts": [{"id": 7, "a": 1, "a": 2},\n {"id": 8, "é": "ü😀"}, "t", null, 3]}',
+        3: '{"carts": ["{}", [1.50], true]}',
+        4: '{"carts": [{"id": 1}]}]',
+        5: "{'carts': [{'id': 1}]}",
+    }
+    pages = spark.createDataFrame(
+        [(i, "carts", "u", 200, T0, body) for i, body in bodies.items()], schemas.API_PAGES_DDL
+    )
+    got = {(r.response_id, r.position): (r.id, r.record) for r in api.ingest_envelopes(pages).collect()}
+    assert got[1, 0] == (None, '{"id":5.0}') and got[1, 1][0] == 6 and digits in got[1, 1][1]
+    assert got[2, 0] == (7, '{"id":7,"a":1,"a":2}') and json.loads(got[2, 1][1]) == {"id": 8, "é": "ü😀"}
+    assert [got[2, n][1] for n in (2, 3, 4)] == ['"t"', "null", "3"]
+    assert [json.loads(got[3, n][1]) for n in range(3)] == ["{}", [1.5], True]
+    assert {r.response_id: r.reason for r in api.rejected_responses(pages).collect()} == dict.fromkeys((4, 5), "unparseable")
+    landed = spark.createDataFrame([("p", "carts", T0, '{"id":1,"a":1,"a":2}')], schemas.LANDED_FILES_DDL)
+    assert [r.id for r in files.records_from_files(landed).collect()] == [1]
+
+
 def test_times_without_a_date_are_null_and_without_a_zone_utc(spark):
     from shoplake.functions import iso_timestamp
 
