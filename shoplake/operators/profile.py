@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 SKETCH_SIZE = 16
 
 
+# Tasks whose sketches are merged together first, so that no single task merges those of all.
+GROUPS = 256
+
+
 def column_profiles(table: DataFrame, name: str) -> DataFrame:
-    """One row per column of ``table``: exact counts and a sketch of its different non-null values.
+    """Rows per column of ``table``: exact counts and a sketch of its different non-null values.
 
-    A text is blank when it holds nothing but white space. An empty table gives a row per column, too.
+    A text is blank when it holds nothing but white space. There is a row for each of up to ``GROUPS`` parts of
+    the table and one for no rows at all, so an empty table has a profile, too.
     """
     measures = []
     for field in table.schema.fields:
@@ -32,7 +37,9 @@ def column_profiles(table: DataFrame, name: str) -> DataFrame:
                 F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(SKETCH_SIZE)).alias("sketch"),
             )
         )
-    profile = table.agg(F.array(*measures).alias("columns"))
+    columns = F.array(*measures).alias("columns")
+    parts = table.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(GROUPS))).groupBy("_group").agg(columns)
+    profile = parts.select("columns").unionByName(table.limit(0).agg(columns))
     return profile.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
 
