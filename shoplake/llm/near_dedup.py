@@ -8,9 +8,10 @@ least one, first by the sketches' estimate of the Jaccard similarity, corrected
 of the short registers, then on the full sets.
 
 Documents of buckets that are not connected by then (many texts sharing one long passage, say) get
-new buckets from keys of eight registers, where few but very similar texts meet. Shingles that no other
-such document has bound the similarity from above: a document that they keep from every link leaves
-its bucket, and the document with the fewest of them leads it. Pairs within a group are never listed.
+new buckets from the rarest shingles of their sets, one of which any two similar sets share. Shingles that
+no other such document has bound the similarity from above: a document that they keep from every link
+leaves its bucket, and the document with the fewest of them leads it. Leaders meet only members that no
+link connects to them yet.
 """
 
 from __future__ import annotations
@@ -32,11 +33,9 @@ MANTISSA_BITS = 10
 _random = np.random.default_rng(20260102)
 # Where an empty register looks for a value: for each try, one register per register.
 BORROW = np.array([_random.permutation(REGISTERS) for _ in range(REGISTERS)]).T
-# Registers behind each bucket key. A pair at 80 % similarity misses all short keys with a chance of
-# 5 in 100 million, and all long keys, which share registers, with one in a million.
-SHORT_KEYS = np.arange(REGISTERS).reshape(-1, 4)
-LONG_KEYS = np.array([_random.choice(REGISTERS, 8, replace=False) for _ in range(200)])
-KEY_WEIGHTS = _random.integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
+# Registers behind each bucket key. A pair at 80 % similarity misses all keys with a chance of 5 in 100 million.
+BANDS = np.arange(REGISTERS).reshape(-1, 4)
+KEY_WEIGHTS = _random.integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
 
 # Chance that the registers of two unrelated sets agree: equal leading-zero counts, equal mantissa.
 CHANCE = 1 / 3 / 2**MANTISSA_BITS
@@ -150,18 +149,17 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def bucket_keys(sketches: DataFrame, key_registers: np.ndarray) -> DataFrame:
-    """``(bucket, doc_id)`` for every bucket key of every sketch."""
-    weights = KEY_WEIGHTS[: key_registers.shape[1]]
-    salts = mix(np.arange(len(key_registers), dtype=np.uint64))
+def bucket_keys(sketches: DataFrame) -> DataFrame:
+    """``(bucket, doc_id)`` for every band of every sketch."""
+    salts = mix(np.arange(len(BANDS), dtype=np.uint64))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                chosen = _registers(part["registers"])[:, key_registers].astype(np.uint64)
-                made = mix(mix((chosen * weights).sum(2, dtype=np.uint64)) ^ salts)
-                ids = np.repeat(part["doc_id"].to_numpy(), len(key_registers))
+                chosen = _registers(part["registers"])[:, BANDS].astype(np.uint64)
+                made = mix(mix((chosen * KEY_WEIGHTS).sum(2, dtype=np.uint64)) ^ salts)
+                ids = np.repeat(part["doc_id"].to_numpy(), len(BANDS))
                 yield pa.RecordBatch.from_pydict({"bucket": made.ravel().view(np.int64), "doc_id": ids})
 
     return sketches.select("doc_id", "registers").mapInArrow(keys, "bucket bigint, doc_id bigint")
@@ -217,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     by links and named by its least ``doc_id``, the one to keep. Texts without words are linked with
     nothing. Equal sets are one node of the graph from the start. Null ids keep their row and form no
     group; other columns are ignored. A pair at 80 % similarity shares no band with a chance of about 5
-    in 100 million, and no key of a crowded bucket with one in a million; more similar pairs less.
+    in 100 million; more similar pairs less.
     """
     sketched = checkpointed(sketch(docs, k))
     filled = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -243,14 +241,18 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
 def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect every near-duplicate group."""
     alone = classes.select("doc_id", F.col("doc_id").alias("component"), F.lit(1).alias("size"))
-    members = _open_buckets(bucket_keys(classes, SHORT_KEYS).withColumn("component", F.col("doc_id")))
+    members = _open_buckets(bucket_keys(classes).withColumn("component", F.col("doc_id")))
     met = members.select("doc_id").distinct()
     sets = checkpointed(full_sets(docs.join(met, "doc_id", "left_semi"), k))
 
     def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
         """Links between the leaders and those members of their buckets that no link connects to them yet."""
-        named = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+        bounds = [F.col(c).alias(f"{c}_a") for c in ("n", "n_shared") if c in members.columns]
+        named = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), *bounds)
         apart = members.join(named, "bucket").where("component <> of_a")
+        if bounds:  # what two sets can have in common at most
+            common = F.least("n_shared", "n_shared_a")
+            apart = apart.where((100 + percent) * common >= percent * (F.col("n") + F.col("n_a")))
         pairs = apart.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
         return checkpointed(confirmed_pairs(likely_pairs(pairs, classes, percent), sets, percent))
 
@@ -260,9 +262,8 @@ def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFra
     members = _open_buckets(members.drop("component").join(components, "doc_id"))
     if members.isEmpty():
         return links
-    apart = checkpointed(_with_shared(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
-    members = bucket_keys(classes.join(apart, "doc_id", "left_semi"), LONG_KEYS).join(apart, "doc_id")
-    members = _open_buckets(_linkable(members, percent).join(components, "doc_id"))
+    rare = _by_rare_shingles(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), percent)
+    members = _open_buckets(_linkable(checkpointed(rare), percent).join(components, "doc_id"))
     # First the documents most like the rest of their bucket meet all others there and leave it,
     # which connects most; then those of the smallest groups, until one group is left.
     order, n_leaders = [F.col("n") - F.col("n_shared"), F.col("doc_id")], 1
@@ -278,20 +279,37 @@ def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFra
     return links
 
 
-def _with_shared(sets: DataFrame) -> DataFrame:
-    """``doc_id``, the size ``n`` of its set and how many of its shingles another of these sets has."""
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``bucket, doc_id, n, n_shared``: each document under the rarest shingles of its set.
+
+    Two sets of the wanted similarity share a shingle among the rarest of each, as many as a set may lack
+    and one more. So nothing is missed, and a passage that very many documents have brings together only
+    those that have little else. Shingles of one document alone count among its rarest but need no bucket.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, packed in zip(batch["doc_id"].to_numpy(), batch["shingles"]):
-                shingles_of = np.frombuffer(packed.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(shingles_of), doc_id), "shingle": shingles_of})
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                packed = part["shingles"].to_pylist()
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(p) // 8 for p in packed])
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "shingle": np.frombuffer(b"".join(packed), np.int64)})
 
     rows = sets.select("doc_id", "shingles").mapInArrow(unpack, "doc_id bigint, shingle bigint")
     common = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    shared = rows.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+    shared = (
+        rows.join(common, "shingle")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_shared"), F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("rarest"))
+    )
     sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n"))
-    return sizes.join(shared, "doc_id", "left").fillna(0, ["n_shared"])
+    n_rare = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("n_shared"))
+    return (
+        sizes.join(shared, "doc_id")
+        .withColumn("n_rare", n_rare.cast("int"))
+        .where("n_rare > 0")
+        .select(F.explode(F.slice("rarest", F.lit(1), F.col("n_rare"))["shingle"]).alias("bucket"), "doc_id", "n", "n_shared")
+    )
 
 
 def _linkable(members: DataFrame, percent: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.decontamination import contaminated, tile
 from shoplake.llm.graphs import connected_components
-from shoplake.llm.near_dedup import LONG_KEYS, REGISTERS, SHORT_KEYS, near_duplicate_groups
+from shoplake.llm.near_dedup import BANDS, REGISTERS, near_duplicate_groups
 from shoplake.llm.substring_dedup import without_repeats
 from tests.llm.conftest import sentence
 
@@ -71,11 +71,17 @@ def test_near_duplicates_of_an_empty_table(docs_of):
 
 def test_bucket_keys_miss_no_pair_at_the_threshold():
     agrees = np.random.default_rng(5).random((20_000, REGISTERS)) < 0.8  # one row per pair of documents
-    for keys in (SHORT_KEYS, LONG_KEYS):
-        met = np.zeros(len(agrees), bool)
-        for key in keys:
-            met |= agrees[:, key].all(1)
-        assert met.all()
+    met = np.zeros(len(agrees), bool)
+    for band in BANDS:
+        met |= agrees[:, band].all(1)
+    assert met.all()
+
+
+def test_texts_that_share_a_long_passage_are_told_apart(docs_of, rng):
+    passage = sentence(rng, 200)
+    texts = {i: f"{passage} {sentence(rng, 40 if i % 4 else 12)}" for i in range(60)}  # only the short ends are close
+    rows = near_duplicate_groups(docs_of(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i if i % 4 else 0 for i in texts}
 
 
 def without_later_windows(texts, k):
