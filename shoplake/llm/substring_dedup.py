@@ -26,7 +26,7 @@ from shoplake.llm.graphs import checkpointed
 from shoplake.llm.words import Words, mix, shingles, split_words
 
 WINDOW = 20
-BUCKET_BYTES = 24_000_000  # text behind one bucket of the exchange
+BUCKET_BYTES = 12_000_000  # text behind one bucket of the exchange
 
 PACKED = "bucket int, settled boolean, docs binary, counts binary, places binary, hashes binary"
 
@@ -71,10 +71,11 @@ def _packed_rows(
     sent = np.flatnonzero(sent)
     bucket = ((hashes[sent] >> np.uint64(40)) % np.uint64(n_buckets)).astype(np.uint32)
     order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-    for b in np.flatnonzero(np.diff(bounds)):
-        chosen = sent[order[bounds[b] : bounds[b + 1]]]
-        rows.append(_pack(int(b), False, docs[chosen], places[chosen], codes[chosen] if len(codes) else codes))
+    ranked = bucket[order]
+    cuts = np.flatnonzero(ranked[1:] != ranked[:-1]) + 1  # only buckets that get something
+    for part in np.split(order, cuts) if len(order) else []:
+        chosen = sent[part]
+        rows.append(_pack(int(bucket[part[0]]), False, docs[chosen], places[chosen], codes[chosen] if len(codes) else codes))
     return pa.RecordBatch.from_pylist(rows, PACKED_SCHEMA)
 
 
