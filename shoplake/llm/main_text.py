@@ -6,7 +6,8 @@ path are smoothed over its neighbours in page order, fused into one score and co
 page's mean. The way down from the root through sections that hold most of the score leads to the
 article. If it meets an <article> or <main>, that is the article; else the innermost section is, with
 all sections beside the way that hold prose too. Every text block inside is kept, short ones too.
-Elements that name themselves furniture (navigation, adverts, forms, comments...) never take part.
+Elements that name themselves furniture (navigation, adverts, forms, comments...) take no part, unless
+elements of that name hold the article and most of the page's prose: then the name tells nothing.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 UNREAD = frozenset(
     "script style noscript template head title svg math iframe object canvas audio video select textarea".split()
 )
-# Page furniture by element name.
-FURNITURE = frozenset("nav footer aside form button menu dialog".split())
+# Page furniture by element name. A form can also hold a whole page, so it counts as a name only.
+FURNITURE = frozenset("nav footer aside button menu dialog".split())
 # Page furniture by class, id or role, matched as whole words of the name.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
@@ -48,9 +49,14 @@ CLOSE_P = frozenset(
 # Opening one of these closes an open one of the same set, up to the nearest list or table.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIBLING_SCOPE = frozenset("ul ol dl table".split())
+# All that a head can hold; anything else ends it, as its end tag may be left out.
+HEAD = frozenset("base link meta noscript script style template title".split())
+# Elements nested deeper stand beside each other.
+DEEPEST = 128
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
     re.S,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -59,58 +65,88 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 HEADING = re.compile("h[1-6]")
 
 SECTION_SHARE = 0.7
+# What an article is likely to hold or to lie in.
+LANDMARKS = frozenset("article main h1".split())
+# Share of the page's prose from which a furniture name is not believed: with a landmark inside, and
+# without. Reader comments are often longer than the article, so their names need the second one.
+MOST = 0.5
+NEARLY_ALL = 0.95
+COMMENTS = re.compile("comment|disqus|replies|respond", re.I)
 
 Path = tuple[str, ...]
 Block = tuple[Path, str]
-
-
-def _is_furniture(tag: str, attributes: str, inside: tuple[str, ...]) -> bool:
-    if tag in FURNITURE or (tag == "header" and "article" not in inside and "main" not in inside):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(
-        FURNITURE_NAMES.search("".join(found)) for found in NAMES.findall(attributes)
-    )
+Names = frozenset[str]
+
+
+def _furniture_names(tag: str, attributes: str) -> list[str]:
+    """By which names an element calls itself page furniture: classes, id, role, being hidden or a form."""
+    names = ["<form>"] if tag == "form" else []
+    if attributes and tag not in ("html", "body"):
+        if HIDDEN.search(attributes):
+            names.append("<hidden>")
+        for found in NAMES.findall(attributes):
+            value = "".join(found)
+            if FURNITURE_NAMES.search(value):
+                names += filter(FURNITURE_NAMES.search, value.split())
+    return names
+
+
+def _doubted(texts: Iterator[tuple[str, Names]], limits: dict[str, float], limit: float) -> Names:
+    """Names that hold a larger share of the page's prose than their limit, or ``limit`` where they have none."""
+    held: dict[str, int] = defaultdict(int)
+    total = 0
+    for text, names in texts:
+        if PUNCTUATION.search(text):
+            total += len(text)
+            for name in names:
+                held[name] += len(text)
+    return frozenset(name for name, size in held.items() if size > limits.get(name, limit) * total)
 
 
 def text_blocks(page: str) -> list[Block]:
     """``(path, text)`` of every text block in page order, without furniture and markup.
 
     A path names each open element with its number among its siblings, so that two sections of one
-    kind stay apart; inline elements are part of the block around them.
+    kind stay apart; inline elements are part of the block around them. Time grows in proportion to
+    the page's length, whatever its markup.
     """
-    blocks: list[Block] = []
+    pieces: list[tuple[Path, list[tuple[str, Names]]]] = []  # of each block
     open_tags: list[str] = []
     path: list[str] = []
+    furniture: list[Names] = [frozenset()]  # names around the text inside each open element
     born = 0
-    muted_at = None  # depth at which an unread or furniture element opened
-    piece: list[str] = []
-    home: tuple[str, ...] = ()
+    unread_at = None  # depth at which an unread or furniture element opened
+    limits: dict[str, float] = {}  # share of the prose that makes a name doubtful
+    landmarks = False
+    block: list[tuple[str, Names]] = []
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(piece)).split())
-        if text:
-            blocks.append((home, text))
-        piece.clear()
+        nonlocal block
+        if block:
+            home = tuple(p for p, tag in zip(path, open_tags) if tag not in INLINE)
+            pieces.append((home, block))
+            block = []
 
     def pop_to(depth: int) -> None:
-        nonlocal muted_at
+        nonlocal unread_at
         if any(tag not in INLINE for tag in open_tags[depth:]):
             close_block()
-        del open_tags[depth:], path[depth:]
-        if muted_at is not None and depth <= muted_at:
-            muted_at = None
-
+        del open_tags[depth:], path[depth:], furniture[depth + 1 :]
+        if unread_at is not None and depth <= unread_at:
+            unread_at = None
+
+    tags_end = page.rfind(">") + 1  # what opens behind it is text, or a comment up to the end
+    comment = page.find("<!--", tags_end)
+    if comment >= 0:
+        page = page[:comment]
     at = 0
     while at <= len(page):
-        token = TOKEN.search(page, at)
-        if muted_at is None:
-            text = page[at : token.start() if token else len(page)]
-            if text:
-                if not piece:
-                    home = tuple(p for p, tag in zip(path, open_tags) if tag not in INLINE)
-                piece.append(text)
+        token = TOKEN.search(page, at, tags_end)
+        text = page[at : token.start() if token else len(page)]
+        if open_tags[-1:] == ["head"] and text.strip():
+            pop_to(len(open_tags) - 1)
+        if text and unread_at is None:
+            block.append((text, furniture[-1]))
         if not token:
             break
         at = token.end()
@@ -124,6 +160,8 @@ def text_blocks(page: str) -> list[Block]:
                     break
             continue
         attributes = token[3] or token[6] or ""
+        if open_tags[-1:] == ["head"] and tag not in HEAD:
+            pop_to(len(open_tags) - 1)
         if tag in CLOSE_P and "p" in open_tags:
             pop_to(len(open_tags) - 1 - open_tags[::-1].index("p"))
         for depth in range(len(open_tags) - 1, -1, -1) if tag in SIBLINGS else ():
@@ -132,22 +170,37 @@ def text_blocks(page: str) -> list[Block]:
             elif open_tags[depth] in SIBLING_SCOPE:
                 break
         if tag not in INLINE:
-            if muted_at is None:
-                close_block()
+            close_block()
         if tag in VOID or attributes.endswith("/") and tag not in SECTIONS | {"p"}:
             continue
-        if muted_at is None and (tag in UNREAD or _is_furniture(tag, attributes, tuple(open_tags))):
-            muted_at = len(open_tags)
         if tag in ("script", "style", "textarea", "title", "noscript", "iframe"):  # no markup inside
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page) + 1
-            if muted_at == len(open_tags):
-                muted_at = None
             continue
+        pop_to(min(len(open_tags), DEEPEST - 1))
+        in_article = "article" in open_tags or "main" in open_tags
+        if unread_at is None and (tag in UNREAD or tag in FURNITURE or tag == "header" and not in_article):
+            unread_at = len(open_tags)
+        names = _furniture_names(tag, attributes) if unread_at is None else []
+        if in_article:
+            for name in names:
+                limits.setdefault(name, NEARLY_ALL)
+        if unread_at is None and tag in LANDMARKS:
+            landmarks = True
+            for name in furniture[-1]:
+                limits[name] = NEARLY_ALL if COMMENTS.search(name) else MOST
         born += 1
+        furniture.append(furniture[-1].union(names) if names else furniture[-1])
         open_tags.append(tag)
         path.append(f"{tag}#{born}" if tag in SECTIONS else tag)
     close_block()
+
+    doubted = _doubted((text for _, texts in pieces for text in texts), limits, 1 if landmarks else NEARLY_ALL)
+    blocks = []
+    for home, texts in pieces:
+        text = " ".join(html.unescape("".join(t for t, names in texts if names <= doubted)).split())
+        if text:
+            blocks.append((home, text))
     return blocks
 
 
@@ -200,23 +253,23 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     scores, prose = path_scores(blocks)
+    held: dict[str, float] = defaultdict(float)  # by each section; their names are unique
+    for path, score in scores.items():
+        for name in path:
+            if "#" in name:
+                held[name] += score
+    heavy = {name for name, score in held.items() if score >= SECTION_SHARE}  # each inside the one before
+    way = max(scores, key=lambda path: len(heavy.intersection(path)))
     section: Path = ()
     main: Path | None = None
-    while True:
-        inner: dict[Path, float] = defaultdict(float)
-        for path, score in scores.items():
-            deeper = path[: len(section) + 1]
-            if len(deeper) > len(section) and path[: len(section)] == section and "#" in deeper[-1]:
-                inner[deeper] += score
-        best = max(inner, key=inner.get, default=None)
-        if best is None or inner[best] < SECTION_SHARE:
+    for depth, name in enumerate(way, 1):
+        if name not in heavy:
             break
-        section = best
-        if section[-1].startswith("article#"):
+        section = way[:depth]
+        if name.startswith(("article#", "main#")):
             main = section
+        if name.startswith("article#"):
             break
-        if section[-1].startswith("main#"):
-            main = section
     if main is None:
         return "\n".join(_beside(blocks, section, prose))
     return "\n".join(text for path, text in blocks if path[: len(main)] == main)

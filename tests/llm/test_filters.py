@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
-from shoplake.llm.main_text import extract_main_text, main_text
+from shoplake.llm.main_text import extract_main_text, main_text, path_scores
 from shoplake.llm.quality_rules import Risk, choose_cutoffs, judge_quality, log_binomial_tail, with_measures
 from shoplake.llm.toxicity import fit_chain, score_texts
 from shoplake.llm.url_filters import absolute, judge_pages, judge_urls
@@ -153,11 +154,72 @@ def test_main_text_keeps_all_sections_of_an_article():
     assert main_text(page).split("\n") == long
 
 
+PROSE = [f"Sentence {i} of the article goes on for a while, with a comma, and ends here." for i in range(8)]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in PROSE)
+
+
+def test_head_ends_without_its_end_tag():
+    for page in (
+        f"<html><head><title>T</title><meta charset=utf-8><body><article>{PARAGRAPHS}</article></body></html>",
+        f"<head><link rel=x><div>{PARAGRAPHS}</div>",
+    ):
+        assert main_text(page).split("\n") == PROSE
+    assert main_text("<head><title>T</title>Only text.") == "Only text."
+
+
+def test_names_around_the_article_do_not_hide_it():
+    side = "<div class='sidebar'><p>Read this too, please.</p></div><div class=comments><p>First! Nice, thanks.</p></div>"
+    whole = f"<article><h1>Title</h1>{PARAGRAPHS}</article>"
+    plain = f"<h1>Title</h1>{PARAGRAPHS}"
+    widgets = "".join(f"<div class='elementor-widget text'>{part}</div>" for part in ("<h1>Title</h1>", PARAGRAPHS))
+    names = ("layout with-sidebar", "no-ads content", "related-studies", "search-result-page", "comments-open")
+    for name in names:
+        for inner in (whole, plain):
+            assert main_text(f"<body><div class='{name}'>{inner}{side}</div></body>").split("\n") == ["Title", *PROSE]
+    for page in (f"<main>{widgets}</main>{side}", f"<form action=/>{whole}{side}</form>", f"<article>{widgets}</article>"):
+        assert main_text(f"<body>{page}</body>").split("\n") == ["Title", *PROSE]
+    # Long comments and adverts stay out, also beside an article of one line or none.
+    for name in ("comment-list", "ad", "cookie-notice"):
+        for text in ("Short, but all there is.", ""):
+            page = f"<body><article><p>{text}</p></article><div class={name}>{PARAGRAPHS}</div></body>"
+            assert main_text(page) == text
+
+
+def test_time_grows_with_page_length_only():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    for unit in ("<a ", "<div>text, ", "<p>a <b", "<a \">\"", "<!-- ", "<li>a, b"):
+        assert seconds(unit * 16_000) < 8 * seconds(unit * 4_000) + 0.2
+
+
+def test_path_scores_equal_a_plain_version(rng):
+    paths = [("body#1", f"div#{i}", tag) for i in range(2, 6) for tag in ("p", "li")]
+    blocks = [(rng.choice(paths), "".join(rng.choice("ab .,") for _ in range(rng.randint(1, 80)))) for _ in range(60)]
+    order = list(dict.fromkeys(path for path, _ in blocks))
+    texts = {path: [text for p, text in blocks if p == path] for path in order}
+    stops = {path: sum(text.count(".") + text.count(",") for text in texts[path]) for path in order}
+    length = {path: sum(map(len, texts[path])) for path in order}
+    ratio = [length[p] / len(texts[p]) * ((stops[p] + 1) / len(texts[p])) ** 0.5 for p in order]
+    padded = [ratio[0], *ratio, ratio[-1]]
+    smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
+    limit = sum(smooth) / len(smooth) / 2
+    fused = [value * length[p] if value >= limit else 0 for p, value in zip(order, smooth)]
+    scores, prose = path_scores(blocks)
+    assert list(scores) == order
+    assert all(math.isclose(scores[p], f / sum(fused), abs_tol=1e-12) for p, f in zip(order, fused))
+    assert prose == {p for p, f in zip(order, fused) if f > 0 and stops[p] >= len(texts[p])}
+
+
 def test_main_text_of_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<p>cut <b", 4: "plain < text", 5: "<script>x", 6: "<p>" + "long, " * 50_000}
     table = spark.createDataFrame([(i, None, h, 0) for i, h in pages.items()], "page_id int, url string, html string, text int")
     got = {r.page_id: r.text for r in extract_main_text(table).collect()}
     assert got == {1: "", 2: "", 3: "cut <b", 4: "plain < text", 5: "", 6: ("long, " * 50_000).strip()}
+    assert extract_main_text(table.limit(0)).collect() == []
+    assert extract_main_text(table.union(table)).count() == 2 * len(pages)
 
 
 def test_chain_finds_held_out_toxic_texts(spark, rng):
