@@ -1,13 +1,15 @@
 """SentencePiece encoding and decoding as a shortest path through a weighted transducer.
 
-The model's pieces and its byte fallback are the transducer's arcs: each reads a stretch of normalised
-text and writes a token id. Composed with an input, they form a lattice over its characters, and the
-encoding is the cheapest path in the tropical semiring (add along a path, take the least over paths).
+A model file is compiled into three sets of arcs. The normaliser's read a stretch of text and write
+its normal form. The pieces' read normal text, character by character from state to state, and write a
+token id at a price. The byte fallback's read any character and write the ids of its bytes. Composed with
+an input, they form a lattice over its characters, and the encoding is the cheapest path in the tropical
+semiring (add along a path, take the least over paths), found in one pass over the characters.
 
-A byte-pair model prefers merges by rank, which no fixed price per piece can express. The price
-therefore sits on pairs of neighbouring arcs: zero if merging the two pieces' characters by rank gives
-just these two pieces, infinite otherwise. Exactly one path through a text has a finite price, and it is
-the one that merging the whole text would give.
+In a unigram model the price of a piece is its negative score. A byte-pair model prefers merges by rank,
+which no fixed price per piece can express. Its prices sit on pairs of neighbouring arcs: zero if merging
+the two pieces' characters by rank gives just these two pieces, infinite otherwise. Exactly one path to
+each place then has a finite price, and it is the one that merging the text up to there would give.
 
 No piece reads on past a word's end into the next space, so a text splits into words with their leading
 spaces, and the path of a word found before is taken from memory.
@@ -15,10 +17,13 @@ spaces, and the path of a word found before is taken from memory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +31,164 @@ from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Where a word can be cut in two if no piece reads across.
+EDGES = re.compile(f"(?<=[^\\w{SPACE}])(?=.)|(?<=.)(?=[^\\w{SPACE}])", re.S)
+# Bounds of a worker's memory: how many words it remembers, and how long they may be.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_LENGTH = 64
+
+# Kinds of pieces and models in a model file.
+NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+UNIGRAM, BYTE_PAIR = 1, 2
+# An unknown character of a unigram model costs this much more than the dearest piece.
+UNKNOWN_PENALTY = 10.0
+
+
+# A state maps each character it reads to the next state, the piece read by then (None: only a part of one)
+# and its price. Pieces are read from their last character to their first.
+State = dict[str, tuple[dict, str | None, float]]
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What a model file holds: scored text pieces and the ids of the 256 byte pieces."""
+    """What a model file holds."""
 
     scores: dict[str, tuple[float, int]]  # piece -> (score, id)
-    byte_ids: tuple[int, ...]
+    byte_ids: tuple[int, ...]  # ids of the 256 byte pieces
     size: int
+    byte_pair: bool  # else unigram
+    rules: dict[str, str]  # what the normaliser replaces, longest match first
+    leading_space: bool  # put before every text
+    single_spaces: bool  # drop spaces around a text and repeated ones inside
+    digest: str  # of the file
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Number and value of each field of a protocol buffer; fixed-size values stay bytes."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        key = number()
+        if key & 7 == 0:
+            yield key >> 3, number()
+        else:
+            size = {1: 8, 5: 4}.get(key & 7) or number()
+            yield key >> 3, message[at : at + size]
+            at += size
+
+
+def read_rules(charsmap: bytes) -> dict[str, str]:
+    """Replacements of a normaliser, stored as a double-array trie of UTF-8 bytes and the texts it points to.
+
+    A unit of the trie holds its byte, the distance to its children and whether a value follows.
+    """
+    if not charsmap:
+        return {}
+    size = int.from_bytes(charsmap[:4], "little")
+    units = np.frombuffer(charsmap, "<u4", size // 4, 4).astype(np.int64)
+    texts = charsmap[4 + size :]
+    labels = units & 0x800000FF
+    children = (units >> 10) << ((units & 512) >> 6)
+    every_byte = np.arange(1, 256)
+    rules = {}
+    level = [(b"", int(children[0]))]
+    while level:
+        units_below = np.array([node for _, node in level])[:, None] ^ every_byte
+        found = labels[np.minimum(units_below, len(units) - 1)] == every_byte
+        below = []
+        for row, column in np.argwhere(found & (units_below < len(units))).tolist():
+            unit = int(units_below[row, column])
+            source, node = level[row][0] + bytes([column + 1]), unit ^ int(children[unit])
+            if units[unit] >> 8 & 1:
+                start = int(units[node]) & 0x7FFFFFFF
+                rules[source.decode()] = texts[start : texts.index(0, start)].decode()
+            below.append((source, node))
+        level = below
+    return rules
 
 
 def load_model(path: str) -> PieceModel:
-    """Read a SentencePiece byte-pair model with byte fallback and identity normalisation."""
-    from sentencepiece import SentencePieceProcessor
-
-    processor = SentencePieceProcessor(model_file=path)
-    probe = "ﬁ  Ａé "
-    if processor.normalize(probe) != (SPACE + probe).replace(" ", SPACE):
-        raise ValueError(f"{path} normalises its input; only models that keep text as it is are supported")
-    ids = range(processor.vocab_size())
-    byte_ids = tuple(i for i in ids if processor.is_byte(i))
+    """Read a SentencePiece model with byte fallback, byte-pair or unigram, with or without a normaliser."""
+    with open(path, "rb") as file:
+        data = file.read()
+    pieces, trainer, normaliser = [], {}, {}
+    for field, value in _fields(data):
+        if field == 1:
+            pieces.append(dict(_fields(value)))
+        elif field == 2:
+            trainer = dict(_fields(value))
+        elif field == 3:
+            normaliser |= dict(_fields(value))
+    kinds = [piece.get(3, NORMAL) for piece in pieces]
+    byte_ids = tuple(i for i, kind in enumerate(kinds) if kind == BYTE)
     if len(byte_ids) != 256:
         raise ValueError(f"{path} has no byte fallback")
-    plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))]
-    scores = {processor.id_to_piece(i): (processor.get_score(i), i) for i in plain}
+    kind = trainer.get(3, UNIGRAM)
+    if kind not in (UNIGRAM, BYTE_PAIR) or trainer.get(24) or not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
+        raise ValueError(f"{path}: only byte-pair and unigram models without user-defined pieces are supported")
+    scores = {
+        piece[1].decode(): (struct.unpack("<f", piece.get(2, bytes(4)))[0], i)
+        for i, piece in enumerate(pieces)
+        if kinds[i] == NORMAL
+    }
     if any(SPACE in piece.lstrip(SPACE) for piece in scores):
         raise ValueError(f"{path} has pieces that cross words")
-    return PieceModel(scores, byte_ids, len(ids))
+    return PieceModel(
+        scores,
+        byte_ids,
+        len(pieces),
+        kind == BYTE_PAIR,
+        read_rules(normaliser.get(2, b"")),
+        bool(normaliser.get(3, 1)),
+        bool(normaliser.get(4, 1)),
+        hashlib.sha256(data).hexdigest(),
+    )
+
+
+class Normaliser:
+    """Replaces the longest stretch that a rule reads, from left to right; other characters stay."""
+
+    def __init__(self, rules: dict[str, str]):
+        self.rules = rules
+        self.longest = max(map(len, rules), default=0)
+        # Only these stretches can hold a match; the rest of a text is copied without a look at it.
+        first = {source[0] for source in rules if len(source) > 1}
+        later = {character for source in rules for character in source[1:]}
+        alone = {source for source in rules if len(source) == 1}
+        stretches = [f"[{self._set(first)}][{self._set(later)}]+"] if first else []
+        stretches += [f"[{self._set(alone)}]"] if alone else []
+        self.stretch = re.compile("|".join(stretches)) if stretches else None
+
+    @staticmethod
+    def _set(characters: set[str]) -> str:
+        return "".join(map(re.escape, sorted(characters)))
+
+    def _rewrite(self, match: re.Match) -> str:
+        text, at, written = match[0], 0, []
+        while at < len(text):
+            for end in range(min(len(text), at + self.longest), at, -1):
+                if text[at:end] in self.rules:
+                    written.append(self.rules[text[at:end]])
+                    break
+            else:
+                end = at + 1
+                written.append(text[at])
+            at = end
+        return "".join(written)
+
+    def __call__(self, text: str) -> str:
+        return self.stretch.sub(self._rewrite, text) if self.stretch else text
 
 
 class Encoder(dict):
@@ -63,8 +197,14 @@ class Encoder(dict):
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
-        self.longest = max(map(len, model.scores))
+        self.normalise = Normaliser(model.rules)
+        self.ranks = {piece: score for piece, (score, _) in model.scores.items()}
+        self.unknown = 0.0 if model.byte_pair else UNKNOWN_PENALTY - min(self.ranks.values(), default=0.0)
+        self.between = self._compiled()
+        self.packed = {piece: struct.pack("<i", i) for piece, (_, i) in model.scores.items()}
+        self.begun: dict[str, tuple[float, str]] = {}  # beginnings of words: price and last piece of their path
         self.fits: dict[tuple[str, str], bool] = {}
+        self.edges: dict[str, tuple[list, list] | None] = {}
         # Characters that some piece holds side by side; elsewhere every path has a boundary.
         self.joined = {piece[at : at + 2] for piece in model.scores for at in range(len(piece) - 1)}
         written = [b""] * model.size
@@ -74,98 +214,165 @@ class Encoder(dict):
             written[i] = bytes([value])
         self.written = written
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces left when neighbours are merged by score, the leftmost first among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            found = [
-                (-self.model.scores[a + b][0], at)
-                for at, (a, b) in enumerate(zip(parts, parts[1:]))
-                if a + b in self.model.scores
-            ]
-            if not found:
-                break
-            _, at = min(found)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _compiled(self) -> State:
+        """The state between two pieces, from which all others are reached."""
+        between: State = {}
+        for piece in sorted(self.ranks, key=len):
+            state = between
+            for start in range(len(piece) - 1, 0, -1):
+                if piece[start] not in state:
+                    alone = start == len(piece) - 1  # a character that no piece holds alone falls back to bytes
+                    state[piece[start]] = ({}, piece[start] if alone else None, self.unknown)
+                state = state[piece[start]][0]
+            state[piece[0]] = ({}, piece, 0.0 if self.model.byte_pair else -self.ranks[piece])
+        return between
+
+    def edges_of(self, piece: str) -> tuple[list, list] | None:
+        """Parts at the left and at the right edge of ``piece`` while its characters are merged by rank.
+
+        Each part comes with the rank of the merge that takes it up, the first character first. None if
+        merging does not give the piece. The leftmost of equal merges goes first.
+        """
+        if piece not in self.edges:
+            parts = list(piece)
+            left, right = [], []
+            while len(parts) > 1:
+                rank, at = min(
+                    (-self.ranks.get(a + b, -inf), at) for at, (a, b) in enumerate(zip(parts, parts[1:]))
+                )
+                if rank == inf:
+                    break
+                if at == 0:
+                    left.append((parts[0], -rank))
+                if at == len(parts) - 2:
+                    right.append((parts[-1], -rank))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            done = (piece, -inf)
+            self.edges[piece] = ([*left, done], [*right, done]) if len(parts) == 1 else None
+        return self.edges[piece]
 
     def fit(self, left: str, right: str) -> bool:
-        """Whether the pair has a finite price."""
-        pair = left, right
-        if pair not in self.fits:
-            if len(self.fits) > REMEMBERED_WORDS:
-                self.fits.clear()
-            self.fits[pair] = self.merged(left + right) == [part for part in pair if part]
-        return self.fits[pair]
+        """Whether the pair has a finite price: no merge across its boundary comes before those inside.
+
+        This holds for trained models, where a merge ranks behind those that made its parts.
+        """
+        if len(self.fits) >= REMEMBERED_WORDS:
+            self.fits.clear()
+        self.fits[left, right] = fit = self._fit(left, right)
+        return fit
+
+    def _fit(self, left: str, right: str) -> bool:
+        before, behind = self.edges_of(left), self.edges_of(right)
+        if before is None or behind is None:
+            return False
+        ends, starts = iter(before[1]), iter(behind[0])
+        (end, end_rank), (start, start_rank) = next(ends), next(starts)
+        while True:
+            across = self.ranks.get(end + start, -inf)
+            if across > end_rank and across >= start_rank and across > -inf:
+                return False
+            if end_rank == start_rank == -inf:
+                return True
+            if end_rank >= start_rank:
+                end, end_rank = next(ends)
+            else:
+                start, start_rank = next(starts)
 
     def path(self, word: str) -> list[str]:
-        """The one path of finite price: longer arcs are tried first, dead ends are not entered twice."""
-        scores, longest, size = self.model.scores, self.longest, len(word)
-        dead: set[tuple[int, str]] = set()
-        path, ends, tried = [""], [0], [min(size, longest)]
-        while ends[-1] < size:
-            start, left = ends[-1], path[-1]
-            for end in range(tried[-1], start, -1):
-                piece = word[start:end]
-                if (
-                    (end - start == 1 or piece in scores)
-                    and self.fit(left, piece)
-                    and (end, piece) not in dead
-                ):
-                    tried[-1] = end - 1
-                    path.append(piece)
-                    ends.append(end)
-                    tried.append(min(size, end + longest))
+        """Pieces and unknown characters on the cheapest path; of equal ones, that with the longer last piece."""
+        byte_pair, fits, between, size = self.model.byte_pair, self.fits, self.between, len(word)
+        begun, first = self.begun, 1
+        if size > REMEMBERED_LENGTH:
+            begun = {}
+        else:  # words that begin alike share the path up to there
+            if len(begun) >= REMEMBERED_WORDS:
+                begun.clear()
+            for first in range(size, 0, -1):
+                if word[:first] in begun:
+                    first += 1
                     break
-            else:
-                dead.add((start, left))
-                path.pop(), ends.pop(), tried.pop()
-        return path[1:]
+        best = [0.0] + [None] * size
+        last = [""] * (size + 1)
+        for end in range(first, size + 1):
+            cost, chosen, state = inf, "", between
+            if word[end - 1] not in between:
+                state = {word[end - 1]: ({}, word[end - 1], self.unknown)}
+            for start in range(end - 1, -1, -1):
+                character = word[start]
+                if character not in state:
+                    break
+                state, piece, price = state[character]
+                if piece is None:
+                    continue
+                if best[start] is None:
+                    best[start], last[start] = begun[word[:start]]
+                if best[start] + price > cost:
+                    continue
+                if byte_pair and start:
+                    pair = last[start], piece
+                    if not (fits[pair] if pair in fits else self.fit(*pair)):
+                        continue
+                cost, chosen = best[start] + price, piece
+                if byte_pair:  # no other path here has a finite price
+                    break
+            if not chosen:
+                raise ValueError(f"no path reads {word[:end]!r}: the model ranks a merge before those that make its parts")
+            best[end], last[end] = cost, chosen
+            if size <= REMEMBERED_LENGTH:
+                begun[word[:end]] = cost, chosen
+        path, end = [], size
+        while end:
+            path.append(last[end] or begun[word[:end]][1])
+            end -= len(path[-1])
+        return path[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self.joined]
+        cuts = [at for at in map(re.Match.start, EDGES.finditer(word)) if word[at - 1 : at + 1] not in self.joined]
         if cuts:
             packed = b"".join(self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
         else:
-            scores, ids = self.model.scores, []
-            for piece in self.path(word):
-                if piece in scores:
-                    ids.append(scores[piece][1])
-                else:
-                    ids += [self.model.byte_ids[b] for b in piece.encode()]
-            packed = np.array(ids, np.int32).tobytes()
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = packed
+            packed = b"".join(
+                self.packed.get(piece) or np.array([self.model.byte_ids[b] for b in piece.encode()], "<i4").tobytes()
+                for piece in self.path(word)
+            )
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """Packed 32-bit token ids of a text; an empty text has none."""
+        text = self.normalise(text)
+        if self.model.single_spaces:
+            text = re.sub("  +", " ", text).strip(" ")
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, WORDS.findall((SPACE + text).replace(" ", SPACE))))
+        text = (SPACE if self.model.leading_space else "") + text.replace(" ", SPACE)
+        return b"".join(map(self.__getitem__, WORDS.findall(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The text behind token ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace")[1:]
+        text = b"".join(map(self.written.__getitem__, ids)).decode(errors="replace")
+        return text[1:] if self.model.leading_space else text
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
 def _encoder(model: PieceModel) -> Encoder:
     """One encoder a worker process, so that tasks share remembered words."""
-    key = hash((model.size, model.byte_ids, tuple(model.scores)))
-    if key not in _encoders:
-        _encoders[key] = Encoder(model)
-    return _encoders[key]
+    if model.digest not in _encoders:
+        _encoders[model.digest] = Encoder(model)
+    return _encoders[model.digest]
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id, n_tokens, ids, exact`` of every row; ``exact``: decoding the ids gives back the text.
 
-    A null text counts as empty and has no tokens. The only character that does not come back is
-    U+2581, which the model uses for spaces. Other columns are ignored.
+    A null text counts as empty and has no tokens. Without a normaliser, the only character that does
+    not come back is U+2581, which models use for spaces. Repeated rows stay repeated; other columns are
+    ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import struct
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoplake.llm.chat_format import SEGMENT, Renderer, each_turn_alone, format_turns, read_back, turn_template, unescape
-from shoplake.llm.pieces import Encoder, default_model, encode_texts, load_model
+from shoplake.llm.pieces import REMEMBERED_LENGTH, Encoder, default_model, encode_texts, load_model
 from shoplake.llm.shards import shard_by_bytes
 from tests.llm.conftest import sentence
 
@@ -103,6 +105,55 @@ def test_ids_equal_the_library_and_decode(docs_of, rng):
     assert encoder.decode(library.encode("à la\ncarte")) == "à la\ncarte"
 
 
+def field(number: int, value: bytes | int | float) -> bytes:
+    """One field of a protocol buffer."""
+
+    def whole(n: int) -> bytes:
+        return bytes([n & 127 | 128]) + whole(n >> 7) if n > 127 else bytes([n])
+
+    if isinstance(value, float):
+        return whole(number << 3 | 5) + struct.pack("<f", value)
+    if isinstance(value, int):
+        return whole(number << 3) + whole(value)
+    return whole(number << 3 | 2) + whole(len(value)) + value
+
+
+def test_unigram_ids_with_a_normaliser_equal_the_library(docs_of, rng, scratch_dir):
+    from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+
+    texts = set("▁abcdefi.é") | {"▁" * rng.randrange(2) + "".join(rng.choices("abcdefié", k=rng.randint(2, 5))) for _ in range(300)}
+    pieces = [(b"<unk>", 0.0, 2), (b"<s>", 0.0, 3), (b"</s>", 0.0, 3)]
+    pieces += [(b"<0x%02X>" % value, 0.0, 6) for value in range(256)]
+    pieces += [(text.encode(), -rng.randrange(100, 9000) / 512, 1) for text in sorted(texts)]
+    model_file = b"".join(field(1, field(1, p) + field(2, score) + field(3, kind)) for p, score, kind in pieces)
+    model_file += field(2, field(3, 1) + field(35, 1))  # unigram with byte fallback
+    model_file += SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    for name, spaces in (("kept", 0), ("single", 1)):
+        path = f"{scratch_dir}/{name}.model"
+        with open(path, "wb") as file:
+            file.write(model_file + field(3, field(3, 1) + field(4, spaces) + field(5, 1)))
+        model, library = load_model(path), SentencePieceProcessor(model_file=path)
+        assert len(model.rules) > 1000 and not model.byte_pair
+        alphabet = ["a", "b", "c", "d", "e", "f", "ﬁ", "é", "e\u0301", "Ａ", " ", "  ", "\t", "\u3000", "漢", "½", "\u200b", "."]
+        texts = ["", " ", "  ", "ﬁ  e\u0301 ", "abcdef" * 60] + ["".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(600)]
+        encoder = Encoder(model)
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text), text
+        ids = library.encode("abc ﬁ e\u0301")
+        assert encoder.decode(ids) == "abc fi é"
+
+
+def test_memory_of_an_encoder_is_bounded(docs_of, rng):
+    encoder = Encoder(load_model(default_model()))
+    word = "".join(rng.choices("abcdefghij", k=20_000))
+    encoder.encode(word)
+    assert all(len(known) <= REMEMBERED_LENGTH for table in (encoder, encoder.begun) for known in table)
+    table = docs_of([(1, word), (1, word), (None, "a b")]).withColumn("ids", F.lit("clash"))
+    rows = encode_texts(table, encoder.model).collect()
+    assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 1] and all(r.exact for r in rows)
+    assert encode_texts(table.limit(0), encoder.model).collect() == []
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(docs_of, spark, rng, scratch_dir):
     random.seed(3)
     clean = {i: sentence(rng, 90) for i in range(40)}
