@@ -5,13 +5,15 @@ the longest common runs are marked first, each word at most once, down to the sh
 running Karp-Rabin greedy string tiling does. The share of the item's words under these tiles is its
 coverage: it stays high when a document quotes the item's passages in another order.
 
+An item of fewer than five words is one seed of its own length, so a document must quote it whole.
+
 Common runs are assembled from the shared five-word seeds themselves: seeds that follow one another in
 both texts form one longer match. So after the seeds are joined no text is read or moved again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,40 +21,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bitmaps import bitmap, may_hold
-from shoplake.llm.words import shingles, split_words
+from shoplake.llm.words import Words, shingles, split_words
 
 SEED_WORDS = 5
 COVERAGE = 0.8
 
-SEEDS = "id bigint, n_words int, place int, seed bigint"
+Found = tuple[int, np.ndarray, np.ndarray]  # length of some runs of words, their hashes, where each begins
 
+SEEDS = "id bigint, n_words int, place int, length int, seed bigint"
 
-def seeds(texts: DataFrame, id_column: str, k: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id, n_words, place, seed`` of all runs of ``k`` words (A to Z without case).
 
-    A text of fewer words is one run. With a bitmap ``wanted``, only seeds it may hold are returned.
-    """
+def seeds(texts: DataFrame, id_column: str, find: Callable[[Words], Iterator[Found]]) -> DataFrame:
+    """``id, n_words, place, length, seed`` of the runs of words that ``find`` picks (A to Z without case)."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch["text"], lower=True):
-                hashes, at = shingles(words, k)
-                hashes = hashes.view(np.int64)
-                if wanted is not None:
-                    chosen = may_hold(wanted, hashes)
-                    hashes, at = hashes[chosen], at[chosen]
-                starts, row = words.row_starts(), words.row[at]
+                starts = words.row_starts()
                 ids = batch["id"].slice(words.first_row, words.n_rows)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": ids.take(pa.array(row)),
-                        "n_words": np.diff(starts)[row].astype(np.int32),
-                        "place": (at - starts[row]).astype(np.int32),
-                        "seed": hashes,
-                    }
-                )
+                for length, hashes, at in find(words):
+                    row = words.row[at]
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "id": ids.take(pa.array(row)),
+                            "n_words": np.diff(starts)[row].astype(np.int32),
+                            "place": (at - starts[row]).astype(np.int32),
+                            "length": np.full(len(at), length, np.int32),
+                            "seed": hashes.view(np.int64),
+                        }
+                    )
+
+    return texts.select(F.col(id_column).alias("id"), "text").where("id IS NOT NULL").mapInArrow(run, SEEDS)
+
+
+def item_seeds(k: int) -> Callable[[Words], Iterator[Found]]:
+    """All runs of ``k`` words; a text of fewer words is one run."""
+
+    def find(words: Words) -> Iterator[Found]:
+        yield k, *shingles(words, k)
+        sizes = np.diff(words.row_starts())
+        for length in range(1, k):
+            hashes, at = shingles(words, length)
+            whole = sizes[words.row[at]] == length
+            yield length, hashes[whole], at[whole]
+
+    return find
+
+
+def document_seeds(wanted: dict[int, np.ndarray]) -> Callable[[Words], Iterator[Found]]:
+    """Runs of each length in ``wanted`` that its bitmap may hold.
+
+    Runs shorter than the longest length stand for whole items, so the first place in a text is enough.
+    """
+
+    def find(words: Words) -> Iterator[Found]:
+        for length, bits in wanted.items():
+            hashes, at = shingles(words, length)
+            chosen = may_hold(bits, hashes.view(np.int64))
+            hashes, at = hashes[chosen], at[chosen]
+            if length < max(wanted):
+                order = np.lexsort((at, hashes, words.row[at]))
+                hashes, at = hashes[order], at[order]
+                row = words.row[at]
+                first = np.append(True, (np.diff(row) != 0) | (hashes[1:] != hashes[:-1]))[: len(at)]
+                hashes, at = hashes[first], at[first]
+            yield length, hashes, at
 
-    return texts.select(F.col(id_column).alias("id"), "text").where("id IS NOT NULL").mapInArrow(find, SEEDS)
+    return find
 
 
 def tile(item_places: np.ndarray, doc_places: np.ndarray, k: int) -> list[tuple[int, int, int]]:
@@ -93,32 +128,39 @@ def contaminated(
     """``doc_id, item_id, item_words, tiled_words, n_tiles`` of documents that quote a benchmark item.
 
     A pair is returned if tiles of at least ``k`` words cover the share ``coverage`` of the item's words.
-    Items of fewer than ``k`` words, null texts and null ids match nothing. Rows with equal id count as
-    one document, repeated items as one item; other columns are ignored. A bitmap of fixed size drops
-    the seeds that no item has before anything is shuffled; an exact join follows.
+    Items of fewer than ``k`` words must appear whole. Items without words, null texts and null ids match
+    nothing. Rows with equal id count as one document, repeated items as one item; other columns are
+    ignored. A bitmap of fixed size for each length drops the seeds that no item has before anything is
+    shuffled; an exact join follows.
     """
-    items = seeds(benchmark, "item_id", k).select(
-        F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("place").alias("item_place"), "seed"
+    items = seeds(benchmark, "item_id", item_seeds(k)).select(
+        F.col("id").alias("item_id"),
+        F.col("n_words").alias("item_words"),
+        F.col("place").alias("item_place"),
+        "length",
+        "seed",
     )
     items = items.distinct()
-    found = seeds(docs, "doc_id", k, bitmap(items.select("seed"))).select(
-        F.col("id").alias("doc_id"), F.col("place").alias("doc_place"), "seed"
+    lengths = {k} | {row.length for row in items.select("length").distinct().collect()}  # k at most
+    wanted = {length: bitmap(items.where(F.col("length") == length).select("seed")) for length in sorted(lengths)}
+    found = seeds(docs, "doc_id", document_seeds(wanted)).select(
+        F.col("id").alias("doc_id"), F.col("place").alias("doc_place"), "length", "seed"
     )
-    shared = found.distinct().join(items, "seed")
+    shared = found.distinct().join(items, ["length", "seed"])
     # Tiles consist of shared seeds: where those cannot cover enough of the item, nothing can.
     pairs = (
-        shared.groupBy("doc_id", "item_id", "item_words")
+        shared.groupBy("doc_id", "item_id", "item_words", "length")
         .agg(F.collect_list(F.struct("item_place", "doc_place")).alias("shared"))
-        .where(F.size(F.array_distinct("shared.item_place")) * k >= coverage * F.col("item_words"))
+        .where(F.size(F.array_distinct("shared.item_place")) * F.col("length") >= coverage * F.col("item_words"))
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiled, count = [], []
-            for places in batch["shared"]:
+            for places, length in zip(batch["shared"], batch["length"].to_pylist()):
                 pairs_of_places = places.values.flatten()
-                tiles = tile(pairs_of_places[0].to_numpy(), pairs_of_places[1].to_numpy(), k)
-                tiled.append(sum(length for _, _, length in tiles))
+                tiles = tile(pairs_of_places[0].to_numpy(), pairs_of_places[1].to_numpy(), length)
+                tiled.append(sum(size for _, _, size in tiles))
                 count.append(len(tiles))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["item_id"], batch["item_words"], pa.array(tiled, pa.int32()), pa.array(count, pa.int32())],

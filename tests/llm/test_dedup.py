@@ -139,6 +139,46 @@ def test_tiles_mark_each_word_once_longest_first():
     assert tile(item, doc, 4) == [(0, 6, 8), (8, 2, 4)]
 
 
+def plain_tiles(item: list[str], doc: list[str], k: int) -> tuple[int, int]:
+    """Words under tiles and number of tiles, by trying every pair of places again for each tile."""
+    item_free, doc_free = [True] * len(item), [True] * len(doc)
+    covered = count = 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n]:
+                    if not (item_free[i + n] and doc_free[d + n]):
+                        break
+                    n += 1
+                best = max(best, (n, -i, -d))
+        n, i, d = best[0], -best[1], -best[2]
+        if n < k:
+            return covered, count
+        item_free[i : i + n] = doc_free[d : d + n] = [False] * n
+        covered, count = covered + n, count + 1
+
+
+def test_leaks_equal_a_plain_version(docs_of, spark, rng):
+    def text(n: int) -> str:  # few different words, so that runs repeat and overlap
+        return " ".join(rng.choice(["a", "b", "C"]) for _ in range(n))
+
+    items = {i: text(rng.choice([1, 2, 3, 4, 5, 7, 12])) for i in range(25)} | {90: "the end", 91: "", 92: "nowhere"}
+    texts = {i: text(rng.choice([0, 1, 3, 5, 9, 20, 40])) for i in range(40)} | {80: "It is THE END of it. The end", 81: "end the"}
+    expected = set()
+    for item_id, item in items.items():
+        wanted = item.lower().split()
+        for doc_id, doc in texts.items():
+            covered, count = plain_tiles(wanted, doc.lower().split(), max(1, min(5, len(wanted))))
+            if wanted and covered >= 0.8 * len(wanted):
+                expected.add((doc_id, item_id, len(wanted), covered, count))
+    table = spark.createDataFrame([*items.items(), (90, "the end")], "item_id bigint, text string")
+    rows = contaminated(docs_of([*texts.items(), (80, texts[80])]), table).collect()
+    assert {tuple(row) for row in rows} == expected and len(rows) == len(expected)
+    assert contaminated(docs_of({}), table).collect() == []
+
+
 def test_leaks_are_found_in_any_order_and_clean_texts_are_not(docs_of, spark, rng):
     words = sentence(rng, 30).split()
     item, other = " ".join(words), sentence(rng, 20)
