@@ -62,7 +62,8 @@ def _keyed(names: DataFrame, column: str, long_keys) -> DataFrame:
     short = F.when(length <= SHORT, _remainders(name)).otherwise(none)
     # A name just below the limit can be close to one above it, so it gets both kinds of keys.
     long = F.when(length > SHORT - MAX_EDITS, long_keys(name)).otherwise(none)
-    return names.select(column, F.explode(F.concat(short, long)).alias("key"))
+    keys = names.select(column, F.explode(F.concat(short, long)).alias("key"))
+    return keys.select(column, F.xxhash64("key").alias("key"))  # chance matches are too far apart and drop out
 
 
 def close_names(names: DataFrame, others: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def close_names(names: DataFrame, others: DataFrame) -> DataFrame:
     left = _keyed(names.toDF("name").where("name IS NOT NULL").distinct(), "name", _possible_pieces)
     right = _keyed(others.toDF("other").where("other IS NOT NULL").distinct(), "other", _pieces)
     edits = F.levenshtein("name", "other", MAX_EDITS)
-    return left.join(right, "key").select("name", "other", edits.alias("edits")).where("edits >= 0").distinct()
+    # Names have about a hundred keys each, which Spark does not foresee: unasked, it would broadcast them.
+    pairs = left.join(right.hint("merge"), "key")
+    return pairs.select("name", "other", edits.alias("edits")).where("edits >= 0").distinct()
 
 
 def guest_matches(review_emails: DataFrame, user_docs: DataFrame, users: DataFrame) -> DataFrame:

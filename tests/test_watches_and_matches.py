@@ -110,6 +110,13 @@ def test_close_names_equal_brute_force(spark):
     assert bag(spark_rows(got)) == bag(want) and len(want) > 2 * len(names)
 
 
+def test_keys_of_close_names_are_not_gathered_in_one_place(spark):
+    """Spark would broadcast them, judging by the small tables that the names come from."""
+    names = spark.range(100).select(F.col("id").cast("string"))
+    plan = close_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_guest_matches_find_someone(data_dir):
     """The comparison with the reference SQL would mean little on an empty result."""
     assert duck(f"{data_dir}/sf0.01").execute(reference_sql("guest_reviewer_matches")).fetchone()
