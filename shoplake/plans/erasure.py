@@ -2,8 +2,8 @@
 
 A person is followed from user ids to emails and carts: all versions of their user records go, all carts
 that ever named them, and all reviews under any of their emails, also those nested inside product documents.
-Stored bronze tables lose the rows that came from these records. Only run dates that hold such rows are
-rewritten; silver and gold, which are replaced by every run, are built again from the cleaned bronze.
+Stored bronze tables lose the rows that came from these records, and so does the store of current records.
+Only run dates and buckets that hold such rows are rewritten; silver and gold, which are replaced by every run, are built again from the cleaned bronze.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from shoplake import schemas
 from shoplake.functions import same_email
 from shoplake.plans import stages
 from shoplake.sources import catalog
+from shoplake.sources.store import BUCKET, replace_buckets
 
 REPORT = "layer string, table_name string, removed bigint, remaining bigint"
 
@@ -25,7 +26,9 @@ class Erasure:
     """What identifies the erased customers in each table.
 
     The driver holds the ids it was given and the emails of these users, which belong to the request; carts
-    are matched by joins, as one customer can own a large share of them.
+    are matched by joins, as one customer can own a large share of them. Most rows of these carts name the
+    customer. Only the carts that also have rows under another user are joined with whole rows: they are few,
+    so the rows need no shuffle.
     """
 
     def __init__(self, user_ids: Collection[int], landing: Mapping[str, DataFrame]):
@@ -36,6 +39,7 @@ class Erasure:
             name: landing[name].where(self._is_user("userId")).select("id").distinct()
             for name in ("cart_docs", "partner_carts")
         }
+        self.moved: list[DataFrame] = []  # in memory until ``close``
 
     def _is_user(self, column: str) -> Column:
         return F.coalesce(F.col(column).cast("bigint").isin(self.user_ids), F.lit(False))
@@ -43,12 +47,25 @@ class Erasure:
     def _is_email(self, email: str | Column) -> Column:
         return F.coalesce(same_email(email).isin(self.emails), F.lit(False))
 
+    def _moved(self, others: DataFrame, carts: DataFrame) -> DataFrame:
+        """Those of ``carts`` that ``others`` has, counted so that Spark knows their size when it plans a join."""
+        (key,) = carts.columns
+        moved = others.select(key).distinct().join(carts, key, "left_semi").persist()
+        moved.count()
+        self.moved.append(moved)
+        return moved
+
+    def close(self) -> None:
+        for moved in self.moved:
+            moved.unpersist()
+
     def landing(self, name: str, table: DataFrame) -> DataFrame:
         """A landing table without the erased data; product documents only lose reviews."""
         if name == "user_docs":
             return table.where(~self._is_user("id"))
         if name in self.carts:
-            return table.where(~self._is_user("userId")).join(self.carts[name], "id", "left_anti").select(table.columns)
+            others = table.where(~self._is_user("userId"))
+            return others.join(self._moved(others, self.carts[name]), "id", "left_anti").select(table.columns)
         if name == "site_reviews":
             return table.where(~self._is_email("email"))
         kept = F.filter("reviews", lambda r: ~self._is_email(r["reviewerEmail"]))
@@ -65,8 +82,9 @@ class Erasure:
             return table.where(~theirs), table.where(theirs)
         ids = self.carts["cart_docs"].select(F.col("id").try_cast("int").alias("cart_id")).where("cart_id IS NOT NULL")
         others = table.where(~theirs)
-        kept = others.join(ids, "cart_id", "left_anti").select(table.columns)
-        return kept, table.where(theirs).unionByName(others.join(ids, "cart_id", "left_semi").select(table.columns))
+        moved = self._moved(others, ids)
+        kept = others.join(moved, "cart_id", "left_anti").select(table.columns)
+        return kept, table.where(theirs).unionByName(others.join(moved, "cart_id", "left_semi").select(table.columns))
 
 
 def erase_users(
@@ -85,9 +103,8 @@ def erase_users(
         before = table.count()
         remaining = catalog.overwrite(spark, erased.landing(name, table), f"{out}/{name}")
         report.append(("landing", name, before - remaining, remaining))
-    # The store of current records holds personal data, too.
-    cleaned = {e: spark.read.schema(schemas.doc_ddl(e)).parquet(f"{out}/{t}") for e, t in schemas.DOC_TABLES.items()}
-    stages.land_current_records(spark, cleaned, lake)
+    for entity in schemas.DOC_TABLES:
+        _clean_current_records(spark, lake, erased, entity)
     for name in schemas.BRONZE_TABLES:
         report.append(("bronze", name, *_clean_bronze(spark, lake, erased, name)))
     before = {name: spark.read.parquet(lake.location(name)).count() for name in schemas.SILVER_TABLES + schemas.GOLD_TABLES}
@@ -96,9 +113,24 @@ def erase_users(
         report.append(("silver", r[0], before[r[0]] - r[1], r[1]))
     for r in stages.silver_to_gold(spark, lake).collect():
         report.append(("gold", r[0], before[r[0]] - r[1], r[1]))
+    erased.close()
     return spark.createDataFrame(report, REPORT)
 
 
+def _clean_current_records(spark: SparkSession, lake: stages.Lake, erased: Erasure, entity: str) -> None:
+    """Remove the erased data from the store of current records, bucket by bucket where there is any."""
+    path, ddl = lake.current(entity), schemas.doc_ddl(entity)
+    stored = spark.read.schema(f"{ddl}, {BUCKET} int").parquet(path)
+    kept = erased.landing(schemas.DOC_TABLES[entity], stored)
+    parts = F.sum(F.greatest(F.size("reviews"), F.lit(0))) if entity == "products" else F.count(F.lit(1))
+    before, after = ({r[0]: r[1] for r in table.groupBy(BUCKET).agg(parts).collect()} for table in (stored, kept))
+    touched = [bucket for bucket, n in before.items() if after.get(bucket) != n]
+    if touched:
+        replace_buckets(kept.where(F.col(BUCKET).isin(touched)), path)
+    for bucket in set(touched) - set(after):  # the write leaves alone what it has no rows for
+        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+
+
 def _clean_bronze(spark: SparkSession, lake: stages.Lake, erased: Erasure, name: str) -> tuple[int, int]:
     """Remove the erased rows from every run date that has any; rows removed and remaining."""
     table = spark.table(f"{lake.database}.{name}")

@@ -43,6 +43,11 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets that ``rows`` has, which may come from these very buckets; others stay."""
+    _write(rows, path, "overwrite")
+
+
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count sized like the session's shuffle: a bucket is one task's worth."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

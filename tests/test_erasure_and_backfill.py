@@ -69,6 +69,32 @@ def test_erasure_equals_a_lake_built_without_the_users(spark, data_dir, scratch_
     assert {r.table_name: (r.removed, r.remaining) for r in again} == {r.table_name: (0, r.remaining) for r in report}
 
 
+def test_carts_are_cleaned_without_a_shuffle_of_whole_documents(spark, data_dir):
+    landing = _landing(spark, f"{data_dir}/sf0.01")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10000")  # as if the tables were too large to broadcast
+    try:
+        plan = erasure.Erasure(IDS, landing).landing("cart_docs", landing["cart_docs"])._jdf.queryExecution().executedPlan()
+        assert "BroadcastHashJoin [id" in plan.toString() and "SortMergeJoin [id" not in plan.toString().split("InMemoryRelation")[0]
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_current_records_lose_the_erased_users_even_the_last_of_a_bucket(spark, data_dir, scratch_dir):
+    landing = _landing(spark, f"{data_dir}/odd")
+    lake, alone = _lake(scratch_dir), F.col("id") == 4000005
+    elsewhere = F.pmod(F.xxhash64("id"), F.lit(4)) != F.pmod(F.xxhash64(F.lit(4000005).cast("long")), F.lit(4))
+    landing["user_docs"] = landing["user_docs"].where(alone | elsewhere)
+    stages.landing_to_gold(spark, _docs(landing), lake, run_date=20260630, resume=False)
+    assert stages.read_current(spark, lake, "users").where(alone).count() == 1
+    erasure.erase_users(spark, landing, lake, IDS, f"{scratch_dir}/cleaned")
+    for entity, name in schemas.DOC_TABLES.items():
+        cleaned = spark.read.schema(schemas.doc_ddl(entity)).parquet(f"{scratch_dir}/cleaned/{name}")
+        stored = stages.read_current(spark, lake, entity)
+        assert_same(stored, spark_rows(current_records(cleaned).select(stored.columns)))
+
+
 def test_backfill_matches_loads_of_the_time_and_keeps_earlier_months(spark, data_dir, scratch_dir):
     docs = _docs(_landing(spark, f"{data_dir}/odd"))
     known = {e: d.where("landed_at < '2026-05-10'") for e, d in docs.items()}
