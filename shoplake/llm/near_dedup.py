@@ -8,10 +8,9 @@ least one, first by the sketches' estimate of the Jaccard similarity, corrected
 of the short registers, then on the full sets.
 
 Documents of buckets that are not connected by then (many texts sharing one long passage, say) get
-new buckets from the rarest shingles of their sets, one of which any two similar sets share. Shingles that
-no other such document has bound the similarity from above: a document that they keep from every link
-leaves its bucket, and the document with the fewest of them leads it. Leaders meet only members that no
-link connects to them yet.
+new buckets from the rarest shingles of their sets, one of which any two similar sets share. Two documents
+are compared in the bucket of the rarest shingle they share, so what each has from there on bounds what
+they have in common. Variants of one text that are too far apart for a link rarely get past this bound.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.graphs import checkpointed, connected_components
@@ -224,9 +223,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("least"))
         .select("key_sum", "key_xor", "least.*")
     )
-    links = _links(docs, classes, k, percent)
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    named = classes.join(groups, "doc_id", "left").select(
+    named = classes.join(_components(docs, classes, k, percent), "doc_id", "left").select(
         "key_sum", "key_xor", F.coalesce("component", "doc_id").alias("component")
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
@@ -238,53 +235,40 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     )
 
 
-def _links(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` that connect every near-duplicate group."""
-    alone = classes.select("doc_id", F.col("doc_id").alias("component"), F.lit(1).alias("size"))
+def _components(docs: DataFrame, classes: DataFrame, k: int, percent: int) -> DataFrame:
+    """``doc_id, component`` of every document that a confirmed link connects to another."""
     members = _open_buckets(bucket_keys(classes).withColumn("component", F.col("doc_id")))
     met = members.select("doc_id").distinct()
     sets = checkpointed(full_sets(docs.join(met, "doc_id", "left_semi"), k))
 
-    def compare(members: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Links between the leaders and those members of their buckets that no link connects to them yet."""
-        bounds = [F.col(c).alias(f"{c}_a") for c in ("n", "n_shared") if c in members.columns]
-        named = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), *bounds)
-        apart = members.join(named, "bucket").where("component <> of_a")
-        if bounds:  # what two sets can have in common at most
-            common = F.least("n_shared", "n_shared_a")
-            apart = apart.where((100 + percent) * common >= percent * (F.col("n") + F.col("n_a")))
-        pairs = apart.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+    def linked(pairs: DataFrame) -> DataFrame:
         return checkpointed(confirmed_pairs(likely_pairs(pairs, classes, percent), sets, percent))
 
-    first = members.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"))
-    links = compare(members, first.withColumn("component", F.col("doc_id")))
-    components = _components(links, alone)
-    members = _open_buckets(members.drop("component").join(components, "doc_id"))
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    pairs = members.join(first, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    groups = _named(linked(pairs))
+    members = _open_buckets(_with_component(members.drop("component"), groups))
     if members.isEmpty():
-        return links
+        return groups
     rare = _by_rare_shingles(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), percent)
-    members = _open_buckets(_linkable(checkpointed(rare), percent).join(components, "doc_id"))
-    # First the documents most like the rest of their bucket meet all others there and leave it,
-    # which connects most; then those of the smallest groups, until one group is left.
-    order, n_leaders = [F.col("n") - F.col("n_shared"), F.col("doc_id")], 1
-    while not members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-        leaders = checkpointed(members.withColumn("place", place).where(F.col("place") <= n_leaders).drop("place"))
-        links = links.union(compare(members, leaders))
-        rest = members.join(leaders.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        components = _components(links, alone)
-        rest = _linkable(rest.drop("component", "size"), percent).join(components, "doc_id")
-        members = _open_buckets(rest)
-        order, n_leaders = [F.col("size"), F.col("doc_id")], 4 * n_leaders
-    return links
+    members = _open_buckets(_linkable(_open_buckets(_with_component(rare, groups)), percent))
+    links = linked(_pairs_apart(members, percent))
+    # The groups found so far are the nodes that the new links connect.
+    for end in ("a", "b"):
+        links = _with_component(links.withColumnRenamed(end, "doc_id"), groups).drop("doc_id")
+        links = links.withColumnRenamed("component", end)
+    merged = _named(links).select(F.col("doc_id").alias("component"), F.col("component").alias("merged"))
+    nodes = groups.union(merged.select("component", "component")).distinct()
+    return nodes.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component"))
 
 
 def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``bucket, doc_id, n, n_shared``: each document under the rarest shingles of its set.
+    """``bucket, doc_id, n, n_left``: each document under the rarest shingles of its set.
 
     Two sets of the wanted similarity share a shingle among the rarest of each, as many as a set may lack
     and one more. So nothing is missed, and a passage that very many documents have brings together only
     those that have little else. Shingles of one document alone count among its rarest but need no bucket.
+    ``n_left`` counts the document's shingles from the bucket's on, from rare to common.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,40 +281,58 @@ def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     rows = sets.select("doc_id", "shingles").mapInArrow(unpack, "doc_id bigint, shingle bigint")
     common = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    shared = (
+    shared = (  # a set, as rows of documents may repeat
         rows.join(common, "shingle")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_shared"), F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("rarest"))
+        .agg(F.sort_array(F.collect_set(F.struct("found", "shingle"))).alias("rarest"))
+        .withColumn("n_shared", F.size("rarest"))
     )
     sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).cast("long").alias("n"))
-    n_rare = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.col("n_shared"))
+    n_rare = F.col("n_shared") - F.ceil(F.col("n") * percent / 100) + 1
     return (
         sizes.join(shared, "doc_id")
         .withColumn("n_rare", n_rare.cast("int"))
         .where("n_rare > 0")
-        .select(F.explode(F.slice("rarest", F.lit(1), F.col("n_rare"))["shingle"]).alias("bucket"), "doc_id", "n", "n_shared")
+        .select(F.posexplode(F.slice("rarest", F.lit(1), F.col("n_rare"))["shingle"]).alias("at", "bucket"), "doc_id", "n", "n_shared")
+        .select("bucket", "doc_id", "n", (F.col("n_shared") - F.col("at")).alias("n_left"))
     )
 
 
 def _linkable(members: DataFrame, percent: int) -> DataFrame:
-    """Members whose shared shingles suffice for a link with the smallest set of their bucket, hence with any."""
+    """Members whose shingles left suffice for a link with the smallest set of their bucket, hence with any."""
     least = members.groupBy("bucket").agg(F.min("n").alias("least"))
-    enough = (100 + percent) * F.col("n_shared") >= percent * (F.col("n") + F.col("least"))
+    enough = (100 + percent) * F.col("n_left") >= percent * (F.col("n") + F.col("least"))
     return members.join(least, "bucket").where(enough).select(*members.columns)
 
 
-def _components(links: DataFrame, alone: DataFrame) -> DataFrame:
-    """``doc_id, component, size`` of all documents as far as ``links`` connect them."""
-    groups = connected_components(links)
-    sizes = groups.groupBy("component").agg(F.count("*").alias("found_size"))
-    groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("found"), "found_size")
-    return checkpointed(
-        alone.join(groups, "doc_id", "left").select(
-            "doc_id", F.coalesce("found", "component").alias("component"), F.coalesce("found_size", "size").alias("size")
-        )
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one bucket but two components whose shingles left suffice for a link.
+
+    One of the two is outside the bucket's largest component, so that its members do not meet each other.
+    """
+    counts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
+    outside = members.join(largest, "bucket").where("component <> largest")
+    outside = outside.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "n_left")))
+    enough = (100 + percent) * F.least("n_left", "n_left_a") >= percent * (F.col("n") + F.col("n_a"))
+    return (
+        members.join(outside, "bucket")
+        .where((F.col("component") != F.col("component_a")) & enough)
+        .select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b"))
+        .distinct()
     )
 
 
+def _named(links: DataFrame) -> DataFrame:
+    """``doc_id, component`` of the ends of ``links``."""
+    return checkpointed(connected_components(links).select(F.col("node").alias("doc_id"), "component"))
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the component of their ``doc_id``, which is the document itself where no link ends."""
+    return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold documents of two components or more."""
     several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))

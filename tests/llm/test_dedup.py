@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from shoplake.llm import near_dedup
 from shoplake.llm.decontamination import contaminated, tile
 from shoplake.llm.graphs import connected_components
 from shoplake.llm.near_dedup import BANDS, REGISTERS, near_duplicate_groups
@@ -84,6 +86,28 @@ def test_texts_that_share_a_long_passage_are_told_apart(docs_of, rng):
     assert {r.doc_id: r.component_id for r in rows} == {i: i if i % 4 else 0 for i in texts}
 
 
+def test_variants_too_far_apart_for_a_link_are_rarely_compared(docs_of, rng, monkeypatch):
+    base, texts, edits = sentence(rng, 200).split(), {}, Counter()
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(5, 195, 10), 7 if i % 8 else 1):
+            words[at] = f"edit{edits[at] // 2}"  # two texts share each edit, so hardly any has shingles of its own
+            edits[at] += 1
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[j : j + 5]) for j in range(196)} for i, t in texts.items()}
+    links = [(a, b) for a, b in combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    compared, likely_pairs = [], near_dedup.likely_pairs
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return likely_pairs(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "likely_pairs", counted)
+    rows = near_duplicate_groups(docs_of(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == least_reachable(texts, links)
+    assert sum(compared[1:]) < 10 * len(texts)
+
+
 def without_later_windows(texts, k):
     seen, kept = set(), {}
     for i in sorted(texts):
