@@ -12,7 +12,8 @@ the two pieces' characters by rank gives just these two pieces, infinite otherwi
 each place then has a finite price, and it is the one that merging the text up to there would give.
 
 No piece reads on past a word's end into the next space, so a text splits into words with their leading
-spaces, and the path of a word found before is taken from memory.
+spaces, and the path of a word found before is taken from memory. New words are taken in alphabetical
+order, so that each shares the path of its beginning with the word before it.
 """
 
 from __future__ import annotations
@@ -29,13 +30,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.llm.words import slices
+
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Where a word can be cut in two if no piece reads across.
 EDGES = re.compile(f"(?<=[^\\w{SPACE}])(?=.)|(?<=.)(?=[^\\w{SPACE}])", re.S)
-# Bounds of a worker's memory: how many words it remembers, and how long they may be.
-REMEMBERED_WORDS = 400_000
+# Bounds of a worker's memory: how many words it remembers in each of two generations, how long they may be,
+# and how many pairs of pieces.
+REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 64
+REMEMBERED_PAIRS = 400_000
 
 # Kinds of pieces and models in a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -202,8 +207,11 @@ class Encoder(dict):
         self.unknown = 0.0 if model.byte_pair else UNKNOWN_PENALTY - min(self.ranks.values(), default=0.0)
         self.between = self._compiled()
         self.packed = {piece: struct.pack("<i", i) for piece, (_, i) in model.scores.items()}
-        self.begun: dict[str, tuple[float, str]] = {}  # beginnings of words: price and last piece of their path
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, bytes] = {}  # words of the generation before
+        # The latest word, with the price and the last piece of the cheapest path to each place in it.
+        self.begun: dict[str, tuple[list[float], list[str]]] = {"": ([0.0], [""])}
+        self.fits: dict[str, dict[str, bool]] = {}  # by left piece, then by right piece
+        self.n_fits = 0
         self.edges: dict[str, tuple[list, list] | None] = {}
         # Characters that some piece holds side by side; elsewhere every path has a boundary.
         self.joined = {piece[at : at + 2] for piece in model.scores for at in range(len(piece) - 1)}
@@ -256,9 +264,12 @@ class Encoder(dict):
 
         This holds for trained models, where a merge ranks behind those that made its parts.
         """
-        if len(self.fits) >= REMEMBERED_WORDS:
+        if self.n_fits >= REMEMBERED_PAIRS:
             self.fits.clear()
-        self.fits[left, right] = fit = self._fit(left, right)
+            self.n_fits = 0
+        self.n_fits += 1
+        fit = self._fit(left, right)
+        self.fits.setdefault(left, {})[right] = fit
         return fit
 
     def _fit(self, left: str, right: str) -> bool:
@@ -281,19 +292,14 @@ class Encoder(dict):
     def path(self, word: str) -> list[str]:
         """Pieces and unknown characters on the cheapest path; of equal ones, that with the longer last piece."""
         byte_pair, fits, between, size = self.model.byte_pair, self.fits, self.between, len(word)
-        begun, first = self.begun, 1
-        if size > REMEMBERED_LENGTH:
-            begun = {}
-        else:  # words that begin alike share the path up to there
-            if len(begun) >= REMEMBERED_WORDS:
-                begun.clear()
-            for first in range(size, 0, -1):
-                if word[:first] in begun:
-                    first += 1
-                    break
-        best = [0.0] + [None] * size
-        last = [""] * (size + 1)
-        for end in range(first, size + 1):
+        [(before, (best, last))] = self.begun.items()
+        shared = 0  # words that begin alike share the path up to there
+        for character, other in zip(word, before):
+            if character != other:
+                break
+            shared += 1
+        best, last = best[: shared + 1], last[: shared + 1]
+        for end in range(shared + 1, size + 1):
             cost, chosen, state = inf, "", between
             if word[end - 1] not in between:
                 state = {word[end - 1]: ({}, word[end - 1], self.unknown)}
@@ -302,54 +308,66 @@ class Encoder(dict):
                 if character not in state:
                     break
                 state, piece, price = state[character]
-                if piece is None:
-                    continue
-                if best[start] is None:
-                    best[start], last[start] = begun[word[:start]]
-                if best[start] + price > cost:
+                if piece is None or best[start] + price > cost:
                     continue
                 if byte_pair and start:
-                    pair = last[start], piece
-                    if not (fits[pair] if pair in fits else self.fit(*pair)):
+                    left = last[start]
+                    fit = fits[left].get(piece) if left in fits else None
+                    if not (self.fit(left, piece) if fit is None else fit):
                         continue
                 cost, chosen = best[start] + price, piece
                 if byte_pair:  # no other path here has a finite price
                     break
             if not chosen:
                 raise ValueError(f"no path reads {word[:end]!r}: the model ranks a merge before those that make its parts")
-            best[end], last[end] = cost, chosen
-            if size <= REMEMBERED_LENGTH:
-                begun[word[:end]] = cost, chosen
+            best.append(cost)
+            last.append(chosen)
+        if size <= REMEMBERED_LENGTH:
+            self.begun = {word: (best, last)}
         path, end = [], size
         while end:
-            path.append(last[end] or begun[word[:end]][1])
+            path.append(last[end])
             end -= len(path[-1])
         return path[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        cuts = [at for at in map(re.Match.start, EDGES.finditer(word)) if word[at - 1 : at + 1] not in self.joined]
-        if cuts:
-            packed = b"".join(self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
-        else:
-            packed = b"".join(
-                self.packed.get(piece) or np.array([self.model.byte_ids[b] for b in piece.encode()], "<i4").tobytes()
-                for piece in self.path(word)
-            )
+        packed = self.older.get(word) or self.pack(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """Packed 32-bit token ids of a text; an empty text has none."""
+    def pack(self, word: str) -> bytes:
+        """Packed token ids of a word that is not remembered."""
+        cuts = [at for at in map(re.Match.start, EDGES.finditer(word)) if word[at - 1 : at + 1] not in self.joined]
+        if cuts:
+            return b"".join(self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
+        return b"".join(
+            self.packed.get(piece) or np.array([self.model.byte_ids[b] for b in piece.encode()], "<i4").tobytes()
+            for piece in self.path(word)
+        )
+
+    def words(self, text: str) -> list[str]:
+        """Words of the normal form of a text."""
         text = self.normalise(text)
         if self.model.single_spaces:
             text = re.sub("  +", " ", text).strip(" ")
         if not text:
-            return b""
-        text = (SPACE if self.model.leading_space else "") + text.replace(" ", SPACE)
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+            return []
+        return WORDS.findall((SPACE if self.model.leading_space else "") + text.replace(" ", SPACE))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit token ids of each text; an empty text has none."""
+        words = [self.words(text) for text in texts]
+        for word in sorted(set().union(*words).difference(self)):
+            self[word]
+        return [b"".join(map(self.__getitem__, each)) for each in words]
+
+    def encode(self, text: str) -> bytes:
+        """Packed 32-bit token ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text behind token ids; bytes that form no character become U+FFFD."""
@@ -378,10 +396,10 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first, last in slices(batch["text"]):
+                part = batch.slice(first, last - first)
                 texts = [text or "" for text in part["text"].to_pylist()]
-                packed = [encoder.encode(text) for text in texts]
+                packed = encoder.encode_all(texts)
                 sizes = np.array([len(p) // 4 for p in packed], np.int64)
                 ids = np.frombuffer(b"".join(packed), np.int32)
                 ends = np.append(0, np.cumsum(sizes))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -154,6 +155,19 @@ def test_memory_of_an_encoder_is_bounded(docs_of, rng):
     assert encode_texts(table.limit(0), encoder.model).collect() == []
 
 
+def test_an_encoder_stays_small_over_many_new_words(rng):
+    encoder = Encoder(load_model(default_model()))
+    words = ["".join(rng.choices("aeinorst", k=20)) for _ in range(20_000)]
+    tracemalloc.start()
+    try:
+        packed = [encoder.encode_all(words[at : at + 1000]) for at in range(0, len(words), 1000)]
+        size = sum(map(len, sum(packed, [])))
+        del packed
+        assert size and tracemalloc.get_traced_memory()[0] < 25e6  # bytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(docs_of, spark, rng, scratch_dir):
     random.seed(3)
     clean = {i: sentence(rng, 90) for i in range(40)}
