@@ -12,8 +12,8 @@ the two pieces' characters by rank gives just these two pieces, infinite otherwi
 each place then has a finite price, and it is the one that merging the text up to there would give.
 
 No piece reads on past a word's end into the next space, so a text splits into words with their leading
-spaces, and the path of a word found before is taken from memory. New words are taken in alphabetical
-order, so that each shares the path of its beginning with the word before it.
+spaces, and the path of a word found before is taken from memory. Many new words are read side by side,
+one character of each at a time, with numpy. Long words and a few new ones are read one after the other.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import inf
 
 import numpy as np
@@ -41,6 +42,8 @@ EDGES = re.compile(f"(?<=[^\\w{SPACE}])(?=.)|(?<=.)(?=[^\\w{SPACE}])", re.S)
 REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 64
 REMEMBERED_PAIRS = 400_000
+# How many new words are read side by side, at least and at most.
+TOGETHER = 100, 5_000
 
 # Kinds of pieces and models in a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -196,6 +199,172 @@ class Normaliser:
         return self.stretch.sub(self._rewrite, text) if self.stretch else text
 
 
+class Numbers:
+    """Whole numbers by whole number, looked up many at a time; a hash table with room for ``2**bits`` keys."""
+
+    def __init__(self, bits: int):
+        self.shift = np.uint64(64 - bits)
+        self.keys = np.full(1 << bits, -1, np.int64)
+        self.values = np.zeros(1 << bits, np.int32)
+        self.size = 0
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add different keys that are not in the table, none below zero."""
+        self.size += len(keys)
+        places = self._places(keys)
+        while len(keys):
+            free = self.keys[places] < 0
+            self.keys[places[free]] = keys[free]
+            mine = self.keys[places] == keys
+            self.values[places[mine]] = values[mine]
+            keys, values, places = keys[~mine], values[~mine], (places[~mine] + 1) % len(self.keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or -1."""
+        places = self._places(keys)
+        there = self.keys[places]
+        found = np.where(there == keys, self.values[places], -1)
+        taken = np.flatnonzero((there != keys) & (there >= 0))
+        while len(taken):
+            places[taken] = (places[taken] + 1) % len(self.keys)
+            there = self.keys[places[taken]]
+            mine = there == keys[taken]
+            found[taken[mine]] = self.values[places[taken[mine]]]
+            taken = taken[~mine & (there >= 0)]
+        return found
+
+
+class Arcs:
+    """The arcs of pieces and single characters as arrays, to read many words side by side.
+
+    Each piece has a number. So has each character that no piece holds alone, one number standing for all
+    characters that are in no piece, and the last number for the start of a word.
+    """
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+        ranks, byte_pair = encoder.ranks, encoder.model.byte_pair
+        characters = sorted(set().union(*ranks))
+        other = next(c for c in map(chr, range(len(characters) + 1)) if c not in characters)
+        self.names = [*ranks, *(c for c in characters if c not in ranks), other, ""]
+        number = {name: i for i, name in enumerate(self.names)}
+        self.length = np.array([len(name) for name in self.names])
+        self.price = np.full(len(self.names), encoder.unknown)
+        self.price[: len(ranks)] = 0.0 if byte_pair else [-score for score in ranks.values()]
+        self.ids = np.full(len(self.names), -1, np.int32)
+        self.ids[: len(ranks)] = [i for _, i in encoder.model.scores.values()]
+        self.byte_ids = np.array(encoder.model.byte_ids, np.int32)
+        # The next shorter one that ends alike, or -1.
+        self.shorter = np.array(
+            [next((number[name[at:]] for at in range(1, len(name)) if name[at:] in number), -1) for name in self.names]
+        )
+        # Characters by code point: 0 if in no piece, else counted from 1; and the number of each.
+        self.kinds = np.zeros(ord(max(characters, default="\0")) + 2, np.int64)
+        self.kinds[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        self.alone = np.array([number[other], *(number[c] for c in characters)])
+        # Pieces are read from their last character to their first; a state is what has been read.
+        states = {"": 0}
+        for piece in ranks:
+            for at in range(len(piece) - 1, -1, -1):
+                states.setdefault(piece[at:], len(states))
+        self.whole = np.array([number.get(read, -1) for read in states])
+        self.next = Numbers(len(states).bit_length() + 1)
+        read = list(states)[1:]
+        before = np.array([states[r[1:]] for r in read], np.int64)
+        self.next.add(before * len(self.alone) + self.kinds[[ord(r[0]) for r in read]], np.arange(1, len(states)))
+        self.fits = Numbers(REMEMBERED_PAIRS.bit_length() + 1)
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs have a finite price."""
+        pairs = left.astype(np.int64) * len(self.names) + right
+        fit = self.fits.find(pairs)
+        unseen = np.flatnonzero(fit < 0)
+        if len(unseen):
+            new, places = np.unique(pairs[unseen], return_inverse=True)
+            sides = zip((new // len(self.names)).tolist(), (new % len(self.names)).tolist())
+            names = [(self.names[a], self.names[b]) for a, b in sides]
+            fits = np.array([not a or self.encoder.merge_apart(a, b) for a, b in names], np.int32)
+            if self.fits.size + len(new) > REMEMBERED_PAIRS:
+                self.fits = Numbers(REMEMBERED_PAIRS.bit_length() + 1)
+            self.fits.add(new, fits)
+            fit[unseen] = fits[places]
+        return fit > 0
+
+    def longest(self, kinds: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+        """Number of the longest piece that ends at each of ``ends``; the character before stands ``n`` places before."""
+        longest = self.alone[kinds[ends]]
+        reading, state, at = np.arange(len(ends)), np.zeros(len(ends), np.int64), ends
+        while len(at):
+            state = self.next.find(state * len(self.alone) + kinds[at])
+            more = state >= 0
+            reading, state, at = reading[more], state[more].astype(np.int64), at[more] - n
+            whole = self.whole[state]
+            longest[reading[whole >= 0]] = whole[whole >= 0]
+        return longest
+
+    def pack(self, words: list[str]) -> dict[str, bytes]:
+        """Packed token ids of each word; words that begin alike should be neighbours.
+
+        All tables have a row for each place in a word, the first one for its start, and a column for each word.
+        """
+        byte_pair, n, start = self.encoder.model.byte_pair, len(words), len(self.names) - 1
+        sizes = np.array([len(word) for word in words])
+        inside = np.arange(sizes.max() + 1)[:, None] <= sizes
+        characters = np.zeros(inside.shape, np.uint32)
+        characters[1:] = np.array(words).view(np.uint32).reshape(n, -1).T
+        kinds = self.kinds[np.minimum(characters, len(self.kinds) - 1)]
+        # Up to where a word begins like the one before, it shares that one's path.
+        own = inside.copy()
+        own[:, 1:] &= np.logical_or.accumulate((kinds[:, 1:] != kinds[:, :-1]) | ~inside[:, :-1])
+        owner = np.maximum.accumulate(np.where(own, np.arange(n), 0), axis=1)
+        kinds[0] = 0
+        all_ends = np.flatnonzero(own[1:]) + n
+        longest = self.longest(kinds.ravel(), all_ends, n)
+        rows = np.searchsorted(all_ends, np.arange(1, len(inside) + 1) * n)
+        best, last = np.full(inside.shape, inf), np.full(inside.shape, start)
+        best[0] = 0.0
+        costs, pieces = best.ravel(), last.ravel()
+        for row in range(1, len(inside)):
+            among = slice(rows[row - 1], rows[row])
+            ends, piece = all_ends[among], longest[among]
+            while len(ends):
+                begins = ends - self.length[piece] * n
+                cost = costs[begins] + self.price[piece]
+                if byte_pair:
+                    cost[~self.fit(pieces[begins], piece)] = inf
+                better = cost < costs[ends]
+                costs[ends[better]], pieces[ends[better]] = cost[better], piece[better]
+                piece = self.shorter[piece]
+                more = piece >= 0
+                if byte_pair:  # no other path here has a finite price
+                    more &= ~better
+                ends, piece = ends[more], piece[more]
+            best[row], last[row] = best[row, owner[row]], last[row, owner[row]]
+        if best[inside].max() == inf:
+            raise ValueError("no path reads a word: the model ranks a merge before those that make its parts")
+        on_path = np.zeros(inside.shape, bool)
+        ends = sizes * n + np.arange(n)
+        while len(ends):
+            on_path.ravel()[ends] = True
+            ends = ends - self.length[pieces[ends]] * n
+            ends = ends[ends >= n]
+        on_path = on_path.T
+        ids = self.ids[last.T[on_path]]
+        # Characters without an id of their own are written as bytes.
+        unknown = ids < 0
+        rest = characters.T[on_path][unknown]
+        n_ids = np.ones(len(ids), np.int64)
+        n_ids[unknown] += (rest > 0x7F).astype(np.int64) + (rest > 0x7FF) + (rest > 0xFFFF)
+        written = np.repeat(ids, n_ids)
+        written[written < 0] = self.byte_ids[np.frombuffer(rest.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        bounds = (4 * np.append(0, np.cumsum(n_ids))[np.append(0, np.cumsum(on_path.sum(axis=1)))]).tolist()
+        packed = written.astype("<i4").tobytes()
+        return dict(zip(words, map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
+
+
 class Encoder(dict):
     """Packed 32-bit token ids of a word with its leading spaces, computed on first use."""
 
@@ -205,7 +374,6 @@ class Encoder(dict):
         self.normalise = Normaliser(model.rules)
         self.ranks = {piece: score for piece, (score, _) in model.scores.items()}
         self.unknown = 0.0 if model.byte_pair else UNKNOWN_PENALTY - min(self.ranks.values(), default=0.0)
-        self.between = self._compiled()
         self.packed = {piece: struct.pack("<i", i) for piece, (_, i) in model.scores.items()}
         self.older: dict[str, bytes] = {}  # words of the generation before
         # The latest word, with the price and the last piece of the cheapest path to each place in it.
@@ -221,8 +389,10 @@ class Encoder(dict):
         for value, i in enumerate(model.byte_ids):
             written[i] = bytes([value])
         self.written = written
+        self.arcs: Arcs | None = None  # made when there are many new words
 
-    def _compiled(self) -> State:
+    @cached_property
+    def between(self) -> State:
         """The state between two pieces, from which all others are reached."""
         between: State = {}
         for piece in sorted(self.ranks, key=len):
@@ -268,11 +438,11 @@ class Encoder(dict):
             self.fits.clear()
             self.n_fits = 0
         self.n_fits += 1
-        fit = self._fit(left, right)
+        fit = self.merge_apart(left, right)
         self.fits.setdefault(left, {})[right] = fit
         return fit
 
-    def _fit(self, left: str, right: str) -> bool:
+    def merge_apart(self, left: str, right: str) -> bool:
         before, behind = self.edges_of(left), self.edges_of(right)
         if before is None or behind is None:
             return False
@@ -333,9 +503,6 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         packed = self.older.get(word) or self.pack(word)
         if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.older = dict(self)
-                self.clear()
             self[word] = packed
         return packed
 
@@ -361,9 +528,23 @@ class Encoder(dict):
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit token ids of each text; an empty text has none."""
         words = [self.words(text) for text in texts]
-        for word in sorted(set().union(*words).difference(self)):
-            self[word]
-        return [b"".join(map(self.__getitem__, each)) for each in words]
+        new = set().union(*words).difference(self)
+        self.update({word: self.older[word] for word in new if word in self.older})
+        new = sorted(new.difference(self.older))
+        short = [word for word in new if len(word) <= REMEMBERED_LENGTH]
+        least, most = TOGETHER
+        if len(short) >= least:
+            self.arcs = self.arcs or Arcs(self)
+            for at in range(0, len(short), most):
+                self.update(self.arcs.pack(short[at : at + most]))
+        else:
+            for word in short:
+                self[word]
+        packed = [b"".join(map(self.__getitem__, each)) for each in words]
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self) if len(self) < 2 * REMEMBERED_WORDS else {}
+            self.clear()
+        return packed
 
     def encode(self, text: str) -> bytes:
         """Packed 32-bit token ids of one text."""

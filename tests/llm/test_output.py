@@ -140,6 +140,8 @@ def test_unigram_ids_with_a_normaliser_equal_the_library(docs_of, rng, scratch_d
         encoder = Encoder(model)
         for text in texts:
             assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text), text
+        together = Encoder(model).encode_all(texts)
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == library.encode(texts)
         ids = library.encode("abc ﬁ e\u0301")
         assert encoder.decode(ids) == "abc fi é"
 
@@ -168,6 +170,17 @@ def test_an_encoder_stays_small_over_many_new_words(rng):
         tracemalloc.stop()
 
 
+def test_many_new_words_are_read_side_by_side(rng, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=default_model())
+    letters = ["a", "e", "n", "r", "s", "t", "th", "ing", ".", ",", "é", "ß", "漢", "😀", "\x00", "\U000e0041"]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20)) for _ in range(300)]
+    encoder = Encoder(load_model(default_model()))
+    monkeypatch.setattr(encoder, "path", None)  # reads one word after the other
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode_all(texts)] == library.encode(texts)
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(docs_of, spark, rng, scratch_dir):
     random.seed(3)
     clean = {i: sentence(rng, 90) for i in range(40)}
